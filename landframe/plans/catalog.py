@@ -1,0 +1,15 @@
+"""Name of every ready-made job mapped to its function of ``(spark, root)``."""
+
+from __future__ import annotations
+
+from landframe.plans import zones
+
+JOBS = {
+    "city_area_totals": zones.city_area_totals,
+    "zonal_profile_export": zones.zonal_profile_export,
+    "zone_household_crosstab": zones.zone_household_crosstab,
+    "zone_age_and_sector_counts": zones.zone_age_and_sector_counts,
+    "school_children_by_zone": zones.school_children_by_zone,
+    "zone_composition_features": zones.zone_composition_features,
+    "income_quartiles": zones.income_quartiles,
+}

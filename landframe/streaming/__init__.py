@@ -1,0 +1,7 @@
+"""Streaming.
+
+The land-use data has no event streams: its clock is a bounded list of forecast years and
+its planned events are static tables filtered by year. Every operator is therefore a batch
+DataFrame job; a yearly run reads the previous snapshot and writes the next partition
+(see ``landframe.sources.snapshots``). Nothing here needs watermarks or streaming state.
+"""
