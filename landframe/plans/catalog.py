@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import zones
+from landframe.plans import agents, buildings, targets, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -12,4 +12,45 @@ JOBS = {
     "school_children_by_zone": zones.school_children_by_zone,
     "zone_composition_features": zones.zone_composition_features,
     "income_quartiles": zones.income_quartiles,
+    "unit_prices": buildings.unit_prices,
+    "undevelopable_share": buildings.undevelopable_share,
+    "flag_protected_buildings": buildings.flag_protected_buildings,
+    "sanitize_building_features": buildings.sanitize_building_features,
+    "general_building_types": buildings.general_building_types,
+    "building_type_shares_by_area": buildings.building_type_shares_by_area,
+    "residential_vacancy": buildings.residential_vacancy,
+    "housing_supply_gap": buildings.housing_supply_gap,
+    "job_space_gap": buildings.job_space_gap,
+    "parcel_land_use_from_new_buildings": buildings.parcel_land_use_from_new_buildings,
+    "building_stock_changes": buildings.building_stock_changes,
+    "standardized_building_features": buildings.standardized_building_features,
+    "constant_features": buildings.constant_features,
+    "geography_overlay_cells": buildings.geography_overlay_cells,
+    "price_training_set": buildings.price_training_set,
+    "impute_household_columns": agents.impute_household_columns,
+    "household_features": agents.household_features,
+    "persons_age_bins": agents.persons_age_bins,
+    "household_size_panel": agents.household_size_panel,
+    "seed_household_representatives": agents.seed_household_representatives,
+    "unplaced_agents_report": agents.unplaced_agents_report,
+    "agents_with_geography": agents.agents_with_geography,
+    "person_full_context": agents.person_full_context,
+    "export_household_extract": agents.export_household_extract,
+    "placed_building_key_sets": agents.placed_building_key_sets,
+    "geography_dimension": agents.geography_dimension,
+    "dedupe_agent_records": agents.dedupe_agent_records,
+    "vacant_unit_slots": agents.vacant_unit_slots,
+    "group_quarters_as_households": agents.group_quarters_as_households,
+    "limit_to_capacity": agents.limit_to_capacity,
+    "municipal_household_gap": targets.municipal_household_gap,
+    "city_target_vs_actual": targets.city_target_vs_actual,
+    "publish_city_table": targets.publish_city_table,
+    "household_control_segments": targets.household_control_segments,
+    "check_keys": targets.check_keys,
+    "check_employment_controls": targets.check_employment_controls,
+    "check_targets_against_controls": targets.check_targets_against_controls,
+    "profile_columns": targets.profile_columns,
+    "sorted_report": targets.sorted_report,
+    "top_buildings_per_city": targets.top_buildings_per_city,
+    "normalize_edit_transactions": targets.normalize_edit_transactions,
 }
