@@ -44,9 +44,9 @@ def key_sets(a: DataFrame, b: DataFrame, key: str, op: str) -> DataFrame:
 def expand(df: DataFrame, count: str, out: str = "slot") -> DataFrame:
     """One row per unit of ``count`` (1..count); rows with count <= 0 give none."""
     n = F.greatest(F.col(count).cast("int"), F.lit(0))
-    return df.select("*", F.posexplode(F.array_repeat(F.lit(0), n)).alias("__pos", "__x")).withColumn(
-        out, (F.col("__pos") + 1).cast("int")
-    ).drop("__pos", "__x")
+    return df.select("*", F.posexplode(F.array_repeat(F.lit(0), n)).alias("__expand_pos", "__expand_val")).withColumn(
+        out, (F.col("__expand_pos") + 1).cast("int")
+    ).drop("__expand_pos", "__expand_val")
 
 
 def gq_as_households(gq: DataFrame, households: DataFrame, missing: int = -9) -> DataFrame:
