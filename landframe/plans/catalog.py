@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import agents, buildings, targets, transitions, zones
+from landframe.plans import access, agents, buildings, targets, transitions, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -70,4 +70,11 @@ JOBS = {
     "job_relocation": transitions.job_relocation,
     "sample_choice_alternatives": transitions.sample_choice_alternatives,
     "assign_with_capacity": transitions.assign_with_capacity,
+    "snap_parcels_to_nodes": access.snap_parcels_to_nodes,
+    "clip_network_to_city": access.clip_network_to_city,
+    "jobs_within_travel_time": access.jobs_within_travel_time,
+    "job_logsum_access": access.job_logsum_access,
+    "walk_accessibility": access.walk_accessibility,
+    "drive_accessibility": access.drive_accessibility,
+    "walk_network_reach": access.walk_network_reach,
 }
