@@ -2,15 +2,21 @@
 
 Every pass over rows is a Spark aggregation. What reaches the driver is only k-by-k
 statistics (k model terms) per segment, which Newton or coordinate-descent steps use to
-update coefficients; the coefficients go back to the executors as a broadcast table.
+update coefficients; coefficients go back to the executors as a small broadcast table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landframe.functions.columns import is_non_finite
+from landframe.functions.keyed import cut_lineage
+from landframe.operators.windows import global_rank
 
 RESIDENTIAL_TYPES = (81, 82, 83, 84)
 
@@ -32,3 +38,224 @@ def price_training_rows(buildings: DataFrame, parcels: DataFrame, lo: float = 1.
         (F.col("large_area_id") * 100 + F.col("building_type_id")).cast("int").alias("hedonic_id"),
         F.log(F.lit(1.0) + price).alias("label"),
     )
+
+
+def clean_feature(c: str) -> Column:
+    """A feature as a double with null, NaN and infinities made 0."""
+    x = F.col(c).cast("double")
+    return F.when(x.isNull() | is_non_finite(x), F.lit(0.0)).otherwise(x)
+
+
+# ---------------------------------------------------------------------------
+# Lasso per segment: one Gram-matrix aggregation, coordinate descent on the driver
+# ---------------------------------------------------------------------------
+
+def lasso_alpha(n: int) -> float:
+    """Penalty by segment size: 2 up to 50 rows, 0.8 up to 100, else 0.3."""
+    return 2.0 if n <= 50 else (0.8 if n <= 100 else 0.3)
+
+
+def segment_moments(df: DataFrame, by: str, label: str, features: Sequence[str]) -> DataFrame:
+    """Per segment: n, sums of x and y, and the cross products X'X and X'y (one pass)."""
+    k = len(features)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("sy"), F.sum(F.col(label) * F.col(label)).alias("syy")]
+    aggs += [F.sum(f).alias(f"sx{i}") for i, f in enumerate(features)]
+    aggs += [F.sum(F.col(f) * F.col(label)).alias(f"sxy{i}") for i, f in enumerate(features)]
+    aggs += [F.sum(F.col(features[i]) * F.col(features[j])).alias(f"sxx{i}_{j}") for i in range(k) for j in range(i, k)]
+    return df.groupBy(by).agg(*aggs)
+
+
+def lasso_from_moments(m: Mapping, k: int, alpha: float, iters: int = 20000, tol: float = 1e-12) -> tuple[float, np.ndarray]:
+    """Coordinate descent for (1/2n)||y - b0 - Xb||^2 + alpha |b|_1 from sufficient statistics."""
+    n = float(m["n"])
+    sx = np.array([m[f"sx{i}"] for i in range(k)], dtype=float)
+    sxy = np.array([m[f"sxy{i}"] for i in range(k)], dtype=float)
+    xx = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            xx[i, j] = xx[j, i] = m[f"sxx{i}_{j}"]
+    sy = float(m["sy"])
+    mx, my = sx / n, sy / n
+    c = xx / n - np.outer(mx, mx)
+    r = sxy / n - mx * my
+    b = np.zeros(k)
+    for _ in range(iters):
+        delta = 0.0
+        for j in range(k):
+            if c[j, j] <= 0:
+                b[j] = 0.0
+                continue
+            rho = r[j] - c[j] @ b + c[j, j] * b[j]
+            new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / c[j, j]
+            delta = max(delta, abs(new - b[j]) * max(1.0, math.sqrt(c[j, j])))
+            b[j] = new
+        if delta < tol:
+            break
+    b0 = my - mx @ b
+    return b0, b
+
+
+def fit_lasso(df: DataFrame, by: str, label: str, features: Sequence[str], min_rows: int = 2) -> tuple[DataFrame, DataFrame]:
+    """One lasso per segment with intercept on unscaled features.
+
+    Returns (coefficients, skipped): coefficient rows (segment, term, coef, r2, n) for the
+    intercept and every non-zero term, and segments with fewer than ``min_rows`` rows.
+    Only k*(k+3)/2 sums per segment reach the driver; r2 is then one more pass.
+    """
+    k = len(features)
+    data = df.select(by, F.col(label).cast("double").alias(label), *[clean_feature(f).alias(f) for f in features])
+    moments = segment_moments(data, by, label, features).collect()
+    spark = df.sparkSession
+    rows, skipped = [], []
+    for m in moments:
+        n = int(m["n"])
+        if n < min_rows:
+            skipped.append((m[by], n))
+            continue
+        b0, b = lasso_from_moments(m.asDict(), k, lasso_alpha(n))
+        rows.append((m[by], "intercept", float(b0)))
+        rows += [(m[by], features[j], float(b[j])) for j in range(k) if b[j] != 0.0]
+    dtype = dict(df.dtypes)[by]
+    coefs = spark.createDataFrame(rows, f"{by} {dtype}, term string, coef double")
+    skipped_df = spark.createDataFrame(skipped, f"{by} {dtype}, n long")
+    wide = coefs.groupBy(by).pivot("term", ["intercept", *features]).agg(F.first("coef")).fillna(0.0)
+    pred = F.col("__b_intercept")
+    for f in features:
+        pred = pred + F.col(f) * F.col(f"__b_{f}")
+    scored = data.join(F.broadcast(wide.select(by, *[F.col(t).alias(f"__b_{t}") for t in ["intercept", *features]])), by)
+    stats = scored.withColumn("__pred", pred).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col(label) - F.col("__pred")) ** 2).alias("sse"),
+        (F.sum(F.col(label) ** 2) - F.sum(label) ** 2 / F.count(F.lit(1))).alias("sst"),
+    ).select(by, "n", F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).otherwise(F.lit(1.0)).alias("r2"))
+    return coefs.join(stats, by).select(by, "term", "coef", "r2", "n"), skipped_df
+
+
+def lasso_objective(df: DataFrame, by: str, label: str, features: Sequence[str], coefs: DataFrame) -> DataFrame:
+    """The lasso objective per segment at given coefficients (for checking optimality)."""
+    wide = coefs.groupBy(by).pivot("term", ["intercept", *features]).agg(F.first("coef")).fillna(0.0)
+    data = df.select(by, F.col(label).cast("double").alias(label), *[clean_feature(f).alias(f) for f in features])
+    j = data.join(wide.select(by, *[F.col(t).alias(f"__b_{t}") for t in ["intercept", *features]]), by)
+    pred = F.col("__b_intercept")
+    for f in features:
+        pred = pred + F.col(f) * F.col(f"__b_{f}")
+    n = F.count(F.lit(1))
+    pen = sum((F.abs(F.first(f"__b_{f}")) for f in features), F.lit(0.0))
+    return j.groupBy(by).agg((F.sum((F.col(label) - pred) ** 2) / (2 * n)).alias("loss"), pen.alias("l1")).select(
+        by, "loss", "l1"
+    )
+
+
+# ---------------------------------------------------------------------------
+# Location choice: chooser-alternative pairs, logit probabilities, fitting, scores
+# ---------------------------------------------------------------------------
+
+def neighbour_pairs(households: DataFrame, buildings: DataFrame, k: int = 5) -> DataFrame:
+    """Each placed household with its own building and the next k - 1 in building_id order.
+
+    Buildings are ranked once with an exact, bucketed global rank; neighbours wrap from
+    the largest id to the smallest. Output: household_id, building_id, chosen, slot.
+    """
+    ranked = global_rank(buildings.select("building_id"), "building_id", "__r")
+    total = ranked.agg(F.count(F.lit(1)).alias("__total"))
+    placed = households.select("household_id", "income", F.col("building_id").alias("__own")).join(
+        ranked.select(F.col("building_id").alias("__own"), "__r"), "__own", "inner"
+    )
+    placed = placed.join(F.broadcast(total), F.lit(True))
+    slots = placed.select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("slot"))
+    slots = slots.withColumn("__r", F.pmod(F.col("__r") - 1 + F.col("slot"), F.col("__total")) + 1)
+    pairs = slots.join(ranked, "__r", "inner")
+    return pairs.select("household_id", "income", "building_id", (F.col("slot") == 0).alias("chosen"), "slot")
+
+
+def logit_probabilities(pairs: DataFrame, chooser: str, utility: Column, available: Column) -> DataFrame:
+    """Softmax of utility per chooser over available pairs, with the maximum subtracted.
+
+    Unavailable pairs get probability 0; a chooser with no available pair gets all 0.
+    """
+    w = Window.partitionBy(chooser)
+    x = pairs.withColumn("utility", utility).withColumn("__avail", F.coalesce(available, F.lit(False)))
+    x = x.withColumn("__m", F.max(F.when(F.col("__avail"), F.col("utility"))).over(w))
+    x = x.withColumn("__e", F.when(F.col("__avail"), F.exp(F.col("utility") - F.col("__m"))).otherwise(F.lit(0.0)))
+    x = x.withColumn("probability", F.coalesce(F.col("__e") / F.sum("__e").over(w), F.lit(0.0)))
+    return x.drop("__m", "__e")
+
+
+def _choice_sums(design: DataFrame, chooser: str, terms: Sequence[str], beta: Sequence[float]) -> DataFrame:
+    """Per chooser: utility of the chosen pair, and sum of e, e*x_k, e*x_k*x_l over available pairs.
+
+    Utilities are shifted by the chooser's maximum, so exponentials never overflow.
+    """
+    k = len(terms)
+    u = sum((F.lit(float(b)) * F.col(t) for b, t in zip(beta, terms)), F.lit(0.0))
+    d = design.withColumn("__u", u)
+    w = Window.partitionBy(chooser)
+    d = d.withColumn("__m", F.max("__u").over(w)).withColumn("__e", F.exp(F.col("__u") - F.col("__m")))
+    aggs = [
+        F.sum(F.when(F.col("chosen"), F.col("__u") - F.col("__m"))).alias("uc"),
+        F.sum("__e").alias("s0"),
+        F.count(F.lit(1)).alias("na"),
+    ]
+    aggs += [F.sum(F.when(F.col("chosen"), F.col(t))).alias(f"xc{i}") for i, t in enumerate(terms)]
+    aggs += [F.sum(F.col("__e") * F.col(t)).alias(f"s1_{i}") for i, t in enumerate(terms)]
+    aggs += [F.sum(F.col("__e") * F.col(terms[i]) * F.col(terms[j])).alias(f"s2_{i}_{j}") for i in range(k) for j in range(i, k)]
+    return d.groupBy(chooser).agg(*aggs)
+
+
+def loglik_stats(design: DataFrame, chooser: str, terms: Sequence[str], beta: Sequence[float]) -> dict:
+    """Log-likelihood, gradient and Hessian of a conditional logit, summed over choosers in Spark.
+
+    ``design`` holds only available pairs, one chosen per chooser, and the term columns.
+    """
+    k = len(terms)
+    per = _choice_sums(design, chooser, terms, beta)
+    ll = F.col("uc") - F.log("s0")
+    aggs = [F.count(F.lit(1)).alias("choosers"), F.sum(ll).alias("ll"), F.sum(F.log(F.col("na").cast("double"))).alias("ll0")]
+    aggs += [F.sum(F.col(f"xc{i}") - F.col(f"s1_{i}") / F.col("s0")).alias(f"g{i}") for i in range(k)]
+    aggs += [
+        F.sum(F.col(f"s2_{i}_{j}") / F.col("s0") - F.col(f"s1_{i}") * F.col(f"s1_{j}") / (F.col("s0") * F.col("s0"))).alias(f"h{i}_{j}")
+        for i in range(k) for j in range(i, k)
+    ]
+    r = per.agg(*aggs).first().asDict()
+    g = np.array([r[f"g{i}"] or 0.0 for i in range(k)])
+    info = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            info[i, j] = info[j, i] = r[f"h{i}_{j}"] or 0.0
+    return {"choosers": int(r["choosers"]), "ll": float(r["ll"] or 0.0), "ll0": -float(r["ll0"] or 0.0), "grad": g, "info": info}
+
+
+def fit_conditional_logit(design: DataFrame, chooser: str, terms: Sequence[str], max_iter: int = 50, tol: float = 1e-10) -> dict:
+    """Maximum-likelihood conditional logit without constant (McFadden 1973) by Newton steps.
+
+    Each step is one Spark aggregation of the gradient and observed information; the
+    k-by-k solve is done on the driver with step halving if the likelihood drops.
+    Returns coefficients, standard errors, p-values, log-likelihoods and adjusted rho^2.
+    """
+    design = cut_lineage(design)
+    beta = np.zeros(len(terms))
+    st = loglik_stats(design, chooser, terms, beta)
+    ll0 = st["ll0"]
+    for _ in range(max_iter):
+        try:
+            step = np.linalg.solve(st["info"], st["grad"])
+        except np.linalg.LinAlgError:
+            step = np.linalg.lstsq(st["info"], st["grad"], rcond=None)[0]
+        t = 1.0
+        while True:
+            cand = beta + t * step
+            nst = loglik_stats(design, chooser, terms, cand)
+            if nst["ll"] >= st["ll"] - 1e-12 or t < 1e-6:
+                break
+            t /= 2
+        beta, st = cand, nst
+        if np.linalg.norm(st["grad"]) <= tol * max(st["choosers"], 1) or np.max(np.abs(t * step)) < 1e-12:
+            break
+    cov = np.linalg.pinv(st["info"])
+    se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    z = np.divide(beta, se, out=np.full_like(beta, np.nan), where=se > 0)
+    pv = np.array([math.erfc(abs(v) / math.sqrt(2.0)) if not math.isnan(v) else float("nan") for v in z])
+    ll = st["ll"]
+    rho2_adj = 1.0 - (ll - len(terms)) / ll0 if ll0 != 0 else float("nan")
+    return {"terms": list(terms), "coef": beta, "std_err": se, "p_value": pv, "ll": ll, "ll0": ll0, "rho2_adj": rho2_adj,
+            "grad": st["grad"], "choosers": st["choosers"]}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import access, agents, buildings, targets, transitions, zones
+from landframe.plans import access, agents, buildings, choice, targets, transitions, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -77,4 +77,10 @@ JOBS = {
     "walk_accessibility": access.walk_accessibility,
     "drive_accessibility": access.drive_accessibility,
     "walk_network_reach": access.walk_network_reach,
+    "choice_probabilities": choice.choice_probabilities,
+    "choice_loglik": choice.choice_loglik,
+    "fit_choice_model": choice.fit_choice_model,
+    "choice_accuracy": choice.choice_accuracy,
+    "share_fit": choice.share_fit,
+    "fit_price_lasso": choice.fit_price_lasso,
 }
