@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import access, agents, buildings, choice, targets, transitions, zones
+from landframe.plans import access, agents, buildings, choice, targets, transitions, yearly, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -83,4 +83,10 @@ JOBS = {
     "choice_accuracy": choice.choice_accuracy,
     "share_fit": choice.share_fit,
     "fit_price_lasso": choice.fit_price_lasso,
+    "scheduled_building_additions": yearly.scheduled_building_additions,
+    "scheduled_demolitions": yearly.scheduled_demolitions,
+    "municipal_unit_quota": yearly.municipal_unit_quota,
+    "geography_indicators": yearly.geography_indicators,
+    "base_year_preparation": yearly.base_year_preparation,
+    "snapshot_tables_by_year": yearly.snapshot_tables_by_year,
 }

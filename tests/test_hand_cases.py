@@ -59,3 +59,25 @@ def test_head_age_bins(spark):
     df = spark.createDataFrame([(a,) for a in (0, 4, 5, 17, 18, 64, 65, 200, 201)], "age_of_head int")
     out = [r.b for r in df.select(clean.head_age_bin().alias("b")).collect()]
     assert out == [1, 1, 2, 2, 3, 5, 6, 6, None]
+
+
+def test_quota_fills_best_buildings_first(spark):
+    from landframe.operators.allocate import allocate_quota
+
+    # gap 4 over (age, vacant) = (1, 3), (10, 3), (50, 3): newer buildings score higher
+    el = spark.createDataFrame([(1, 1, 3, -1.0), (2, 1, 3, -10.0), (3, 1, 3, -50.0)], "building_id long, city_id int, vacant int, score double")
+    gaps = spark.createDataFrame([(1, 4)], "city_id int, gap long")
+    out = {r.building_id: r.quota for r in allocate_quota(el, gaps, "city_id", "score").collect()}
+    assert out == {1: 3, 2: 1, 3: 0}
+
+
+def test_scheduled_steps_match_sql_in_a_busy_year(spark):
+    from landframe import plans
+    from landframe.plans import yearly
+    from tests.conftest import SF, assert_same, duck
+
+    for name, fn in (("scheduled_building_additions", yearly.scheduled_building_additions), ("scheduled_demolitions", yearly.scheduled_demolitions)):
+        sql = plans.sql_text(name).replace("2030", "2026")
+        got = fn(spark, SF, year=2026)
+        assert got.count() > 0
+        assert_same(got, duck(SF, sql))
