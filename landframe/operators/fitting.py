@@ -259,3 +259,23 @@ def fit_conditional_logit(design: DataFrame, chooser: str, terms: Sequence[str],
     rho2_adj = 1.0 - (ll - len(terms)) / ll0 if ll0 != 0 else float("nan")
     return {"terms": list(terms), "coef": beta, "std_err": se, "p_value": pv, "ll": ll, "ll0": ll0, "rho2_adj": rho2_adj,
             "grad": st["grad"], "choosers": st["choosers"]}
+
+
+def predict_prices(buildings: DataFrame, parcels: DataFrame, coefs: DataFrame, lo: float = 1.0, hi: float = 700.0) -> DataFrame:
+    """Score buildings with a stored per-segment linear model: price = exp(score) clamped to [lo, hi].
+
+    ``coefs`` is long (hedonic_id, term, coef) with an 'intercept' term; null features
+    count as 0. Buildings of segments without a model keep their residential price, a
+    non-finite kept price becoming null. ``predicted`` flags scored buildings.
+    """
+    terms = [r.term for r in coefs.select("term").distinct().collect() if r.term != "intercept"]
+    wide = coefs.groupBy("hedonic_id").pivot("term", ["intercept", *terms]).agg(F.first("coef")).fillna(0.0)
+    p = parcels.select("parcel_id", "large_area_id")
+    b = buildings.join(p, "parcel_id", "left").withColumn("hedonic_id", (F.col("large_area_id") * 100 + F.col("building_type_id")).cast("int"))
+    j = b.join(F.broadcast(wide.select("hedonic_id", *[F.col(t).alias(f"__c_{t}") for t in ["intercept", *terms]]).withColumn("__m", F.lit(True))), "hedonic_id", "left")
+    score = F.col("__c_intercept")
+    for t in terms:
+        score = score + F.coalesce(F.col(t).cast("double"), F.lit(0.0)) * F.col(f"__c_{t}")
+    pred = F.least(F.greatest(F.exp(score), F.lit(lo)), F.lit(hi))
+    kept = F.when(~is_non_finite("sqft_price_res"), F.col("sqft_price_res"))
+    return j.select("building_id", F.when(F.col("__m").isNotNull(), pred).otherwise(kept).alias("price_out"), F.col("__m").isNotNull().alias("predicted"))

@@ -138,3 +138,23 @@ def first_rule(matched: DataFrame, row_key: Sequence[str], rule_order: Column |
     order = F.col(rule_order) if isinstance(rule_order, str) else rule_order
     w = Window.partitionBy(*row_key).orderBy(order)
     return matched.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def import_skims(skims: DataFrame, xref: DataFrame, offset: int, missing: float = -9999.0) -> DataFrame:
+    """Skim rows with zone ids translated through a crosswalk and missing transit decoded to null."""
+    out = remap_od(skims, xref, offset)
+    return out.withColumn("transit_time", F.when(F.col("transit_time") != F.lit(missing), F.col("transit_time")))
+
+
+def skims_by_year(skims: DataFrame, versions: DataFrame, years: DataFrame, value: str = "am_travel_time") -> DataFrame:
+    """Each year's skim rows under the version in force: (version, valid_from, factor) scales ``value``."""
+    v = effective_version(years, versions)
+    return skims.join(F.broadcast(v), F.lit(True)).select(
+        "year", "from_zone_id", "to_zone_id", "version", (F.col(value) * F.col("factor")).alias(value)
+    )
+
+
+def shift_costs(costs: DataFrame, multipliers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cost per square foot times a factor per (keys); rows without a factor keep their cost."""
+    j = costs.join(F.broadcast(multipliers), list(keys), "left")
+    return j.withColumn("cost", F.col("base_cost") * F.coalesce(F.col("multiplier"), F.lit(1.0))).drop("multiplier")

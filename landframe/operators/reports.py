@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landframe.functions.columns import safe_div
+from landframe.functions.columns import is_non_finite, safe_div
 from landframe.operators.geography import building_places, complete, per_building, roll_up
 from landframe.operators.windows import bin_by_cuts, null_safe_join, quantile_cuts
 
@@ -228,3 +228,28 @@ def zone_composition(parcels: DataFrame, buildings: DataFrame, households: DataF
         F.when(acres != 0, F.log(F.lit(1.0) + F.col("jobs") / acres)).alias("ln_empden"),
         F.when(F.col("sqft") != 0, F.coalesce(F.col("floor"), F.lit(0.0)) / F.col("sqft")).alias("far"),
     )
+
+
+def reshape_wide_by_year(long: DataFrame, keys: list[str], indicator: str, value: str, years: list[int], grid: DataFrame) -> DataFrame:
+    """Long (keys, indicator, year, value) to one row per (keys, indicator) with a column per year.
+
+    ``grid`` lists every (keys, indicator) row wanted; missing values become 0. The pivot
+    names its years, so Spark needs no extra pass to find them.
+    """
+    wide = long.groupBy(*keys, indicator).pivot("year", years).agg(F.sum(value))
+    out = grid.join(wide, [*keys, indicator], "left")
+    return out.select(*keys, indicator, *[F.coalesce(F.col(str(y)), F.lit(0)).cast("long").alias(f"y{y}") for y in years])
+
+
+def compound_growth(buildings: DataFrame, parcels: DataFrame, factors: DataFrame, year: int) -> DataFrame:
+    """Residential price grown by the product of its area's yearly factors up to ``year``.
+
+    ``factors`` has (large_area_id, year, factor). Prices with no area, or not finite,
+    stay as they are (+Infinity becomes null).
+    """
+    growth = factors.where(F.col("year") <= year).groupBy("large_area_id").agg(F.product("factor").alias("__g"))
+    b = buildings.join(parcels.select("parcel_id", "large_area_id"), "parcel_id", "left").join(F.broadcast(growth), "large_area_id", "left")
+    price = F.col("sqft_price_res")
+    finite = price.isNotNull() & ~is_non_finite(price)
+    out = F.when(finite & F.col("__g").isNotNull(), price * F.col("__g")).when(finite, price)
+    return b.select("building_id", out.alias("price_out"))
