@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import access, agents, buildings, choice, targets, transitions, yearly, zones
+from landframe.plans import access, agents, buildings, choice, edits, targets, transitions, yearly, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -89,4 +89,11 @@ JOBS = {
     "geography_indicators": yearly.geography_indicators,
     "base_year_preparation": yearly.base_year_preparation,
     "snapshot_tables_by_year": yearly.snapshot_tables_by_year,
+    "clone_matching_agents": edits.clone_matching_agents,
+    "remove_matching_agents": edits.remove_matching_agents,
+    "add_agents_to_locations": edits.add_agents_to_locations,
+    "remove_population_amount": edits.remove_population_amount,
+    "add_population_amount": edits.add_population_amount,
+    "set_agent_total": edits.set_agent_total,
+    "apply_edit_transactions": edits.apply_edit_transactions,
 }
