@@ -279,3 +279,175 @@ def predict_prices(buildings: DataFrame, parcels: DataFrame, coefs: DataFrame, l
     pred = F.least(F.greatest(F.exp(score), F.lit(lo)), F.lit(hi))
     kept = F.when(~is_non_finite("sqft_price_res"), F.col("sqft_price_res"))
     return j.select("building_id", F.when(F.col("__m").isNotNull(), pred).otherwise(kept).alias("price_out"), F.col("__m").isNotNull().alias("predicted"))
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """Pearson correlations of ``cols`` from one aggregation of sums and cross products."""
+    k = len(cols)
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    r = df.agg(*aggs).first().asDict()
+    n = float(r["n"])
+    s = np.array([r[f"s{i}"] or 0.0 for i in range(k)])
+    cov = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            cov[i, j] = cov[j, i] = (r[f"p{i}_{j}"] or 0.0) / n - s[i] * s[j] / (n * n)
+    d = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = cov / np.outer(d, d)
+    return np.nan_to_num(corr, nan=0.0)
+
+
+def prune_collinear(ranked: Sequence[str], corr: np.ndarray, k: int, limit: float = 0.99) -> list[int]:
+    """Indices of the k selected features after replacing members of collinear pairs.
+
+    While some selected pair has signed correlation above ``limit``, the higher-ranked
+    member of the first such pair (in rank order) is dropped and the next unused feature
+    is admitted; the loop stops when no unused feature is left.
+    """
+    selected = list(range(min(k, len(ranked))))
+    nxt = len(selected)
+    while True:
+        pair = next(((a, b) for ia, a in enumerate(selected) for b in selected[ia + 1:] if corr[a, b] > limit), None)
+        if pair is None or nxt >= len(ranked):
+            return selected
+        selected.remove(pair[0])
+        selected.append(nxt)
+        selected.sort()
+        nxt += 1
+
+
+# ---------------------------------------------------------------------------
+# Grouped fitting: every segment's gradient and Hessian in one aggregation per step
+# ---------------------------------------------------------------------------
+
+def _beta_table(spark, segment: str, seg_type: str, betas: Mapping, k: int) -> DataFrame:
+    rows = [(s, *[float(v) for v in b]) for s, b in betas.items()]
+    cols = ", ".join(f"b{i} double" for i in range(k))
+    return spark.createDataFrame(rows, f"{segment} {seg_type}, {cols}")
+
+
+def _unpack(r, k: int) -> dict:
+    g = np.array([r[f"g{i}"] or 0.0 for i in range(k)])
+    h = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            h[i, j] = h[j, i] = r[f"h{i}_{j}"] or 0.0
+    return {"n": int(r["n"]), "ll": float(r["ll"] or 0.0), "ll0": float(r["ll0"] or 0.0), "grad": g, "info": h}
+
+
+def grouped_clogit_stats(design: DataFrame, segment: str, chooser: str, terms: Sequence[str], betas: Mapping) -> dict:
+    """Per segment: conditional-logit log-likelihood, gradient and information at ``betas``."""
+    k = len(terms)
+    seg_type = dict(design.dtypes)[segment]
+    bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
+    d = design.join(F.broadcast(bt), segment)
+    u = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
+    d = d.withColumn("__u", u)
+    w = Window.partitionBy(segment, chooser)
+    d = d.withColumn("__e", F.exp(F.col("__u") - F.max("__u").over(w))).withColumn("__m", F.max("__u").over(w))
+    aggs = [F.sum(F.when(F.col("chosen"), F.col("__u") - F.col("__m"))).alias("uc"), F.sum("__e").alias("s0"), F.count(F.lit(1)).alias("na")]
+    aggs += [F.sum(F.when(F.col("chosen"), F.col(t))).alias(f"xc{i}") for i, t in enumerate(terms)]
+    aggs += [F.sum(F.col("__e") * F.col(t)).alias(f"s1_{i}") for i, t in enumerate(terms)]
+    aggs += [F.sum(F.col("__e") * F.col(terms[i]) * F.col(terms[j])).alias(f"s2_{i}_{j}") for i in range(k) for j in range(i, k)]
+    per = d.groupBy(segment, chooser).agg(*aggs)
+    tot = [F.count(F.lit(1)).alias("n"), F.sum(F.col("uc") - F.log("s0")).alias("ll"), F.sum(-F.log(F.col("na").cast("double"))).alias("ll0")]
+    tot += [F.sum(F.col(f"xc{i}") - F.col(f"s1_{i}") / F.col("s0")).alias(f"g{i}") for i in range(k)]
+    tot += [F.sum(F.col(f"s2_{i}_{j}") / F.col("s0") - F.col(f"s1_{i}") * F.col(f"s1_{j}") / (F.col("s0") ** 2)).alias(f"h{i}_{j}")
+            for i in range(k) for j in range(i, k)]
+    return {r[segment]: _unpack(r, k) for r in per.groupBy(segment).agg(*tot).collect()}
+
+
+def grouped_binary_stats(design: DataFrame, segment: str, label: str, terms: Sequence[str], betas: Mapping, l2: float) -> dict:
+    """Per segment: penalized binary-logit log-likelihood, gradient and information (no intercept)."""
+    k = len(terms)
+    seg_type = dict(design.dtypes)[segment]
+    bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
+    d = design.join(F.broadcast(bt), segment)
+    z = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
+    d = d.withColumn("__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).withColumn("__y", F.col(label).cast("double"))
+    eps = F.lit(1e-300)
+    aggs = [F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("__y") * F.log(F.greatest(F.col("__p"), eps)) + (1 - F.col("__y")) * F.log(F.greatest(1 - F.col("__p"), eps))).alias("ll"),
+            F.lit(0.0).alias("ll0")]
+    aggs += [F.sum((F.col("__y") - F.col("__p")) * F.col(t)).alias(f"g{i}") for i, t in enumerate(terms)]
+    aggs += [F.sum(F.col("__p") * (1 - F.col("__p")) * F.col(terms[i]) * F.col(terms[j])).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    out = {}
+    for r in d.groupBy(segment).agg(*aggs).collect():
+        st = _unpack(r, k)
+        b = np.asarray(betas[r[segment]])
+        st["grad"] = st["grad"] - l2 * b
+        st["info"] = st["info"] + l2 * np.eye(k)
+        st["ll"] = st["ll"] - 0.5 * l2 * float(b @ b)
+        out[r[segment]] = st
+    return out
+
+
+def newton_grouped(
+    stats_fn, segments: Sequence, k: int, masks: Mapping, max_iter: int = 25, tol: float = 1e-7, start: Mapping | None = None
+) -> tuple[dict, dict]:
+    """Newton steps for all segments at once; inactive (masked) terms stay at 0.
+
+    ``stats_fn(betas)`` returns per-segment statistics from one Spark aggregation; the
+    small per-segment solves happen on the driver. Segments whose step falls below
+    ``tol``, or whose log-likelihood no longer changes (as under separation), stop
+    moving; the loop ends when all have. ``start`` warm-starts a refit.
+    """
+    betas = {s: (np.array(start[s], dtype=float) if start and s in start else np.zeros(k)) for s in segments}
+    for s in segments:
+        betas[s][[i for i in range(k) if not masks[s][i]]] = 0.0
+    st = stats_fn(betas)
+    done = set()
+    last_ll: dict = {}
+    for _ in range(max_iter):
+        for s in segments:
+            if s in done or s not in st:
+                continue
+            ll = st[s]["ll"]
+            stalled = s in last_ll and abs(ll - last_ll[s]) <= 1e-9 * (1.0 + abs(ll))
+            if stalled or ll > -1e-3:
+                # No further progress, or the segment is fitted perfectly (separation).
+                done.add(s)
+                continue
+            last_ll[s] = ll
+            act = [i for i in range(k) if masks[s][i]]
+            if not act:
+                done.add(s)
+                continue
+            g, h = st[s]["grad"][act], st[s]["info"][np.ix_(act, act)]
+            try:
+                step = np.linalg.solve(h, g)
+            except np.linalg.LinAlgError:
+                step = np.linalg.lstsq(h, g, rcond=None)[0]
+            step = np.clip(step, -5.0, 5.0)
+            b = betas[s].copy()
+            b[act] += step
+            betas[s] = b
+            if float(np.max(np.abs(step))) < tol:
+                done.add(s)
+        if len(done) >= len([s for s in segments if s in st]):
+            break
+        st = stats_fn(betas)
+    return betas, st
+
+
+def coefficient_rows(segments, terms, masks, betas, st) -> list[tuple]:
+    """(segment, term, coef, std_err, p_value, rho2_adj, choosers) for active terms."""
+    rows = []
+    for s in segments:
+        if s not in st:
+            continue
+        act = [i for i in range(len(terms)) if masks[s][i]]
+        if not act:
+            continue
+        cov = np.linalg.pinv(st[s]["info"][np.ix_(act, act)])
+        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
+        ll, ll0 = st[s]["ll"], st[s]["ll0"]
+        rho2 = 1.0 - (ll - len(act)) / ll0 if ll0 else float("nan")
+        for pos, i in enumerate(act):
+            b = float(betas[s][i])
+            z = b / se[pos] if se[pos] > 0 else float("nan")
+            p = math.erfc(abs(z) / math.sqrt(2.0)) if not math.isnan(z) else float("nan")
+            rows.append((s, terms[i], b, float(se[pos]), p, rho2, st[s]["n"]))
+    return rows

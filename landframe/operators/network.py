@@ -3,11 +3,13 @@
 Accessibility follows Hansen (1959): opportunities reachable from a place, optionally
 weighted by travel cost; network aggregation follows Foti, Waddell and Luxen (2012).
 
-Least-cost reach is computed as an iterative frontier relaxation with DataFrames: the
+Least-cost reach has two plans behind one size check. A road graph within a checked edge
+bound is broadcast and each task runs a bounded Dijkstra for its share of the sources.
+A larger graph is handled by an iterative frontier relaxation on DataFrames: the
 distance table holds (source, node, cost); each round joins the nodes improved in the
 previous round to their outgoing links, keeps candidates within the horizon and merges
-the improvements. Only sources that matter are started, the horizon prunes every round,
-and the state is checkpointed every round so a long run survives executor loss.
+the improvements, and the state is checkpointed every round so a long run survives
+executor loss. Either way only sources that matter are started.
 """
 
 from __future__ import annotations
@@ -70,21 +72,92 @@ def nearest_node(points: DataFrame, nodes: DataFrame, key: str, x: str, y: str,
     return done
 
 
+# Road graphs up to this many directed edges are shipped whole to every task (about
+# 24 bytes per edge, so the bound keeps the broadcast under ~100 MB); larger graphs use
+# the DataFrame relaxation, which never needs the graph in one place.
+BROADCAST_EDGE_LIMIT = 4_000_000
+
+
 def reachable(
-    edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None, broadcast_edges: bool = False
+    edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None, broadcast_limit: int = BROADCAST_EDGE_LIMIT
 ) -> DataFrame:
     """Least cost from each source node to every node within ``max_cost`` (itself at 0).
 
     ``edges`` has (src, dst, cost) with non-negative costs; ``sources`` has ``node``.
-    Bellman-Ford style relaxation from all sources at once; only improved pairs are
-    expanded in the next round, so the work follows the frontier, not the whole table.
-    Pass ``broadcast_edges`` only when the caller has checked the edge table is small.
+    The edge count is checked first: a graph within ``broadcast_limit`` edges is
+    broadcast and every task runs a bounded Dijkstra for its share of the sources;
+    beyond it, a frontier relaxation runs on DataFrames.
+    """
+    n_edges = edges.count()
+    if n_edges <= broadcast_limit:
+        return reachable_broadcast(edges, sources, max_cost, partitions)
+    return reachable_relaxation(edges, sources, max_cost, partitions)
+
+
+def reachable_broadcast(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
+    """Bounded Dijkstra per source over a broadcast copy of a size-checked edge table.
+
+    Sources are spread over tasks by hash; each task builds the adjacency once and emits
+    (source, node, cost) for nodes within the horizon, streaming Arrow batches back.
     """
+    import heapq
+
+    import numpy as np
+    import pandas as pd
+
     spark = edges.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = F.broadcast(edges.select(F.col("src").alias("node"), "dst", F.col("cost").alias("ecost"))) if broadcast_edges else edges.select(
-        F.col("src").alias("node"), "dst", F.col("cost").alias("ecost")
-    )
+    pdf = edges.select("src", "dst", "cost").toPandas()
+    order = np.argsort(pdf["src"].to_numpy(), kind="stable")
+    src = pdf["src"].to_numpy()[order]
+    dst = pdf["dst"].to_numpy()[order]
+    cost = pdf["cost"].to_numpy(dtype=float)[order]
+    keys, starts = np.unique(src, return_index=True)
+    bc = spark.sparkContext.broadcast((keys, starts, dst, cost))
+    limit = float(max_cost)
+
+    def run(batches):
+        k, st, d, c = bc.value
+        index = {int(v): i for i, v in enumerate(k)}
+        ends = np.append(st[1:], len(d))
+        for b in batches:
+            out_s, out_n, out_c = [], [], []
+            for s in b["node"].to_numpy():
+                s = int(s)
+                best = {s: 0.0}
+                heap = [(0.0, s)]
+                while heap:
+                    du, u = heapq.heappop(heap)
+                    if du > best[u]:
+                        continue
+                    i = index.get(u)
+                    if i is None:
+                        continue
+                    for j in range(st[i], ends[i]):
+                        nd = du + c[j]
+                        v = int(d[j])
+                        if nd <= limit and nd < best.get(v, float("inf")):
+                            best[v] = nd
+                            heapq.heappush(heap, (nd, v))
+                out_s.extend([s] * len(best))
+                out_n.extend(best.keys())
+                out_c.extend(best.values())
+            yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
+                                "cost": np.array(out_c, dtype="float64")})
+
+    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct().repartition(nparts, "node")
+    return srcs.mapInPandas(run, "source long, node long, cost double")
+
+
+def reachable_relaxation(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
+    """Least costs by Bellman-Ford relaxation from all sources at once, on DataFrames.
+
+    Only improved pairs are expanded in the next round, so the work follows the frontier,
+    not the whole table. Used for graphs too large to broadcast.
+    """
+    spark = edges.sparkSession
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select(F.col("src").alias("node"), "dst", F.col("cost").alias("ecost"))
     dist = sources.select(F.col("node").alias("source"), "node").distinct().withColumn("cost", F.lit(0.0))
     dist = cut_lineage(dist.repartition(nparts, "source", "node"))
     frontier = dist

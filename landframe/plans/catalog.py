@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import access, agents, buildings, choice, edits, targets, transitions, yearly, zones
+from landframe.plans import access, agents, buildings, choice, edits, estimation, targets, transitions, yearly, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -96,4 +96,11 @@ JOBS = {
     "add_population_amount": edits.add_population_amount,
     "set_agent_total": edits.set_agent_total,
     "apply_edit_transactions": edits.apply_edit_transactions,
+    "prune_collinear_features": choice.prune_collinear_features,
+    "simulate_choices": choice.simulate_choices,
+    "screen_choice_terms": estimation.screen_choice_terms,
+    "eliminate_terms": estimation.eliminate_terms,
+    "household_location_choice_estimation": estimation.household_location_choice_estimation,
+    "job_location_choice_estimation": estimation.job_location_choice_estimation,
+    "model_term_usage": estimation.model_term_usage,
 }

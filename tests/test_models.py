@@ -75,3 +75,42 @@ def test_lasso_r2_and_n(spark):
     assert (coefs.groupby("hedonic_id").term.apply(lambda t: (t == "intercept").sum()) == 1).all()
     assert ((coefs.r2 <= 1.0 + 1e-12)).all() and (coefs.n >= 2).all()
     assert isinstance(coefs, pd.DataFrame)
+
+
+def test_prune_collinear_against_pandas(spark):
+    from tests.conftest import duck
+
+    b = duck(SF, "SELECT * FROM buildings")
+    df = pd.DataFrame({c: pd.to_numeric(b[c], errors="coerce").astype(float).replace([np.inf, -np.inf], np.nan).fillna(0.0)
+                       for c in ("residential_units", "stories", "year_built", "land_area", "non_residential_sqft")})
+    df["units_x2"] = 2 * df.residential_units
+    ranked = list(choice.COLLINEAR_RANKED)
+    corr = df[ranked].corr().fillna(0.0).to_numpy()
+    sel = list(range(3))
+    nxt = 3
+    while True:
+        pair = next(((a, c) for i, a in enumerate(sel) for c in sel[i + 1:] if corr[a, c] > 0.99), None)
+        if pair is None or nxt >= len(ranked):
+            break
+        sel.remove(pair[0])
+        sel = sorted(sel + [nxt])
+        nxt += 1
+    got = choice.prune_collinear_features(spark, SF).toPandas().sort_values("rank")
+    assert list(got.feature) == [ranked[i] for i in sel]
+
+
+def test_simulated_choice_is_an_available_alternative(spark):
+    sim = choice.simulate_choices(spark, SF).toPandas()
+    pr = choice.choice_probabilities(spark, SF).toPandas()
+    ok = set(zip(pr[pr.probability > 0].household_id, pr[pr.probability > 0].building_id))
+    assert len(sim) > 0 and all((h, b) in ok for h, b in zip(sim.household_id, sim.building_id))
+
+
+def test_estimation_yields_significant_terms(spark):
+    from landframe.plans import estimation
+
+    coefs = estimation.household_location_choice_estimation(spark, SF).toPandas()
+    assert len(coefs) > 0
+    for _, g in coefs.groupby("segment"):
+        assert len(g) <= estimation.SCREEN_TOP
+        assert len(g) <= 2 or (g.p_value <= 0.1).all()
