@@ -30,14 +30,16 @@ def clone_with_new_ids(clones: DataFrame, existing: DataFrame, key: str, seed: i
 
 
 def match_totals(
-    rows: DataFrame, controls: DataFrame, by: Sequence[str], total_col: str, seed: int, key: str, location: str = "building_id", purpose: str = "match_totals"
+    rows: DataFrame, controls: DataFrame, by: Sequence[str], total_col: str, seed: int, key: str, location: str = "building_id",
+    purpose: str = "match_totals", keep_source: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Clone or remove rows so every control segment reaches its total.
 
     Segments above their total lose ``n - t`` uniformly drawn rows; segments below gain
     ``t - n`` clones of rows drawn with replacement, with new ids and no location (-1).
     Rows in no control segment are kept. Returns (table, report) where the report has
-    wanted, before, achieved and short per control segment.
+    wanted, before, achieved and short per control segment. With ``keep_source`` the
+    table carries ``source_id``: the row a clone was copied from (null for originals).
     """
     keys = list(by)
     ctl = controls.select(*keys, F.col(total_col).cast("long").alias("__t"))
@@ -51,8 +53,14 @@ def match_totals(
     drawn = resample(rows, need, keys, "__add", seed, key, purpose + ":clone")
     clones = drawn.select(*rows.columns, "draw").withColumnRenamed(key, "__source")
     clones = clone_with_new_ids(clones, rows, key, seed, purpose + ":ids", ["__source", "draw"])
-    clones = clones.withColumn(location, F.lit(-1).cast(dict(rows.dtypes)[location])).select(*rows.columns)
-    out = kept.select(*rows.columns).unionByName(clones)
+    extra = ["__source"] if keep_source else []
+    clones = clones.withColumn(location, F.lit(-1).cast(dict(rows.dtypes)[location])).select(*rows.columns, *extra)
+    base = kept.select(*rows.columns)
+    if keep_source:
+        base = base.withColumn("__source", F.lit(None).cast(dict(rows.dtypes)[key]))
+    out = base.unionByName(clones)
+    if keep_source:
+        out = out.withColumnRenamed("__source", "source_id")
     after = out.groupBy(*keys).agg(F.count(F.lit(1)).alias("__after"))
     rep = null_safe_join(seg, after, keys, "left").fillna(0, subset=["__after"])
     report = rep.select(

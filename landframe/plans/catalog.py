@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landframe.plans import access, agents, buildings, choice, edits, estimation, targets, transitions, yearly, zones
+from landframe.plans import access, agents, buildings, choice, development, edits, estimation, targets, transitions, yearly, zones
 
 JOBS = {
     "city_area_totals": zones.city_area_totals,
@@ -103,4 +103,10 @@ JOBS = {
     "household_location_choice_estimation": estimation.household_location_choice_estimation,
     "job_location_choice_estimation": estimation.job_location_choice_estimation,
     "model_term_usage": estimation.model_term_usage,
+    "household_transition": transitions.household_transition,
+    "annual_location_assignment": transitions.annual_location_assignment,
+    "worker_donor_pairs": transitions.worker_donor_pairs,
+    "random_demolitions": development.random_demolitions,
+    "site_feasibility": development.site_feasibility,
+    "developer_projects": development.developer_projects,
 }
