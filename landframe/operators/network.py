@@ -221,3 +221,39 @@ def clip_nodes(nodes: DataFrame, box: DataFrame) -> DataFrame:
     return j.where(F.col("x").between(F.col("xmin"), F.col("xmax")) & F.col("y").between(F.col("ymin"), F.col("ymax"))).drop(
         "xmin", "xmax", "ymin", "ymax"
     )
+
+
+def junctions(links: DataFrame, cell: float, min_pairs: int = 2) -> DataFrame:
+    """Points where more than one pair of road segments cross or touch, per network.
+
+    Links are made undirected segments; each segment is listed in every grid cell its
+    bounding box touches, candidate pairs meet only inside a cell, and the exact
+    segment intersection is computed with cross products. A point counts the distinct
+    segment pairs meeting there; points with at least ``min_pairs`` are returned.
+    """
+    seg = links.select(
+        "network",
+        F.least("from_node_id", "to_node_id").alias("a"), F.greatest("from_node_id", "to_node_id").alias("b"),
+        F.when(F.col("from_node_id") <= F.col("to_node_id"), F.col("from_x")).otherwise(F.col("to_x")).alias("x1"),
+        F.when(F.col("from_node_id") <= F.col("to_node_id"), F.col("from_y")).otherwise(F.col("to_y")).alias("y1"),
+        F.when(F.col("from_node_id") <= F.col("to_node_id"), F.col("to_x")).otherwise(F.col("from_x")).alias("x2"),
+        F.when(F.col("from_node_id") <= F.col("to_node_id"), F.col("to_y")).otherwise(F.col("from_y")).alias("y2"),
+    ).dropDuplicates(["network", "a", "b"]).withColumn("seg", F.concat_ws(":", "a", "b"))
+    cx = F.sequence(F.floor(F.least("x1", "x2") / cell).cast("long"), F.floor(F.greatest("x1", "x2") / cell).cast("long"))
+    cy = F.sequence(F.floor(F.least("y1", "y2") / cell).cast("long"), F.floor(F.greatest("y1", "y2") / cell).cast("long"))
+    cells = seg.select("*", F.explode(cx).alias("cx")).select("*", F.explode(cy).alias("cy"))
+    l = cells.select(*[F.col(c).alias(f"l_{c}") for c in ("seg", "x1", "y1", "x2", "y2")], "network", "cx", "cy")
+    r = cells.select(*[F.col(c).alias(f"r_{c}") for c in ("seg", "x1", "y1", "x2", "y2")], "network", "cx", "cy")
+    pairs = l.join(r, ["network", "cx", "cy"]).where(F.col("l_seg") < F.col("r_seg")).drop("cx", "cy").dropDuplicates(["network", "l_seg", "r_seg"])
+    rx, ry = F.col("l_x2") - F.col("l_x1"), F.col("l_y2") - F.col("l_y1")
+    sx, sy = F.col("r_x2") - F.col("r_x1"), F.col("r_y2") - F.col("r_y1")
+    qx, qy = F.col("r_x1") - F.col("l_x1"), F.col("r_y1") - F.col("l_y1")
+    den = rx * sy - ry * sx
+    t = (qx * sy - qy * sx) / den
+    u = (qx * ry - qy * rx) / den
+    eps = F.lit(1e-9)
+    hit = pairs.where(F.abs(den) > 1e-12).withColumn("__t", t).withColumn("__u", u)
+    hit = hit.where((F.col("__t") >= -eps) & (F.col("__t") <= 1 + eps) & (F.col("__u") >= -eps) & (F.col("__u") <= 1 + eps))
+    pts = hit.select("network", F.round(F.col("l_x1") + F.col("__t") * rx, 6).alias("x"), F.round(F.col("l_y1") + F.col("__t") * ry, 6).alias("y"),
+                     "l_seg", "r_seg")
+    return pts.groupBy("network", "x", "y").agg(F.count(F.lit(1)).alias("pairs")).where(F.col("pairs") >= min_pairs)

@@ -146,3 +146,20 @@ def global_rank(df: DataFrame, col: str, out: str = "rank", buckets: int = 256)
     j = tagged.join(F.broadcast(offsets), "__gb")
     wi = Window.partitionBy("__gb").orderBy(col)
     return j.withColumn(out, (F.row_number().over(wi) + F.col("__off")).cast("long")).drop("__gb", "__off")
+
+
+def lagged_trend(counts: DataFrame, key: str, year: str, value: str, lag: int = 2) -> DataFrame:
+    """Change of ``value`` over ``lag`` years per key on a gap-free year grid.
+
+    Missing (key, year) cells count as 0 once the key has appeared; the trend is null
+    while no value ``lag`` years earlier exists. Windows run per key (many small groups).
+    """
+    span = counts.agg(F.min(year).alias("__y0"), F.max(year).alias("__y1"))
+    keys = counts.groupBy(key).agg(F.min(year).alias("__first"))
+    grid = keys.join(F.broadcast(span), F.lit(True)).select(key, "__first", F.explode(F.sequence("__y0", "__y1")).alias(year))
+    grid = grid.where(F.col(year) >= F.col("__first")).drop("__first")
+    g = grid.join(counts.select(key, year, value), [key, year], "left").fillna(0, subset=[value])
+    w = Window.partitionBy(key).orderBy(year)
+    prev = F.lag(value, lag).over(w)
+    first = F.min(year).over(Window.partitionBy(key))
+    return g.withColumn("trend", F.when(F.col(year) - F.lit(lag) >= first, F.col(value) - prev))

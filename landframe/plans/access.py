@@ -147,3 +147,10 @@ def clip_network_to_city(spark: SparkSession, root: str, city_id: int = 1) -> Da
         nodes = network.network_nodes(links, net).withColumn("network", F.lit(net))
         parts.append(network.clip_nodes(nodes, box))
     return parts[0].unionByName(parts[1]).select("network", "node_id", "x", "y")
+
+
+def road_junctions(spark: SparkSession, root: str) -> DataFrame:
+    """Per network: points where more than one pair of road segments cross or meet."""
+    (links,) = tables(spark, root, "road_links")
+    nodes = network.network_nodes(links, "walk").unionByName(network.network_nodes(links, "drive"))
+    return network.junctions(links, _cell_size(nodes))

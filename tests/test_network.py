@@ -105,3 +105,32 @@ def test_drive_accessibility_matches_dijkstra(spark):
             cache[node] = sum(jobs.get(v, 0) for v in _dijkstra(g, node, 30.0))
         assert got.loc[pid].drv_jobs_30min == cache[node]
         assert math.isclose(got.loc[pid].drv_log_sum_30min_jobs, math.log1p(cache[node]), rel_tol=1e-9)
+
+
+def test_junctions_match_brute_force(spark):
+    links = duck(SMALL, "SELECT * FROM road_links")
+    segs = {}
+    for r in links.itertuples():
+        a, b = sorted((int(r.from_node_id), int(r.to_node_id)))
+        p1, p2 = ((r.from_x, r.from_y), (r.to_x, r.to_y)) if int(r.from_node_id) <= int(r.to_node_id) else ((r.to_x, r.to_y), (r.from_x, r.from_y))
+        segs.setdefault((r.network, a, b), (p1, p2))
+    items = list(segs.items())
+    count = {}
+    for i in range(len(items)):
+        (net, *_), (p, p2) = items[i]
+        for j in range(i + 1, len(items)):
+            (net2, *_), (q, q2) = items[j]
+            if net2 != net:
+                continue
+            rx, ry, sx, sy = p2[0] - p[0], p2[1] - p[1], q2[0] - q[0], q2[1] - q[1]
+            den = rx * sy - ry * sx
+            if abs(den) <= 1e-12:
+                continue
+            t = ((q[0] - p[0]) * sy - (q[1] - p[1]) * sx) / den
+            u = ((q[0] - p[0]) * ry - (q[1] - p[1]) * rx) / den
+            if -1e-9 <= t <= 1 + 1e-9 and -1e-9 <= u <= 1 + 1e-9:
+                key = (net, round(p[0] + t * rx, 6), round(p[1] + t * ry, 6))
+                count[key] = count.get(key, 0) + 1
+    want = {k: v for k, v in count.items() if v >= 2}
+    got = access.road_junctions(spark, SMALL).toPandas()
+    assert {(r.network, r.x, r.y): r.pairs for r in got.itertuples()} == want
