@@ -109,4 +109,5 @@ JOBS = {
     "random_demolitions": development.random_demolitions,
     "site_feasibility": development.site_feasibility,
     "developer_projects": development.developer_projects,
+    "road_junctions": access.road_junctions,
 }
