@@ -130,21 +130,24 @@ def new_ids(rows: DataFrame, existing_max: Column, u: str, key: str, out: str, b
     return ranked.withColumn(out, (existing_max + F.col("__rank")).cast("long")).drop("__rank")
 
 
-def global_rank(df: DataFrame, col: str, out: str = "rank", buckets: int = 256) -> DataFrame:
-    """Exact 1-based rank of distinct values of ``col`` over the whole table, without one-task sorts.
-
-    Approximate quantiles give bucket boundaries (a few hundred scalars); bucket sizes
-    come from one aggregation; a row's rank is its position inside its bucket plus the
-    sizes of earlier buckets. The boundaries only shape the work, the ranks are exact.
+def global_rank(df: DataFrame, col: str, out: str = "rank", buckets: int = 256, by=None) -> DataFrame:
+    """Exact 1-based rank by ``col`` (distinct within each group), without one-task sorts.
+
+    Approximate quantiles of ``col`` give bucket boundaries (a few hundred scalars);
+    sizes per (group, bucket) come from one aggregation; a row's rank is its position
+    inside its (group, bucket) piece plus the sizes of the group's earlier buckets. The
+    boundaries only shape the work, the ranks are exact, and a group holding a third of
+    all rows is still ranked by many tasks.
     """
+    keys = _keys(by)
     bounds = sorted(set(df.approxQuantile(col, [i / buckets for i in range(1, buckets)], 0.001)))
     arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     tagged = df.withColumn("__gb", F.size(F.filter(arr, lambda b: b < F.col(col).cast("double"))))
-    sizes = tagged.groupBy("__gb").agg(F.count(F.lit(1)).alias("__n"))
-    wo = Window.orderBy("__gb").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy(*keys, "__gb").agg(F.count(F.lit(1)).alias("__n"))
+    wo = Window.partitionBy(*keys).orderBy("__gb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(wo), F.lit(0))).drop("__n")
-    j = tagged.join(F.broadcast(offsets), "__gb")
-    wi = Window.partitionBy("__gb").orderBy(col)
+    j = null_safe_join(tagged, offsets, [*keys, "__gb"], "left")
+    wi = Window.partitionBy(*keys, "__gb").orderBy(col)
     return j.withColumn(out, (F.row_number().over(wi) + F.col("__off")).cast("long")).drop("__gb", "__off")
 
 

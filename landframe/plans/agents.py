@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landframe.operators import clean, joins, reports
 from landframe.operators.geography import building_places, first_parent, is_unplaced
 from landframe.operators.sets import expand, gq_as_households
+from landframe.operators.windows import global_rank
 from landframe.plans._io import tables
 from landframe.sources.delimited import export_delimited
 
@@ -234,6 +235,5 @@ def limit_to_capacity(spark: SparkSession, root: str) -> DataFrame:
         F.sum("vacant").alias("capacity")
     )
     un = h.where(is_unplaced() & F.col("large_area_id").isNotNull()).select("household_id", "large_area_id")
-    w = Window.partitionBy("large_area_id").orderBy("household_id")
-    ranked = un.join(cap, "large_area_id", "inner").withColumn("__r", F.row_number().over(w))
+    ranked = global_rank(un.join(cap, "large_area_id", "inner"), "household_id", "__r", by="large_area_id")
     return ranked.where(F.col("__r") <= F.col("capacity")).select("household_id", "large_area_id")
