@@ -253,3 +253,19 @@ def compound_growth(buildings: DataFrame, parcels: DataFrame, factors: DataFrame
     finite = price.isNotNull() & ~is_non_finite(price)
     out = F.when(finite & F.col("__g").isNotNull(), price * F.col("__g")).when(finite, price)
     return b.select("building_id", out.alias("price_out"))
+
+
+def publication_views(long: DataFrame, indicator: str = "indicator", year: str = "year", alt_base: int = 2019, base: int = 2020,
+                      step: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two publishing views of long indicators.
+
+    The first shows the alternative base year as the base year (and drops the original
+    base); the second keeps the alternative base year only for indicators whose name
+    contains "jobs". With ``step``, both keep only every step-th year from the base.
+    """
+    a = long.where(F.col(year) != base).withColumn(year, F.when(F.col(year) == alt_base, F.lit(base)).otherwise(F.col(year)))
+    b = long.where((F.col(year) != alt_base) | F.col(indicator).contains("jobs"))
+    if step:
+        keep = (F.col(year) < base) | (((F.col(year) - F.lit(base)) % F.lit(step)) == 0)
+        a, b = a.where(keep), b.where(keep)
+    return a, b

@@ -81,3 +81,25 @@ def test_scheduled_steps_match_sql_in_a_busy_year(spark):
         got = fn(spark, SF, year=2026)
         assert got.count() > 0
         assert_same(got, duck(SF, sql))
+
+
+def test_publication_views(spark):
+    from landframe.operators.reports import publication_views
+
+    df = spark.createDataFrame([("hh_pop", 2019, 1), ("hh_pop", 2020, 2), ("jobs_total", 2019, 3), ("jobs_total", 2020, 4), ("hh_pop", 2025, 5)],
+                               "indicator string, year int, value int")
+    a, b = publication_views(df)
+    assert sorted(map(tuple, a.collect())) == [("hh_pop", 2020, 1), ("hh_pop", 2025, 5), ("jobs_total", 2020, 3)]
+    assert sorted(map(tuple, b.collect())) == [("hh_pop", 2020, 2), ("hh_pop", 2025, 5), ("jobs_total", 2019, 3), ("jobs_total", 2020, 4)]
+
+
+def test_snapshot_overwrite_replaces_only_its_year(spark, tmp_path):
+    from landframe.sources import snapshots
+
+    store = str(tmp_path / "store")
+    df = spark.createDataFrame([(1,), (2,)], "id int")
+    snapshots.write_snapshot(df, store, "t", 2020)
+    snapshots.write_snapshot(df.where("id = 1"), store, "t", 2021)
+    snapshots.write_snapshot(df.where("id = 2"), store, "t", 2021)
+    got = sorted((r.year, r.id) for r in snapshots.read_snapshot(spark, store, "t").collect())
+    assert got == [(2020, 1), (2020, 2), (2021, 2)]
