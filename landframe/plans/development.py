@@ -144,3 +144,18 @@ def projects(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED)
 def developer_projects(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED) -> DataFrame:
     """New buildings picked to cover each city's housing gap, with drawn types and fresh ids."""
     return projects(spark, root, year, seed)
+
+
+def write_projects(spark: SparkSession, root: str, out: str, year: int = 2021, seed: int = SEED) -> DataFrame:
+    """Append the chosen projects to the buildings table and mark their parcels fully used."""
+    p, b = tables(spark, root, "parcels", "buildings")
+    new = projects(spark, root, year, seed)
+    added = new.select("building_id", "parcel_id", "building_type_id", "residential_units", "year_built").withColumn(
+        "non_residential_sqft", F.lit(0)
+    ).withColumn("sp_filter", F.lit(0)).withColumn("hu_filter", F.lit(0))
+    b.unionByName(added, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out}/buildings.parquet")
+    used = new.select("parcel_id", F.lit(True).alias("__used")).distinct()
+    p.join(used, "parcel_id", "left").withColumn(
+        "pct_undev", F.when(F.col("__used").isNotNull(), F.lit(100)).otherwise(F.col("pct_undev"))
+    ).drop("__used").write.mode("overwrite").parquet(f"{out}/parcels.parquet")
+    return new
