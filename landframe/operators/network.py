@@ -94,54 +94,81 @@ def reachable(
     return reachable_relaxation(edges, sources, max_cost, partitions)
 
 
+def _broadcast_graph(edges: DataFrame):
+    """Size-checked edge table as sorted arrays (node keys, offsets, targets, costs), broadcast."""
+    import numpy as np
+
+    pdf = edges.select("src", "dst", "cost").toPandas()
+    order = np.argsort(pdf["src"].to_numpy(), kind="stable")
+    src = pdf["src"].to_numpy()[order]
+    dst = pdf["dst"].to_numpy()[order]
+    cost = pdf["cost"].to_numpy(dtype=float)[order]
+    keys, starts = np.unique(src, return_index=True)
+    return edges.sparkSession.sparkContext.broadcast((keys, starts, dst, cost))
+
+
+def _adjacency(graph) -> dict:
+    """Node -> list of (neighbour, cost) as plain Python objects for a fast search loop."""
+    import numpy as np
+
+    keys, starts, dst, cost = graph
+    ends = np.append(starts[1:], len(dst)).tolist()
+    d, c = dst.tolist(), cost.tolist()
+    return {u: list(zip(d[a:b], c[a:b])) for u, a, b in zip(keys.tolist(), starts.tolist(), ends)}
+
+
+def _bounded_dijkstra(adj: dict, s: int, limit: float) -> dict:
+    """Least cost from ``s`` to every node within ``limit`` (``s`` itself at 0)."""
+    import heapq
+
+    push, pop = heapq.heappush, heapq.heappop
+    best = {s: 0.0}
+    heap = [(0.0, s)]
+    inf = float("inf")
+    while heap:
+        du, u = pop(heap)
+        if du > best[u]:
+            continue
+        for v, w in adj.get(u, ()):
+            nd = du + w
+            if nd <= limit and nd < best.get(v, inf):
+                best[v] = nd
+                push(heap, (nd, v))
+    return best
+
+
+# Rows a reach task buffers before handing an Arrow batch back.
+_BATCH_ROWS = 1_000_000
+
+
 def reachable_broadcast(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
     """Bounded Dijkstra per source over a broadcast copy of a size-checked edge table.
 
     Sources are spread over tasks by hash; each task builds the adjacency once and emits
     (source, node, cost) for nodes within the horizon, streaming Arrow batches back.
     """
-    import heapq
-
     import numpy as np
     import pandas as pd
 
     spark = edges.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pdf = edges.select("src", "dst", "cost").toPandas()
-    order = np.argsort(pdf["src"].to_numpy(), kind="stable")
-    src = pdf["src"].to_numpy()[order]
-    dst = pdf["dst"].to_numpy()[order]
-    cost = pdf["cost"].to_numpy(dtype=float)[order]
-    keys, starts = np.unique(src, return_index=True)
-    bc = spark.sparkContext.broadcast((keys, starts, dst, cost))
+    bc = _broadcast_graph(edges)
     limit = float(max_cost)
 
     def run(batches):
-        k, st, d, c = bc.value
-        index = {int(v): i for i, v in enumerate(k)}
-        ends = np.append(st[1:], len(d))
+        adj = _adjacency(bc.value)
+        out_s, out_n, out_c = [], [], []
         for b in batches:
-            out_s, out_n, out_c = [], [], []
-            for s in b["node"].to_numpy():
-                s = int(s)
-                best = {s: 0.0}
-                heap = [(0.0, s)]
-                while heap:
-                    du, u = heapq.heappop(heap)
-                    if du > best[u]:
-                        continue
-                    i = index.get(u)
-                    if i is None:
-                        continue
-                    for j in range(st[i], ends[i]):
-                        nd = du + c[j]
-                        v = int(d[j])
-                        if nd <= limit and nd < best.get(v, float("inf")):
-                            best[v] = nd
-                            heapq.heappush(heap, (nd, v))
+            for s in b["node"].tolist():
+                best = _bounded_dijkstra(adj, s, limit)
                 out_s.extend([s] * len(best))
                 out_n.extend(best.keys())
                 out_c.extend(best.values())
+                if len(out_s) >= _BATCH_ROWS:
+                    yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
+                                        "cost": np.array(out_c, dtype="float64")})
+                    out_s, out_n, out_c = [], [], []
+        if out_s:
             yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
                                 "cost": np.array(out_c, dtype="float64")})
 
@@ -149,6 +176,60 @@ def reachable_broadcast(edges: DataFrame, sources: DataFrame, max_cost: float, p
     return srcs.mapInPandas(run, "source long, node long, cost double")
 
 
+def sums_within(
+    edges: DataFrame, sources: DataFrame, values: DataFrame, value_cols: list[str], max_cost: float,
+    partitions: int | None = None, broadcast_limit: int = BROADCAST_EDGE_LIMIT,
+) -> DataFrame:
+    """Per source node: sums of node values over nodes within ``max_cost`` (itself included).
+
+    ``values`` has one row per ``node``. With a graph within the checked edge bound, the
+    per-node values travel with the broadcast graph (at most one row per graph node, so
+    the same bound holds) and each task adds them up during its searches: only one row
+    per source leaves the task, never the source-node pairs. Larger graphs compute the
+    pairs with the DataFrame relaxation and aggregate them with a join and a grouping.
+    """
+    if edges.count() > broadcast_limit:
+        return aggregate_within(reachable_relaxation(edges, sources, max_cost, partitions), values, value_cols)
+    import numpy as np
+    import pandas as pd
+
+    spark = edges.sparkSession
+    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bc = _broadcast_graph(edges)
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    vals = values.join(nodes, "node", "left_semi").select("node", *value_cols).toPandas()
+    vbc = spark.sparkContext.broadcast({int(n): tuple(float(x) for x in r) for n, *r in vals.itertuples(index=False)})
+    limit = float(max_cost)
+    zero = (0.0,) * len(value_cols)
+
+    def run(batches):
+        adj = _adjacency(bc.value)
+        val = vbc.value
+        for b in batches:
+            srcs = b["node"].tolist()
+            rows = []
+            for s in srcs:
+                tot = [0.0] * len(value_cols)
+                for n in _bounded_dijkstra(adj, s, limit):
+                    v = val.get(n, zero)
+                    for i in range(len(tot)):
+                        tot[i] += v[i]
+                rows.append(tot)
+            m = np.array(rows, dtype="float64").reshape(len(srcs), len(value_cols))
+            out = {"source": np.array(srcs, dtype="int64")}
+            out.update({c: m[:, i] for i, c in enumerate(value_cols)})
+            yield pd.DataFrame(out)
+
+    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct()
+    schema = "source long, " + ", ".join(f"{c} double" for c in value_cols)
+    searched = srcs.join(nodes, "node", "left_semi").repartition(nparts, "node").mapInPandas(run, schema)
+    # A source off the graph reaches only itself.
+    alone = srcs.join(nodes, "node", "left_anti").join(values, "node", "left").select(
+        F.col("node").alias("source"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in value_cols]
+    )
+    return searched.unionByName(alone)
+
+
 def reachable_relaxation(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
     """Least costs by Bellman-Ford relaxation from all sources at once, on DataFrames.
 

@@ -65,9 +65,8 @@ def walk_accessibility(spark: SparkSession, root: str, radius: float = WALK_RADI
     p, b, h, j, links = tables(spark, root, "parcels", "buildings", "households", "jobs", "road_links")
     edges = network.network_edges(links, "walk")
     sources = p.where(F.col("nodeid_walk").isNotNull()).select(F.col("nodeid_walk").alias("node")).distinct()
-    reach = network.reachable(edges, sources, radius)
     vals = _node_values(p, b, h, j, "nodeid_walk")
-    agg = network.aggregate_within(reach, vals, ["households", "income", "jobs"])
+    agg = network.sums_within(edges, sources, vals, ["households", "income", "jobs"], radius)
     out = p.select("parcel_id", F.col("nodeid_walk").alias("source")).join(agg, "source", "left")
     return out.select(
         "parcel_id",
@@ -82,9 +81,8 @@ def drive_accessibility(spark: SparkSession, root: str, radius: float = DRIVE_RA
     p, b, h, j, links = tables(spark, root, "parcels", "buildings", "households", "jobs", "road_links")
     edges = network.network_edges(links, "drive")
     sources = p.where(F.col("nodeid_drv").isNotNull()).select(F.col("nodeid_drv").alias("node")).distinct()
-    reach = network.reachable(edges, sources, radius)
     vals = _node_values(p, b, h, j, "nodeid_drv")
-    agg = network.aggregate_within(reach, vals, ["jobs"])
+    agg = network.sums_within(edges, sources, vals, ["jobs"], radius)
     out = p.select("parcel_id", F.col("nodeid_drv").alias("source")).join(agg, "source", "left")
     jobs = F.coalesce(F.col("jobs"), F.lit(0)).cast("long")
     return out.select("parcel_id", jobs.alias("drv_jobs_30min"), F.log(F.lit(1.0) + jobs).alias("drv_log_sum_30min_jobs"))

@@ -134,3 +134,21 @@ def test_junctions_match_brute_force(spark):
     want = {k: v for k, v in count.items() if v >= 2}
     got = access.road_junctions(spark, SMALL).toPandas()
     assert {(r.network, r.x, r.y): r.pairs for r in got.itertuples()} == want
+
+
+def test_sums_within_plans_agree(spark):
+    g, nodes = _graph(SMALL, "walk")
+    links = spark.read.parquet(f"{SMALL}/road_links.parquet")
+    edges = network.network_edges(links, "walk")
+    ordered = sorted(nodes)
+    # Made-up node id that is on no link: it reaches only itself.
+    off_graph = max(ordered) + 1_000_003
+    src = ordered[:4] + [off_graph]
+    values = {n: float(i % 7) for i, n in enumerate(ordered)}
+    values[off_graph] = 5.0
+    vals = spark.createDataFrame([(n, v) for n, v in values.items()], "node long, w double")
+    sources = spark.createDataFrame([(s,) for s in src], "node long")
+    want = {s: sum(values.get(t, 0.0) for t in _dijkstra(g, s, 2_640.0)) for s in src}
+    for limit in (network.BROADCAST_EDGE_LIMIT, 0):
+        got = network.sums_within(edges, sources, vals, ["w"], 2_640.0, broadcast_limit=limit).toPandas()
+        assert {int(r.source): r.w for r in got.itertuples()} == pytest.approx(want)
