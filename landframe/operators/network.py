@@ -172,7 +172,10 @@ def reachable_broadcast(edges: DataFrame, sources: DataFrame, max_cost: float, p
             yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
                                 "cost": np.array(out_c, dtype="float64")})
 
-    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct().repartition(nparts, "node")
+    # Round-robin with a fixed count: the work per source is a search, not bytes, so the
+    # sources must stay spread over tasks even where the adaptive plan would merge small
+    # shuffle partitions.
+    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct().repartition(nparts)
     return srcs.mapInPandas(run, "source long, node long, cost double")
 
 
@@ -222,7 +225,7 @@ def sums_within(
 
     srcs = sources.select(F.col("node").cast("long").alias("node")).distinct()
     schema = "source long, " + ", ".join(f"{c} double" for c in value_cols)
-    searched = srcs.join(nodes, "node", "left_semi").repartition(nparts, "node").mapInPandas(run, schema)
+    searched = srcs.join(nodes, "node", "left_semi").repartition(nparts).mapInPandas(run, schema)
     # A source off the graph reaches only itself.
     alone = srcs.join(nodes, "node", "left_anti").join(values, "node", "left").select(
         F.col("node").alias("source"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in value_cols]
