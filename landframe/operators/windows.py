@@ -151,6 +151,42 @@ def global_rank(df: DataFrame, col: str, out: str = "rank", buckets: int = 256,
     return j.withColumn(out, (F.row_number().over(wi) + F.col("__off")).cast("long")).drop("__gb", "__off")
 
 
+def running_total_by_order(
+    df: DataFrame, by, order: str, key: str, value: str, out: str, ascending: bool = True,
+    exclusive: bool = False, buckets: int = 256,
+) -> DataFrame:
+    """Exact running total of ``value`` per group in (order, key) order, without one-task windows.
+
+    Global approximate quantiles of ``order`` cut it into pieces; one aggregation gives
+    each (group, piece) total, a small window over those totals gives each piece's offset,
+    and rows are summed inside their (group, piece) only. A group holding a third of all
+    rows is therefore summed by as many tasks as it has pieces. Nulls of ``order`` sort
+    first ascending and last descending, as in Spark. ``exclusive`` leaves a row's own
+    value out (the total of the rows before it).
+    """
+    keys = _keys(by)
+    o = F.col(order).cast("double")
+    bounds = sorted(set(df.where(F.col(order).isNotNull()).approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001)))
+    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    piece = F.size(F.filter(arr, lambda b: b < o))
+    if ascending:
+        gb = F.when(o.isNull(), F.lit(-1)).otherwise(piece)
+        inner = F.col(order).asc_nulls_first()
+    else:
+        gb = F.when(o.isNull(), F.lit(1)).otherwise(-piece)
+        inner = F.col(order).desc_nulls_last()
+    tagged = df.withColumn("__gb", gb).withColumn("__val", F.coalesce(F.col(value).cast("double"), F.lit(0.0)))
+    sizes = tagged.groupBy(*keys, "__gb").agg(F.sum("__val").alias("__n"))
+    wo = Window.partitionBy(*keys).orderBy("__gb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(wo), F.lit(0.0))).drop("__n")
+    j = null_safe_join(tagged, offsets, [*keys, "__gb"], "left")
+    wi = Window.partitionBy(*[j[k] for k in keys], j["__gb"]).orderBy(inner, F.col(key).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    run = F.sum("__val").over(wi) + F.col("__off")
+    if exclusive:
+        run = run - F.col("__val")
+    return j.withColumn(out, run).drop("__gb", "__off", "__val")
+
+
 def lagged_trend(counts: DataFrame, key: str, year: str, value: str, lag: int = 2) -> DataFrame:
     """Change of ``value`` over ``lag`` years per key on a gap-free year grid.
 

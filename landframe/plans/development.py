@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import keyed_uniform
 from landframe.operators import sampling
 from landframe.operators.controls import clone_with_new_ids
 from landframe.operators.geography import per_building
+from landframe.operators.windows import running_total_by_order
 from landframe.plans._io import tables
 
 SEED = 271828
@@ -54,8 +55,7 @@ def select_removals(cand: DataFrame, budgets: DataFrame, year: int, seed: int, l
     b = b.where((F.col("size") > 0) & (F.col("size") <= F.col("__budget")))
     w = F.lit(1.0) / (F.lit(1.0) + F.log1p(F.col("occupants").cast("double")))
     b = b.withColumn("__k", -F.log(keyed_uniform(seed, f"demolish:{year}", "building_id")) / w)
-    win = Window.partitionBy("city_id", "class").orderBy("__k", "building_id").rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("__run", F.sum("size").over(win))
+    b = running_total_by_order(b, ["city_id", "class"], "__k", "building_id", "size", "__run")
     return b.where(F.col("__run") <= F.col("__budget")).select("building_id", "parcel_id", "city_id", "class", "size", "occupants")
 
 
@@ -128,8 +128,7 @@ def projects(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED)
     gap = housing_supply_gap(spark, root, year).where(F.col("gap") > 0).select("city_id", "gap")
     sites = feasibility(p, b).where((F.col("form") == "residential") & (F.col("units") > 0))
     sites = sites.join(gap, "city_id", "inner").withColumn("__k", -F.log(keyed_uniform(seed, f"develop:{year}", "parcel_id")) / F.col("profit"))
-    w = Window.partitionBy("city_id").orderBy("__k", "parcel_id").rowsBetween(Window.unboundedPreceding, -1)
-    sites = sites.withColumn("__before", F.coalesce(F.sum("units").over(w), F.lit(0)))
+    sites = running_total_by_order(sites, "city_id", "__k", "parcel_id", "units", "__before", exclusive=True)
     chosen = sites.where(F.col("__before") < F.col("gap"))
     mix = b.where(F.col("building_type_id").isin(81, 82, 83, 84)).join(
         p.select("parcel_id", "large_area_id").where(F.col("large_area_id").isNotNull()), "parcel_id"

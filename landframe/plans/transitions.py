@@ -11,6 +11,7 @@ from landframe.operators.allocate import assign_units
 from landframe.operators.geography import building_places, is_unplaced
 from landframe.operators.joins import band_join, vacant_units
 from landframe.operators.sampling import exact_share_count
+from landframe.operators.windows import running_total_by_order
 from landframe.plans._io import tables
 from landframe.plans.choice import fit_choice_model
 
@@ -92,10 +93,9 @@ def top_up_units(spark: SparkSession, root: str, year: int = 2021, margin: float
         "city_id", (F.col("__target") - F.col("__units")).cast("long").alias("gap")
     ).where(F.col("gap") > 0)
     elig = bc.where(F.col("building_type_id").isin(81, 82, 83) & (F.col("hu_filter") == 0) & (F.col("sp_filter") == 0) & (F.col("residential_units") > 0))
-    w = Window.partitionBy("city_id").orderBy("building_id").rowsBetween(Window.unboundedPreceding, 0)
-    iv = elig.select("city_id", "building_id", "residential_units").withColumn("__hi", F.sum("residential_units").over(w)).withColumn(
-        "__lo", F.col("__hi") - F.col("residential_units")
-    )
+    iv = running_total_by_order(elig.select("city_id", "building_id", "residential_units"), "city_id", "building_id", "building_id",
+                                "residential_units", "__hi")
+    iv = iv.withColumn("__hi", F.col("__hi").cast("long")).withColumn("__lo", F.col("__hi") - F.col("residential_units"))
     eu = elig.groupBy("city_id").agg(F.sum("residential_units").cast("long").alias("eligible_units"))
     g2 = gap.join(eu, "city_id", "left").fillna(0, subset=["eligible_units"])
     g2 = g2.withColumn("__m", F.when(F.col("eligible_units") > 0, F.floor(F.col("gap") * F.lit(margin))).otherwise(F.lit(0)).cast("long"))
