@@ -451,3 +451,43 @@ def coefficient_rows(segments, terms, masks, betas, st) -> list[tuple]:
             p = math.erfc(abs(z) / math.sqrt(2.0)) if not math.isnan(z) else float("nan")
             rows.append((s, terms[i], b, float(se[pos]), p, rho2, st[s]["n"]))
     return rows
+
+
+# ---------------------------------------------------------------------------
+# Segment-local statistics: the same quantities for one segment held in one task
+# ---------------------------------------------------------------------------
+
+
+def clogit_stats_local(x: np.ndarray, chosen: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> dict:
+    """Conditional-logit statistics of one segment whose rows are sorted by chooser.
+
+    ``starts`` are the first row of each chooser. Matches ``grouped_clogit_stats``:
+    choosers without a chosen row add to the information but not to the likelihood or
+    the gradient.
+    """
+    u = x @ beta
+    m = np.maximum.reduceat(u, starts)
+    sizes = np.diff(np.append(starts, len(u)))
+    mr = np.repeat(m, sizes)
+    e = np.exp(u - mr)
+    s0 = np.add.reduceat(e, starts)
+    has = np.add.reduceat(chosen.astype(np.int64), starts) > 0
+    uc = np.add.reduceat(np.where(chosen, u - mr, 0.0), starts)
+    xc = np.add.reduceat(x * chosen[:, None], starts, axis=0)
+    s1 = np.add.reduceat(x * e[:, None], starts, axis=0)
+    p = s1 / s0[:, None]
+    w = e / np.repeat(s0, sizes)
+    info = (x * w[:, None]).T @ x - p.T @ p
+    grad = (xc - p)[has].sum(axis=0)
+    ll = float((uc - np.log(s0))[has].sum())
+    return {"n": int(len(starts)), "ll": ll, "ll0": float(-np.log(sizes.astype(float)).sum()), "grad": grad, "info": info}
+
+
+def binary_stats_local(x: np.ndarray, y: np.ndarray, beta: np.ndarray, l2: float) -> dict:
+    """Penalized binary-logit statistics of one segment (no intercept), as ``grouped_binary_stats``."""
+    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+    eps = 1e-300
+    ll = float(np.sum(y * np.log(np.maximum(p, eps)) + (1 - y) * np.log(np.maximum(1 - p, eps))))
+    grad = x.T @ (y - p) - l2 * beta
+    info = (x * (p * (1 - p))[:, None]).T @ x + l2 * np.eye(len(beta))
+    return {"n": int(len(y)), "ll": ll - 0.5 * l2 * float(beta @ beta), "ll0": 0.0, "grad": grad, "info": info}

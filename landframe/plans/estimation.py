@@ -88,19 +88,34 @@ def _variable_masks(design: DataFrame, terms) -> tuple[list, dict]:
     return segs, masks
 
 
+def _rank_terms(betas: dict, segs, masks: dict, k: int) -> dict:
+    """Per segment: varying term indices by decreasing |screening coefficient|, then index."""
+    return {s: sorted((i for i in range(k) if masks[s][i]), key=lambda i: (-abs(betas[s][i]), i)) for s in segs}
+
+
 def screen(design: DataFrame, terms, top: int = SCREEN_TOP, l2: float = L2) -> tuple[list, dict, dict]:
     """Rank terms per segment by |coef| of a penalized chosen-versus-not logit without intercept."""
     segs, masks = _variable_masks(design, terms)
     k = len(terms)
     betas, _ = fitting.newton_grouped(lambda b: fitting.grouped_binary_stats(design, "segment", "chosen", terms, b, l2), segs, k, masks)
-    ranked = {}
-    for s in segs:
-        order = sorted((i for i in range(k) if masks[s][i]), key=lambda i: (-abs(betas[s][i]), i))
-        ranked[s] = order
+    ranked = _rank_terms(betas, segs, masks, k)
     chosen = {s: [i in ranked[s][:top] for i in range(k)] for s in segs}
     return segs, ranked, {"betas": betas, "chosen": chosen}
 
 
+def _collinear_mask(n: float, sums: np.ndarray, products: np.ndarray, order: list, terms, top: int, limit: float) -> list:
+    """Top terms of ``order`` after replacing members of nearly collinear pairs, as a mask."""
+    k = len(terms)
+    cov = products / n - np.outer(sums, sums) / n**2
+    d = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = np.nan_to_num(cov / np.outer(d, d), nan=0.0)
+    sub = corr[np.ix_(order, order)] if order else corr[:0, :0]
+    keep = fitting.prune_collinear([terms[i] for i in order], sub, top, limit)
+    picked = {order[i] for i in keep}
+    return [i in picked for i in range(k)]
+
+
 def prune_per_segment(design: DataFrame, terms, segs, ranked, top: int = SCREEN_TOP, limit: float = 0.99) -> dict:
     """Per segment: the top terms after replacing members of nearly collinear pairs."""
     k = len(terms)
@@ -108,38 +123,29 @@ def prune_per_segment(design: DataFrame, terms, segs, ranked, top: int = SCREEN_
     aggs += [F.sum(F.col(terms[i]) * F.col(terms[j])).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
     masks = {}
     for r in design.groupBy("segment").agg(*aggs).collect():
-        n = float(r["n"])
-        s = np.array([r[f"s{i}"] or 0.0 for i in range(k)])
-        cov = np.zeros((k, k))
+        sums = np.array([r[f"s{i}"] or 0.0 for i in range(k)])
+        prod = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
-                cov[i, j] = cov[j, i] = (r[f"p{i}_{j}"] or 0.0) / n - s[i] * s[j] / n**2
-        d = np.sqrt(np.maximum(np.diag(cov), 0.0))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            corr = np.nan_to_num(cov / np.outer(d, d), nan=0.0)
-        order = ranked.get(r["segment"], [])
-        sub = corr[np.ix_(order, order)] if order else corr[:0, :0]
-        keep = fitting.prune_collinear([terms[i] for i in order], sub, top, limit)
-        picked = {order[i] for i in keep}
-        masks[r["segment"]] = [i in picked for i in range(k)]
+                prod[i, j] = prod[j, i] = r[f"p{i}_{j}"] or 0.0
+        masks[r["segment"]] = _collinear_mask(float(r["n"]), sums, prod, ranked.get(r["segment"], []), terms, top, limit)
     for sgm in segs:
         masks.setdefault(sgm, [False] * k)
     return masks
 
 
-def fit_and_eliminate(design: DataFrame, terms, segs, masks, p_limit: float = 0.1, min_terms: int = 2) -> tuple[list, list]:
+def fit_and_eliminate(stats_fn, terms, segs, masks, p_limit: float = 0.1, min_terms: int = 2) -> tuple[list, list]:
     """Conditional logit per segment; while more than ``min_terms`` remain and the least
     significant term has p above ``p_limit`` (or undefined), it is dropped and all such
-    segments are refitted together. Returns (coefficient rows, dropped rows)."""
+    segments are refitted together. ``stats_fn(betas)`` gives the per-segment statistics.
+    Returns (coefficient rows, dropped rows)."""
     k = len(terms)
     masks = {s: list(m) for s, m in masks.items()}
     dropped = []
     rnd = 0
     betas = None
     while True:
-        betas, st = fitting.newton_grouped(
-            lambda b: fitting.grouped_clogit_stats(design, "segment", "chooser", terms, b), segs, k, masks, start=betas
-        )
+        betas, st = fitting.newton_grouped(stats_fn, segs, k, masks, start=betas)
         rows = fitting.coefficient_rows(segs, terms, masks, betas, st)
         changed = False
         for s in segs:
@@ -157,45 +163,114 @@ def fit_and_eliminate(design: DataFrame, terms, segs, masks, p_limit: float = 0.
 
 
 COEF_SCHEMA = "segment long, term string, coef double, std_err double, p_value double, rho2_adj double, choosers long"
+# One table for every estimation result: fitted terms ("coef"), terms dropped by the
+# elimination ("dropped", with its round) and screening ranks ("screen").
+RESULT_SCHEMA = (
+    "segment long, kind string, term string, coef double, std_err double, p_value double, rho2_adj double, "
+    "choosers long, rank int, dropped_round int"
+)
+RESULT_COLUMNS = [f.split()[0] for f in RESULT_SCHEMA.split(", ")]
+
+# A segment of up to this many design rows (chosen plus sampled alternatives) is fitted
+# whole inside one task; the design is a bounded sample per segment, so this normally
+# holds. Beyond it, every Newton step is a distributed aggregation over all segments.
+LOCAL_FIT_ROWS = 2_000_000
+
 
+def _result_rows(mode: str, rows: list, dropped: list, ranked: dict, betas: dict, terms) -> list:
+    if mode == "screen":
+        return [(s, "screen", terms[i], float(betas[s][i]), None, None, None, None, pos + 1, None)
+                for s, order in ranked.items() for pos, i in enumerate(order)]
+    out = [(r[0], "coef", r[1], r[2], r[3], r[4], r[5], r[6], None, None) for r in rows]
+    out += [(s, "dropped", t, None, None, p, None, None, None, rnd) for s, t, p, rnd in dropped]
+    return out
 
-def _estimate(design: DataFrame, terms) -> tuple[list, list, dict]:
-    segs, ranked, _ = screen(design, terms)
-    masks = prune_per_segment(design, terms, segs, ranked)
-    rows, dropped = fit_and_eliminate(design, terms, segs, masks)
-    return rows, dropped, ranked
+
+def _fit_segment_local(terms, mode: str, top: int = SCREEN_TOP, l2: float = L2, limit: float = 0.99):
+    """Grouped pandas function: screen, prune and eliminate for the one segment it is given."""
+    import pandas as pd
+
+    k = len(terms)
+
+    def fit(pdf):
+        pdf = pdf.sort_values("chooser", kind="stable")
+        s = int(pdf["segment"].iloc[0])
+        x = np.nan_to_num(pdf[list(terms)].to_numpy(dtype=float))
+        chosen = pdf["chosen"].fillna(False).to_numpy(dtype=bool)
+        ch = pdf["chooser"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]])
+        span = x.max(axis=0) - x.min(axis=0)
+        masks = {s: [bool(v > 1e-12) for v in span]}
+        ranked, betas, rows, dropped = {}, {}, [], []
+        if mode in ("screen", "estimate"):
+            y = chosen.astype(float)
+            betas, _ = fitting.newton_grouped(lambda b: {s: fitting.binary_stats_local(x, y, b[s], l2)}, [s], k, masks)
+            ranked = _rank_terms(betas, [s], masks, k)
+            if mode == "estimate":
+                masks = {s: _collinear_mask(float(len(x)), x.sum(axis=0), x.T @ x, ranked[s], terms, top, limit)}
+        if mode != "screen":
+            rows, dropped = fit_and_eliminate(lambda b: {s: fitting.clogit_stats_local(x, chosen, starts, b[s])}, list(terms), [s], masks)
+        return pd.DataFrame(_result_rows(mode, rows, dropped, ranked, betas, terms), columns=RESULT_COLUMNS)
+
+    return fit
+
+
+def estimate(design: DataFrame, terms, mode: str = "estimate") -> DataFrame:
+    """Estimation results per segment (``RESULT_SCHEMA``).
+
+    ``mode`` is "screen" (rank terms by a penalized screening fit), "eliminate" (fit all
+    varying terms, then backward elimination) or "estimate" (screen, prune collinear
+    terms, then eliminate). The largest segment is measured first: within
+    ``LOCAL_FIT_ROWS`` each segment is fitted whole in one task of a grouped pandas
+    function (one Spark job for all segments); beyond it, Newton steps run as Spark
+    aggregations over all segments at once and only k-by-k matrices reach the driver.
+    """
+    spark = design.sparkSession
+    terms = list(terms)
+    largest = design.groupBy("segment").count().agg(F.max("count")).first()[0] or 0
+    if largest <= LOCAL_FIT_ROWS:
+        return design.groupBy("segment").applyInPandas(_fit_segment_local(terms, mode), RESULT_SCHEMA)
+    ranked, betas, rows, dropped = {}, {}, [], []
+    if mode in ("screen", "estimate"):
+        segs, ranked, info = screen(design, terms)
+        betas = info["betas"]
+        masks = prune_per_segment(design, terms, segs, ranked) if mode == "estimate" else None
+    else:
+        segs, masks = _variable_masks(design, terms)
+    if mode != "screen":
+        def stats(b):
+            return fitting.grouped_clogit_stats(design, "segment", "chooser", terms, b)
+
+        rows, dropped = fit_and_eliminate(stats, terms, segs, masks)
+    return spark.createDataFrame(_result_rows(mode, rows, dropped, ranked, betas, terms), RESULT_SCHEMA)
+
+
+def _coefficients(results: DataFrame) -> DataFrame:
+    return results.where(F.col("kind") == "coef").select(*[f.split()[0] for f in COEF_SCHEMA.split(", ")])
 
 
 def household_location_choice_estimation(spark: SparkSession, root: str) -> DataFrame:
     """Fitted household location-choice terms and coefficients per large area."""
-    rows, _, _ = _estimate(household_design(spark, root), list(HOUSEHOLD_TERMS))
-    return spark.createDataFrame(rows, COEF_SCHEMA)
+    return _coefficients(estimate(household_design(spark, root), HOUSEHOLD_TERMS))
 
 
 def job_location_choice_estimation(spark: SparkSession, root: str) -> DataFrame:
     """Fitted job location-choice coefficients per (sector, large area); segment = sector * 100000 + area."""
-    rows, _, _ = _estimate(job_design(spark, root), list(JOB_TERMS))
-    return spark.createDataFrame(rows, COEF_SCHEMA)
+    return _coefficients(estimate(job_design(spark, root), JOB_TERMS))
 
 
 def screen_choice_terms(spark: SparkSession, root: str) -> DataFrame:
     """Per large area: candidate household terms ranked by the penalized screening fit."""
-    design = household_design(spark, root)
-    terms = list(HOUSEHOLD_TERMS)
-    segs, ranked, info = screen(design, terms)
-    rows = [(s, terms[i], float(info["betas"][s][i]), pos + 1) for s in segs for pos, i in enumerate(ranked[s])]
-    return spark.createDataFrame(rows, "segment long, term string, screen_coef double, rank int")
+    res = estimate(household_design(spark, root), HOUSEHOLD_TERMS, "screen")
+    return res.select("segment", "term", F.col("coef").alias("screen_coef"), "rank")
 
 
 def eliminate_terms(spark: SparkSession, root: str) -> DataFrame:
     """Household model terms per area after backward elimination on p > 0.1, with dropped terms listed."""
-    design = household_design(spark, root)
-    terms = list(HOUSEHOLD_TERMS)
-    segs, masks = _variable_masks(design, terms)
-    rows, dropped = fit_and_eliminate(design, terms, segs, masks)
-    kept = [(r[0], r[1], r[2], r[4], True, None) for r in rows]
-    gone = [(s, t, None, p, False, rnd) for s, t, p, rnd in dropped]
-    return spark.createDataFrame(kept + gone, "segment long, term string, coef double, p_value double, kept boolean, dropped_round int")
+    res = estimate(household_design(spark, root), HOUSEHOLD_TERMS, "eliminate")
+    return res.where(F.col("kind").isin("coef", "dropped")).select(
+        "segment", "term", "coef", "p_value", (F.col("kind") == "coef").alias("kept"), "dropped_round"
+    )
 
 
 def model_term_usage(spark: SparkSession, root: str) -> DataFrame:

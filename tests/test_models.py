@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from landframe.operators import fitting
@@ -114,3 +115,20 @@ def test_estimation_yields_significant_terms(spark):
     for _, g in coefs.groupby("segment"):
         assert len(g) <= estimation.SCREEN_TOP
         assert len(g) <= 2 or (g.p_value <= 0.1).all()
+
+
+@pytest.mark.parametrize("mode", ["screen", "eliminate", "estimate"])
+def test_segment_local_fit_matches_distributed_steps(spark, monkeypatch, mode):
+    from landframe.plans import estimation
+
+    design = estimation.household_design(spark, SF)
+    local = estimation.estimate(design, estimation.HOUSEHOLD_TERMS, mode).toPandas()
+    monkeypatch.setattr(estimation, "LOCAL_FIT_ROWS", 0)
+    dist = estimation.estimate(design, estimation.HOUSEHOLD_TERMS, mode).toPandas()
+    key = ["segment", "kind", "term"]
+    a = local.sort_values(key).reset_index(drop=True)
+    b = dist.sort_values(key).reset_index(drop=True)
+    assert len(a) > 0
+    assert a[key + ["rank", "dropped_round", "choosers"]].fillna(-1).equals(b[key + ["rank", "dropped_round", "choosers"]].fillna(-1))
+    for c in ("coef", "std_err", "p_value", "rho2_adj"):
+        assert a[c].to_numpy() == pytest.approx(b[c].to_numpy(), rel=1e-5, abs=1e-8, nan_ok=True)
