@@ -9,7 +9,9 @@ A larger graph is handled by an iterative frontier relaxation on DataFrames: the
 distance table holds (source, node, cost); each round joins the nodes improved in the
 previous round to their outgoing links, keeps candidates within the horizon and merges
 the improvements, and the state is checkpointed every round so a long run survives
-executor loss. Either way only sources that matter are started.
+executor loss. Either way only sources that matter are started. Where only sums of
+node values within a radius are wanted (accessibility), the broadcast plan adds them up
+inside the search task and emits one row per source.
 """
 
 from __future__ import annotations
