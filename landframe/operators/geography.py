@@ -42,6 +42,19 @@ def roll_up(
     return joined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def roll_up_all(parts: Sequence[DataFrame], places: DataFrame, level: str | Sequence[str]) -> DataFrame:
+    """Sum several per-building figure tables to a level with one map join and one grouping.
+
+    The tables (one row per building each, different figures) are stacked with missing
+    figures as nulls, so the building-parcel map is read and joined once for all of them.
+    """
+    sums = [c for part in parts for c in part.columns if c != "building_id"]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return roll_up(stacked, places, level, sums)
+
+
 def complete(levels: DataFrame, key: str | Sequence[str], parts: Sequence[DataFrame], zero: Sequence[str]) -> DataFrame:
     """Left-join aggregates onto the full list of geography ids, counts defaulting to 0."""
     keys = [key] if isinstance(key, str) else list(key)

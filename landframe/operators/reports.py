@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landframe.functions.columns import is_non_finite, safe_div
-from landframe.operators.geography import building_places, complete, per_building, roll_up
+from landframe.operators.geography import building_places, complete, per_building, roll_up, roll_up_all
 from landframe.operators.windows import bin_by_cuts, null_safe_join, quantile_cuts
 
 SQFT_PER_ACRE = 43560.0
@@ -43,9 +43,8 @@ def job_figures(jobs: DataFrame) -> DataFrame:
 def area_totals(parcels: DataFrame, buildings: DataFrame, households: DataFrame, jobs: DataFrame, level: str) -> DataFrame:
     """Acres, households, household population, jobs and both densities per geography."""
     places = building_places(buildings, parcels, [level])
-    hh = roll_up(household_figures(households), places, level, ["households", "population"])
-    jb = roll_up(job_figures(jobs), places, level, ["jobs"])
-    out = complete(acres_by(parcels, level), level, [hh, jb], ["households", "population", "jobs"])
+    figs = roll_up_all([household_figures(households), job_figures(jobs)], places, level)
+    out = complete(acres_by(parcels, level), level, [figs], ["households", "population", "jobs"])
     return out.select(
         level,
         "acres",
@@ -70,11 +69,11 @@ def zonal_profile(
     """Zone totals for a travel model: land, households, population, jobs and densities."""
     level = "zone_id"
     places = building_places(buildings, parcels, [level])
-    hh = roll_up(household_figures(households), places, level, ["households", "population"])
-    gq = roll_up(per_building(group_quarters, F.count(F.lit(1)).alias("gq")), places, level, ["gq"])
-    jb = roll_up(job_figures(jobs), places, level, ["jobs"])
+    figs = roll_up_all(
+        [household_figures(households), per_building(group_quarters, F.count(F.lit(1)).alias("gq")), job_figures(jobs)], places, level
+    )
     ea = employment_acres(parcels, buildings, level)
-    out = complete(acres_by(parcels, level), level, [hh, gq, jb, ea], ["households", "population", "gq", "jobs", "employment_acres"])
+    out = complete(acres_by(parcels, level), level, [figs, ea], ["households", "population", "gq", "jobs", "employment_acres"])
     acres = F.nullif(F.col("acres"), F.lit(0.0))
     total_pop = (F.col("population") + F.col("gq")).cast("long")
     return out.select(
