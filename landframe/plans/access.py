@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe.operators import network
-from landframe.operators.geography import building_places, roll_up
+from landframe.operators.geography import building_places, roll_up_all
 from landframe.operators.reports import household_figures, job_figures
 from landframe.plans._io import tables
 
@@ -55,9 +55,8 @@ def _node_values(parcels: DataFrame, buildings: DataFrame, households: DataFrame
     hh = households.where(F.col("building_id").isNotNull() & (F.col("building_id") != -1)).groupBy("building_id").agg(
         F.count(F.lit(1)).alias("households"), F.sum("income").alias("income")
     )
-    h = roll_up(hh, places, node_col, ["households", "income"])
-    j = roll_up(job_figures(jobs), places, node_col, ["jobs"])
-    return h.join(j, node_col, "full_outer").fillna(0, subset=["households", "income", "jobs"]).withColumnRenamed(node_col, "node")
+    both = roll_up_all([hh, job_figures(jobs)], places, node_col)
+    return both.fillna(0, subset=["households", "income", "jobs"]).withColumnRenamed(node_col, "node")
 
 
 def walk_accessibility(spark: SparkSession, root: str, radius: float = WALK_RADIUS) -> DataFrame:
@@ -104,9 +103,8 @@ def nearest_amenities(pois: DataFrame, links: DataFrame, k: int = 5, horizon: fl
 def _zone_values(spark: SparkSession, root: str) -> DataFrame:
     p, b, h, j = tables(spark, root, "parcels", "buildings", "households", "jobs")
     places = building_places(b, p, ["zone_id"])
-    jobs = roll_up(job_figures(j), places, "zone_id", ["jobs"])
-    pop = roll_up(household_figures(h), places, "zone_id", ["population"])
-    return jobs.join(pop, "zone_id", "full_outer").fillna(0, subset=["jobs", "population"])
+    both = roll_up_all([job_figures(j), household_figures(h).select("building_id", "population")], places, "zone_id")
+    return both.fillna(0, subset=["jobs", "population"])
 
 
 def jobs_within_travel_time(spark: SparkSession, root: str) -> DataFrame:
