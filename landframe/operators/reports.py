@@ -156,14 +156,14 @@ def age_and_sector_counts(parcels: DataFrame, buildings: DataFrame, households:
     for name, lo, hi in AGE_GROUPS:
         cond = F.col("age") >= lo if hi is None else F.col("age").between(lo, hi)
         age_aggs.append(F.count_if(cond).alias(name))
-    ages = roll_up(persons_per_building(persons, households, age_aggs), places, level, [a[0] for a in AGE_GROUPS])
+    ages = persons_per_building(persons, households, age_aggs)
     dj = distinct_jobs(jobs)
     sec_aggs = [F.count_if(F.col("sector_id") == k).alias(f"s{k}") for k in range(1, sectors + 1)]
     sec_aggs.append(F.count_if(F.col("sector_id").isin(*health)).alias("health_jobs"))
     sec_names = [f"s{k}" for k in range(1, sectors + 1)] + ["health_jobs"]
-    js = roll_up(per_building(dj, *sec_aggs), places, level, sec_names)
+    figs = roll_up_all([ages, per_building(dj, *sec_aggs)], places, level)
     zones = parcels.select(level).distinct()
-    out = complete(zones, level, [ages, js], [a[0] for a in AGE_GROUPS] + sec_names)
+    out = complete(zones, level, [figs], [a[0] for a in AGE_GROUPS] + sec_names)
     return out.select(
         level,
         *[F.col(a[0]).cast("long").alias(a[0]) for a in AGE_GROUPS],
