@@ -34,29 +34,31 @@ SHINGLE = 5
 #: Links need 100 * common >= ALIKE * all shingles of both.
 ALIKE = 80
 #: Texts are read in parts of about this many bytes, so that a task's memory has a bound.
-PART_BYTES = 8_000_000
+PART_BYTES = 2_000_000
 #: Shingles of a region that one task joins at most; larger regions are dealt to several tasks.
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
+#: Shingle hashes have 56 bits, so that seven bytes of each travel.
+HASHED = np.uint64(0xFFFFFFFFFFFFFF00)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 def _shingle_sets(texts: list[str], words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, one text after another, and the number of each text's."""
-    numbers, sizes = [], []
+    def number(word: bytes) -> int:
+        if len(words) >= WORDS_KEPT:
+            words.clear()
+        words[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+    get, numbers = words.get, []
     for text in texts:
         found = text.encode().lower().split()
-        sizes.append(len(found))
-        for w in found:
-            if w not in words:
-                if len(words) >= WORDS_KEPT:
-                    words.clear()
-                words[w] = xxhash.xxh3_64_intdigest(w)
-            numbers.append(words[w])
-    sizes = np.array(sizes, np.int64)
-    hashed, owner = np.array(numbers, np.uint64), np.repeat(np.arange(len(texts)), sizes)
+        numbers.append(np.fromiter((get(w) or number(w) for w in found), np.uint64, len(found)))
+    sizes = np.array([len(x) for x in numbers], np.int64)
+    hashed, owner = np.concatenate(numbers), np.repeat(np.arange(len(texts)), sizes)
     runs, run_owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if len(hashed) >= SHINGLE:
         last = len(hashed) - SHINGLE + 1
@@ -69,7 +71,7 @@ def _shingle_sets(texts: list[str], words: dict[bytes, int]) -> tuple[np.ndarray
     runs = np.concatenate([runs, np.array(own, np.uint64)])
     run_owner = np.concatenate([run_owner, short])
     runs ^= runs >> np.uint64(31)
-    runs *= MIX[0]
+    runs = runs * MIX[0] & HASHED
     order = np.lexsort((runs, run_owner))
     runs, run_owner = runs[order], run_owner[order]
     new = np.ones(len(runs), bool)
@@ -77,28 +79,33 @@ def _shingle_sets(texts: list[str], words: dict[bytes, int]) -> tuple[np.ndarray
     return runs[new], np.bincount(run_owner[new], minlength=len(texts))
 
 
-#: Rows between tasks: packed shingles, with the classes they belong to, their numbers here and in all.
-PACKED = "kind string, group long, classes binary, counts binary, sizes binary, shingles binary, docs array<long>"
-COLUMNS = ["kind", "group", "classes", "counts", "sizes", "shingles", "docs"]
+#: Rows between tasks: classes, a number for each (of shingles here or in all), packed shingles and document ids.
+PACKED = "kind string, group long, classes binary, counts binary, shingles binary, docs array<long>"
+COLUMNS = ["kind", "group", "classes", "counts", "shingles", "docs"]
 
 
-def _pack(kind: str, group: np.ndarray, classes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> list[tuple]:
+def _pack(kind: str, group: np.ndarray, classes: np.ndarray, shingles: np.ndarray) -> list[tuple]:
     """A row for each group with its shingles, class by class."""
     order = np.lexsort((classes, group))
-    group, classes, sizes, shingles = group[order], classes[order], sizes[order], shingles[order]
+    group, classes, shingles = group[order], classes[order], shingles[order].view(np.uint8).reshape(-1, 8)[:, 1:]
     edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
     out = []
     for a, b in zip(edges, edges[1:]):
-        own, at, counts = np.unique(classes[a:b], return_index=True, return_counts=True)
-        out.append((kind, int(group[a]), own.tobytes(), counts.astype(np.uint32).tobytes(), sizes[a:b][at].astype(np.uint32).tobytes(), shingles[a:b].tobytes(), None))
+        own, counts = np.unique(classes[a:b], return_counts=True)
+        out.append((kind, int(group[a]), own.tobytes(), counts.astype(np.uint32).tobytes(), shingles[a:b].tobytes(), None))
     return out
 
 
-def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class, class size and hash of every packed shingle."""
-    read = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    counts = read("counts", np.uint32)
-    return np.repeat(read("classes", np.uint64), counts), np.repeat(read("sizes", np.uint32), counts), read("shingles", np.uint64)
+def _column(rows: pd.DataFrame, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name]), kind)
+
+
+def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Class and hash of every packed shingle."""
+    packed = _column(rows, "shingles", np.uint8).reshape(-1, 7)
+    shingles = np.zeros((len(packed), 8), np.uint8)
+    shingles[:, 1:] = packed
+    return np.repeat(_column(rows, "classes", np.uint64), _column(rows, "counts", np.uint32)), shingles.view(np.uint64).ravel()
 
 
 def _read(bits: int):
@@ -117,18 +124,21 @@ def _read(bits: int):
                 classes = np.array([xxhash.xxh3_64_intdigest(runs[e - n : e].tobytes()) for e, n in zip(ends, sizes)], np.uint64)
                 ids = [None if pd.isna(x) else int(x) for x in batch.doc_id.iloc[own]]
                 spread = 2 * groups + int(classes[0] % np.uint64(groups))
-                out = [("documents", spread, classes.tobytes(), None, sizes.astype(np.uint32).tobytes(), None, ids)]
-                once = np.zeros(len(own), bool)
-                once[np.unique(classes, return_index=True)[1]] = True
-                wanted = np.repeat(once, sizes)
-                keys, totals, runs = np.repeat(classes, sizes)[wanted], np.repeat(sizes, sizes)[wanted], runs[wanted]
+                out = [("documents", spread, classes.tobytes(), sizes.astype(np.uint32).tobytes(), None, ids)]
+                once = np.unique(classes, return_index=True)[1]
+                at = (classes[once] >> shift).astype(np.int64)
+                for group in np.unique(at):
+                    its = once[at == group]
+                    out.append(("sizes", groups + int(group), classes[its].tobytes(), sizes[its].astype(np.uint32).tobytes(), None, None))
+                wanted = np.repeat(np.isin(np.arange(len(own)), once), sizes)
+                keys, runs = np.repeat(classes, sizes)[wanted], runs[wanted]
                 order = np.argsort(runs, kind="stable")
-                keys, totals, runs = keys[order], totals[order], runs[order]
+                keys, runs = keys[order], runs[order]
                 first = np.ones(len(runs), bool)
                 first[1:] = runs[1:] != runs[:-1]
                 shared = ~first | ~np.append(first[1:], True)
-                out += _pack("range", (runs[first] >> shift).astype(np.int64), keys[first], totals[first], runs[first])
-                out += _pack("shared", groups + (keys[shared] >> shift).astype(np.int64), keys[shared], totals[shared], runs[shared])
+                out += _pack("range", (runs[first] >> shift).astype(np.int64), keys[first], runs[first])
+                out += _pack("shared", groups + (keys[shared] >> shift).astype(np.int64), keys[shared], runs[shared])
                 yield pd.DataFrame(out, columns=COLUMNS)
 
     return run
@@ -141,30 +151,35 @@ def _shared(bits: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         if rows.kind.iloc[0] != "range":
             return rows
-        classes, sizes, shingles = _unpack(rows)
+        classes, shingles = _unpack(rows)
         order = np.lexsort((classes, shingles))
-        classes, sizes, shingles = classes[order], sizes[order], shingles[order]
+        classes, shingles = classes[order], shingles[order]
         same = shingles[1:] == shingles[:-1]
         other = same & (classes[1:] != classes[:-1])
         starts = np.flatnonzero(np.append(True, ~same))
         again = np.repeat(np.add.reduceat(np.append(False, other).astype(np.int64), starts) > 0, np.diff(np.append(starts, len(shingles))))
-        classes, sizes, shingles = classes[again], sizes[again], shingles[again]
-        return pd.DataFrame(_pack("shared", groups + (classes >> shift).astype(np.int64), classes, sizes, shingles), columns=COLUMNS)
+        classes, shingles = classes[again], shingles[again]
+        return pd.DataFrame(_pack("shared", groups + (classes >> shift).astype(np.int64), classes, shingles), columns=COLUMNS)
 
     return run
 
 
 def _partnered(rows: pd.DataFrame) -> pd.DataFrame:
     """Classes that share enough of their shingles to have a partner, with those shingles."""
-    classes, sizes, shingles = _unpack(rows)
+    told = rows[rows.kind == "sizes"]
+    known, at = np.unique(_column(told, "classes", np.uint64), return_index=True)
+    totals = _column(told, "counts", np.uint32)[at].astype(np.int64)
+    classes, shingles = _unpack(rows[rows.kind == "shared"])
     order = np.lexsort((shingles, classes))
-    classes, sizes, shingles = classes[order], sizes[order], shingles[order]
-    new = np.append(True, (classes[1:] != classes[:-1]) | (shingles[1:] != shingles[:-1]))
-    classes, sizes, shingles = classes[new], sizes[new], shingles[new].view(np.int64)
+    classes, shingles = classes[order], shingles[order]
+    new = np.ones(len(classes), bool)
+    new[1:] = (classes[1:] != classes[:-1]) | (shingles[1:] != shingles[:-1])
+    classes, shingles = classes[new], shingles[new].view(np.int64)
     own, starts, counts = np.unique(classes, return_index=True, return_counts=True)
-    kept = [i for i in range(len(own)) if 100 * int(counts[i]) >= ALIKE * int(sizes[starts[i]])]
+    totals = totals[np.searchsorted(known, own)]
+    kept = np.flatnonzero(100 * counts >= ALIKE * totals)
     return pd.DataFrame({
-        "class": own[kept].view(np.int64), "n": sizes[starts[kept]].astype(np.int64),
+        "class": own[kept].view(np.int64), "n": totals[kept],
         "shingles": [shingles[starts[i] : starts[i] + counts[i]] for i in kept],
     })
 
@@ -173,7 +188,7 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Id, class and number of shingles of each document."""
     for batch in batches:
         for row in batch.itertuples():
-            sizes = np.frombuffer(row.sizes, np.uint32).astype(np.int64)
+            sizes = np.frombuffer(row.counts, np.uint32).astype(np.int64)
             yield pd.DataFrame({"doc_id": pd.array(list(row.docs), "Int64"), "class": np.frombuffer(row.classes, np.int64), "n_shingles": sizes})
 
 
@@ -275,7 +290,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_read(bits), PACKED)
     packed = stored(packed.groupBy("group").applyInPandas(_shared(bits), PACKED), "near-shared")
     members = packed.where("kind = 'documents'").mapInPandas(_documents, "doc_id long, class long, n_shingles long")
-    partnered = packed.where("kind = 'shared'").groupBy("group").applyInPandas(_partnered, "class long, n long, shingles array<long>")
+    partnered = packed.where("kind IN ('shared', 'sizes')").groupBy("group").applyInPandas(_partnered, "class long, n long, shingles array<long>")
     partnered = stored(partnered, "near-classes")
     joined = components(links(partnered, regions(partnered)))
     members = stored(
