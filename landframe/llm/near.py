@@ -180,7 +180,7 @@ def _partnered(rows: pd.DataFrame) -> pd.DataFrame:
     kept = np.flatnonzero(100 * counts >= ALIKE * totals)
     return pd.DataFrame({
         "class": own[kept].view(np.int64), "n": totals[kept],
-        "shingles": [shingles[starts[i] : starts[i] + counts[i]] for i in kept],
+        "shingles": pd.Series([shingles[starts[i] : starts[i] + counts[i]] for i in kept], dtype=object),
     })
 
 

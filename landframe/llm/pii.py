@@ -79,7 +79,6 @@ SHAPES = {
 EDGES = " \t\r\n,;:!?\"'<>"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 HINT = re.compile(r"[0-9]|(?i:[(\[]at[)\]]|[(\[]dot[)\]])")
-JOINS = re.compile(r"(?i)at|dot")
 
 
 def span_features(span: str, before: str) -> list[str]:
@@ -97,14 +96,18 @@ def _islands(text: str) -> Iterator[list[tuple[int, int]]]:
 
     Words elsewhere can't be part of a span, so the field needn't look at them.
     """
-    if not HINT.search(text):
+    spelled = " dot " in text
+    if not spelled and not HINT.search(text):
         return
     words = [m.span() for m in WORD.finditer(text)]
     own = [bool(HINT.search(text, a, b)) for a, b in words]
     for i in [i for i, hit in enumerate(own) if hit]:
         for near in (i - 1, i + 1):
-            if 0 <= near < len(words) and not own[near] and (JOINS.fullmatch(text, *words[near]) or "(" in text[slice(*words[i])] or "[" in text[slice(*words[i])]):
+            if 0 <= near < len(words) and any(sign in text[slice(*words[i])] for sign in "(["):
                 own[near] = True
+    for i in range(1, len(words) - 3 if spelled else 0):
+        if text[slice(*words[i])].lower() == "at" and text[slice(*words[i + 2])].lower() == "dot":
+            own[i - 1 : i + 4] = [True] * 5
     start = None
     for i, hit in enumerate([*own, False]):
         if hit and start is None:

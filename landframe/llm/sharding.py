@@ -70,7 +70,7 @@ def rebalance(sizes: DataFrame, shards: int, current: DataFrame | None = None) -
 
 def save_map(slot_map: DataFrame, path: str) -> None:
     """Add a version to the stored map; earlier versions stay readable."""
-    slot_map.write.mode("append").partitionBy("version").parquet(path)
+    slot_map.write.mode("append").parquet(path)
 
 
 def load_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
