@@ -128,9 +128,15 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def labelled_sample(pages: DataFrame, size: int = SAMPLE) -> list[str]:
-    """Up to ``size`` pages that mark their main text, picked by a hash of their address."""
+    """Up to ``size`` pages that mark their main text, those with the smallest hashes of their address.
+
+    The hashes are picked first, so that no task sends pages that aren't in the sample.
+    """
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("url", "page_id").alias("pick"))
-    return [r.html for r in marked.orderBy("pick", "html").limit(size).collect()]
+    picks = [r.pick for r in marked.select("pick").distinct().orderBy("pick").limit(size).collect()]
+    if not picks:
+        return []
+    return [r.html for r in marked.where(F.col("pick") <= picks[-1]).groupBy("pick").agg(F.min("html").alias("html")).orderBy("pick").collect()]
 
 
 def extract(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
