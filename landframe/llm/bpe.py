@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from landframe.llm.texts import per_document
 
 WORD_END = "</w>"
-#: Words whose encoding a task remembers at most before it starts anew; it only saves time.
-REMEMBERED = 300_000
+#: Words, and pairs of tokens, that a task remembers at most; it only saves time.
+REMEMBERED = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -64,7 +64,7 @@ class Encoder:
                 text = token.removesuffix(WORD_END) + "\0" * token.endswith(WORD_END)
                 self.matches.add_word(text, (len(text) - text.endswith("\0"), token))
         self.matches.make_automaton()
-        self.compatible = lru_cache(1_000_000)(self._compatible)
+        self.compatible = lru_cache(REMEMBERED)(self._compatible)
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def _border(self, token: str, side: int) -> list[tuple[str, float]]:

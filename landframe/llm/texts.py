@@ -28,7 +28,8 @@ def text_function(function: Callable[[str], tuple], returns: str) -> Callable[..
     """Column function that gives each text (null: the empty text) to ``function``.
 
     ``returns`` lists the fields of the resulting struct. Spark hands the texts over in
-    Arrow batches; ``function`` sees one whole text at a time.
+    Arrow batches; ``function`` sees one whole text at a time. It is declared nondeterministic
+    so that Spark runs it once for a row, not again for every filter on its fields.
     """
     names = T.StructType.fromDDL(returns).fieldNames()
 
@@ -36,7 +37,7 @@ def text_function(function: Callable[[str], tuple], returns: str) -> Callable[..
     def run(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([function(t or "") for t in texts], columns=names, dtype=object)
 
-    return run
+    return run.asNondeterministic()
 
 
 def per_document(docs: DataFrame, function: Callable[[str], tuple], returns: str) -> DataFrame:
