@@ -12,7 +12,7 @@ Subpackages:
 * ``operators`` - the data work: cleaning, joins, reports, sampling, control matching,
   assignment, model fitting, networks and data checks.
 * ``plans``     - ready-made jobs over a folder of tables, one per named report or step.
-* ``streaming`` - notes on why yearly snapshots are batch jobs.
+* ``llm``       - preparing web documents as training text.
 """
 
 __all__ = ["sources", "functions", "operators", "plans"]

@@ -342,7 +342,7 @@ def grouped_clogit_stats(design: DataFrame, segment: str, chooser: str, terms: S
     k = len(terms)
     seg_type = dict(design.dtypes)[segment]
     bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
-    d = design.join(F.broadcast(bt), segment)
+    d = design.join(bt, segment)
     u = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
     d = d.withColumn("__u", u)
     w = Window.partitionBy(segment, chooser)
@@ -364,7 +364,7 @@ def grouped_binary_stats(design: DataFrame, segment: str, label: str, terms: Seq
     k = len(terms)
     seg_type = dict(design.dtypes)[segment]
     bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
-    d = design.join(F.broadcast(bt), segment)
+    d = design.join(bt, segment)
     z = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
     d = d.withColumn("__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).withColumn("__y", F.col(label).cast("double"))
     eps = F.lit(1e-300)

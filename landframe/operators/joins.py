@@ -156,5 +156,5 @@ def skims_by_year(skims: DataFrame, versions: DataFrame, years: DataFrame, value
 
 def shift_costs(costs: DataFrame, multipliers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cost per square foot times a factor per (keys); rows without a factor keep their cost."""
-    j = costs.join(F.broadcast(multipliers), list(keys), "left")
+    j = costs.join(multipliers, list(keys), "left")
     return j.withColumn("cost", F.col("base_cost") * F.coalesce(F.col("multiplier"), F.lit(1.0))).drop("multiplier")

@@ -247,7 +247,7 @@ def compound_growth(buildings: DataFrame, parcels: DataFrame, factors: DataFrame
     stay as they are (+Infinity becomes null).
     """
     growth = factors.where(F.col("year") <= year).groupBy("large_area_id").agg(F.product("factor").alias("__g"))
-    b = buildings.join(parcels.select("parcel_id", "large_area_id"), "parcel_id", "left").join(F.broadcast(growth), "large_area_id", "left")
+    b = buildings.join(parcels.select("parcel_id", "large_area_id"), "parcel_id", "left").join(growth, "large_area_id", "left")
     price = F.col("sqft_price_res")
     finite = price.isNotNull() & ~is_non_finite(price)
     out = F.when(finite & F.col("__g").isNotNull(), price * F.col("__g")).when(finite, price)

@@ -9,7 +9,7 @@ from landframe.operators import clean, joins, reports
 from landframe.operators.geography import building_places, first_parent, is_unplaced
 from landframe.operators.sets import expand, gq_as_households
 from landframe.operators.windows import global_rank
-from landframe.plans._io import tables
+from landframe.plans._io import new_output, tables
 from landframe.sources.delimited import export_delimited
 
 
@@ -153,8 +153,8 @@ def household_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_household_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Record-level household extract with geography (see write_household_extract)."""
-    return household_extract(spark, root)
+    """Write the record-level household extract with geography as text, and return it."""
+    return write_household_extract(spark, root, new_output(spark, "export_household_extract"))
 
 
 def write_household_extract(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -195,7 +195,8 @@ def geography_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_agent_records(spark: SparkSession, root: str) -> DataFrame:
-    """Keys delivered more than once in persons and jobs, with their number of copies."""
+    """Write persons and jobs with one row per key; report repeated keys with their number of copies."""
+    write_deduplicated(spark, root, new_output(spark, "dedupe_agent_records"))
     pe, j = tables(spark, root, "persons", "jobs")
     rep = []
     for name, df, key in (("persons", pe, "person_id"), ("jobs", j, "job_id")):

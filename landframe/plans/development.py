@@ -51,7 +51,7 @@ def select_removals(cand: DataFrame, budgets: DataFrame, year: int, seed: int, l
     draw order is Efraimidis-Spirakis keys, and the prefix within the budget is taken.
     """
     factor = 0.1 + 0.9 * (last_year - year) / horizon
-    b = cand.join(F.broadcast(budgets), ["city_id", "class"]).withColumn("__budget", F.col("budget") * F.lit(factor))
+    b = cand.join(budgets, ["city_id", "class"]).withColumn("__budget", F.col("budget") * F.lit(factor))
     b = b.where((F.col("size") > 0) & (F.col("size") <= F.col("__budget")))
     w = F.lit(1.0) / (F.lit(1.0) + F.log1p(F.col("occupants").cast("double")))
     b = b.withColumn("__k", -F.log(keyed_uniform(seed, f"demolish:{year}", "building_id")) / w)

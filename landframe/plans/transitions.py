@@ -12,7 +12,7 @@ from landframe.operators.geography import building_places, is_unplaced
 from landframe.operators.joins import band_join, vacant_units
 from landframe.operators.sampling import exact_share_count
 from landframe.operators.windows import running_total_by_order
-from landframe.plans._io import tables
+from landframe.plans._io import new_output, tables
 from landframe.plans.choice import fit_choice_model
 
 SEED = 271828
@@ -31,8 +31,8 @@ def transition_jobs(spark: SparkSession, root: str, year: int = 2021, seed: int
 
 
 def employment_transition(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED) -> DataFrame:
-    """Per control segment: wanted, before, achieved and short after the job transition."""
-    return transition_jobs(spark, root, year, seed)[1]
+    """Write the transitioned jobs; per control segment: wanted, before, achieved and short."""
+    return write_employment_transition(spark, root, new_output(spark, "employment_transition"), year, seed)
 
 
 def write_employment_transition(spark: SparkSession, root: str, out: str, year: int = 2021, seed: int = SEED) -> DataFrame:
@@ -56,8 +56,8 @@ def scale_group_quarters(spark: SparkSession, root: str, year: int = 2021, seed:
 
 
 def group_quarters_scaling(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED) -> DataFrame:
-    """Per city: group-quarters target of the year, residents before and after scaling."""
-    return scale_group_quarters(spark, root, year, seed)[1]
+    """Write the scaled residents; per city: target of the year, residents before and after."""
+    return write_group_quarters_scaling(spark, root, new_output(spark, "group_quarters_scaling"), year, seed)
 
 
 def write_group_quarters_scaling(spark: SparkSession, root: str, out: str, year: int = 2021, seed: int = SEED) -> DataFrame:

@@ -14,7 +14,7 @@ from landframe.operators.allocate import allocate_quota
 from landframe.operators.checks import check_levels
 from landframe.operators.geography import building_places, is_unplaced, per_building, roll_up
 from landframe.operators.reports import household_figures
-from landframe.plans._io import tables
+from landframe.plans._io import new_output, tables
 from landframe.sources import snapshots
 from landframe.sources.tables import RECORD_TABLES, SCHEMAS, read_table
 
@@ -32,8 +32,9 @@ def planned_additions(buildings: DataFrame, parcels: DataFrame, year: int) -> Da
 
 
 def scheduled_building_additions(spark: SparkSession, root: str, year: int = 2030) -> DataFrame:
-    """Buildings planned to open in the year, with zone, city and the protection flag they get."""
+    """Write the year's buildings with the planned openings; return those, with zone, city and the protection flag they get."""
     b, p = tables(spark, root, "buildings", "parcels")
+    buildings_of_year(b, p, year).write.parquet(f"{new_output(spark, 'scheduled_building_additions')}/buildings.parquet")
     return planned_additions(b, p, year).select(
         "building_id", "event_id", "zone_id", "city_id", "residential_units", "non_residential_sqft", "sp_filter_out"
     )
@@ -65,9 +66,8 @@ def demolitions(buildings: DataFrame, households: DataFrame, jobs: DataFrame, gq
 
 
 def scheduled_demolitions(spark: SparkSession, root: str, year: int = 2030) -> DataFrame:
-    """Demolition log of the year: per removed building, occupants unplaced and parcel emptied."""
-    b, h, j, g = tables(spark, root, "buildings", "households", "jobs", "group_quarters")
-    return demolitions(b, h, j, g, year)
+    """Carry out the year's demolitions in new tables; log removed buildings, occupants unplaced and parcels emptied."""
+    return apply_demolitions(spark, root, new_output(spark, "scheduled_demolitions"), year)
 
 
 def apply_demolitions(spark: SparkSession, root: str, out: str, year: int = 2030) -> DataFrame:
@@ -175,14 +175,15 @@ def indicators(parcels: DataFrame, buildings: DataFrame, households: DataFrame,
 
 
 def geography_indicators(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
-    """Base-year indicators for region, large areas, cities, school districts and zones."""
+    """Write base-year indicators for region, large areas, cities, school districts and zones, and totals that differ between levels."""
     p, b, h, pe, j, g = tables(spark, root, "parcels", "buildings", "households", "persons", "jobs", "group_quarters")
-    return indicators(p, b, h, pe, j, g, year)
+    found, out = indicators(p, b, h, pe, j, g, year), new_output(spark, "geography_indicators")
+    write_geography_indicators(found, f"{out}/indicators").write.parquet(f"{out}/level_differences")
+    return found
 
 
-def write_geography_indicators(spark: SparkSession, root: str, out: str, year: int = 2020) -> DataFrame:
+def write_geography_indicators(ind: DataFrame, out: str) -> DataFrame:
     """Write indicators partitioned by year and return the additive totals that disagree across levels."""
-    ind = geography_indicators(spark, root, year)
     ind.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(out)
     return check_levels(ind, list(ADDITIVE))
 
@@ -240,8 +241,8 @@ def base_year_report(spark: SparkSession, root: str) -> tuple[DataFrame, dict[st
 
 
 def base_year_preparation(spark: SparkSession, root: str) -> DataFrame:
-    """Load report of the base-year preparation (see ``prepare_base_year`` for the writes)."""
-    return base_year_report(spark, root)[0]
+    """Validate, clean and write the base-year tables; return the load report."""
+    return prepare_base_year(spark, root, new_output(spark, "base_year_preparation"))
 
 
 def validate_schema(df: DataFrame, name: str) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landframe.operators import reports
 from landframe.operators.windows import null_safe_join
-from landframe.plans._io import tables
+from landframe.plans._io import new_output, tables
 from landframe.sources.delimited import export_delimited
 
 
@@ -18,6 +18,11 @@ def city_area_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zonal_profile_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the zonal profile as a text file, and return it."""
+    return write_zonal_profile(spark, root, new_output(spark, "zonal_profile_export"))
+
+
+def zonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per zone: land, households, household and group-quarters population, jobs, densities."""
     p, b, h, g, j = tables(spark, root, "parcels", "buildings", "households", "group_quarters", "jobs")
     return reports.zonal_profile(p, b, h, g, j)
@@ -25,8 +30,8 @@ def zonal_profile_export(spark: SparkSession, root: str) -> DataFrame:
 
 def write_zonal_profile(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the zonal profile as one tab-delimited file with a header, for a travel model."""
-    df = zonal_profile_export(spark, root)
-    export_delimited(df.orderBy("zone_id"), path, sep="\t")
+    df = zonal_profile(spark, root)
+    export_delimited(df.repartition(1).sortWithinPartitions("zone_id"), path, sep="\t", single_file=False)
     return df
 
 

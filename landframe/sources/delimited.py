@@ -16,7 +16,7 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
     (a few thousand rows). Record-level extracts should pass ``single_file=False`` so every
     task writes its own part in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 

@@ -56,7 +56,7 @@ def merge_snapshots(runs: Mapping[int, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         allrows = allrows.unionByName(p, allowMissingColumns=True)
     owner = allrows.groupBy("year").agg(F.max("run_id").alias("run_id"))
-    return allrows.join(F.broadcast(owner), ["year", "run_id"], "left_semi")
+    return allrows.join(owner, ["year", "run_id"], "left_semi")
 
 
 def table_counts(spark: SparkSession, store: str, tables: Sequence[str], year: int) -> DataFrame:
