@@ -13,9 +13,11 @@ from landframe.functions.keyed import checkpoint_dir
 from landframe.operators.allocate import allocate_quota
 from landframe.operators.checks import check_levels
 from landframe.operators.geography import building_places, is_unplaced, per_building, roll_up
-from landframe.operators.reports import household_figures
+from landframe.operators.reports import household_figures, publication_views
+from landframe.operators.windows import lagged_trend
 from landframe.plans._io import new_output, tables
 from landframe.sources import snapshots
+from landframe.sources.delimited import export_delimited
 from landframe.sources.tables import RECORD_TABLES, SCHEMAS, read_table
 
 
@@ -49,15 +51,13 @@ def buildings_of_year(buildings: DataFrame, parcels: DataFrame, year: int) -> Da
     return standing.unionByName(added)
 
 
-def demolitions(buildings: DataFrame, households: DataFrame, jobs: DataFrame, gq: DataFrame, year: int) -> DataFrame:
-    """Log of buildings removed in ``year``: occupants unplaced and whether the parcel empties."""
-    gone = buildings.where(F.col("year_removed") == year).select("building_id", "parcel_id")
+def demolition_log(gone: DataFrame, remaining: DataFrame, households: DataFrame, jobs: DataFrame, gq: DataFrame, year: int) -> DataFrame:
+    """Per removed building: the occupants it unplaces and whether its parcel has none of the ``remaining`` buildings."""
     hh = per_building(households, F.count(F.lit(1)).alias("households_unplaced"))
     jb = per_building(jobs, F.countDistinct("job_id").alias("jobs_unplaced"))
     gg = per_building(gq, F.count(F.lit(1)).alias("gq_unplaced"))
-    remaining = buildings.where(F.col("year_removed").isNull() | (F.col("year_removed") != year)).select("parcel_id").distinct()
-    log = gone.join(hh, "building_id", "left").join(jb, "building_id", "left").join(gg, "building_id", "left")
-    log = log.join(remaining.withColumn("__stays", F.lit(True)), "parcel_id", "left")
+    log = gone.select("building_id", "parcel_id").join(hh, "building_id", "left").join(jb, "building_id", "left").join(gg, "building_id", "left")
+    log = log.join(remaining.select("parcel_id", F.lit(True).alias("__stays")).distinct(), "parcel_id", "left")
     return log.select(
         "building_id", "parcel_id", F.lit(int(year)).alias("year_demo"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("households_unplaced", "jobs_unplaced", "gq_unplaced")],
@@ -65,27 +65,47 @@ def demolitions(buildings: DataFrame, households: DataFrame, jobs: DataFrame, gq
     )
 
 
+def demolitions(buildings: DataFrame, households: DataFrame, jobs: DataFrame, gq: DataFrame, year: int) -> DataFrame:
+    """Log of buildings removed in ``year``: occupants unplaced and whether the parcel empties."""
+    remaining = buildings.where(F.col("year_removed").isNull() | (F.col("year_removed") != year))
+    return demolition_log(buildings.where(F.col("year_removed") == year), remaining, households, jobs, gq, year)
+
+
 def scheduled_demolitions(spark: SparkSession, root: str, year: int = 2030) -> DataFrame:
     """Carry out the year's demolitions in new tables; log removed buildings, occupants unplaced and parcels emptied."""
     return apply_demolitions(spark, root, new_output(spark, "scheduled_demolitions"), year)
 
 
 def apply_demolitions(spark: SparkSession, root: str, out: str, year: int = 2030) -> DataFrame:
-    """Write the year's tables after demolitions: buildings dropped, occupants unplaced,
-    emptied parcels fully developable again, and the demolition log."""
-    b, h, j, g, p = tables(spark, root, "buildings", "households", "jobs", "group_quarters", "parcels")
-    log = demolitions(b, h, j, g, year)
-    gone = log.select("building_id", F.lit(True).alias("__gone"))
-    for name, df in (("households", h), ("jobs", j), ("group_quarters", g)):
-        df.join(gone, "building_id", "left").withColumn(
-            "building_id", F.when(F.col("__gone").isNotNull(), F.lit(-1).cast("long")).otherwise(F.col("building_id"))
-        ).drop("__gone").write.mode("overwrite").parquet(f"{out}/{name}.parquet")
-    b.join(gone, "building_id", "left_anti").write.mode("overwrite").parquet(f"{out}/buildings.parquet")
+    """Write the year's tables after the planned demolitions; return their log."""
+    b, h, j, g = tables(spark, root, "buildings", "households", "jobs", "group_quarters")
+    return write_demolished(spark, root, out, demolitions(b, h, j, g, year), "scheduled")
+
+
+def write_unplaced(spark: SparkSession, root: str, out: str, gone: DataFrame) -> None:
+    """Write households, jobs and group quarters with those of the ``gone`` buildings unplaced."""
+    marked = gone.select("building_id", F.lit(True).alias("__gone"))
+    for name in AGENT_TABLES:
+        (agents,) = tables(spark, root, name)
+        agents.join(marked, "building_id", "left").withColumn(
+            "building_id", F.when(F.col("__gone"), F.lit(-1).cast("long")).otherwise(F.col("building_id"))
+        ).select(*agents.columns).write.parquet(f"{out}/{name}.parquet")
+
+
+def write_demolished(spark: SparkSession, root: str, out: str, log: DataFrame, cause: str) -> DataFrame:
+    """Write the tables after the demolitions in ``log``, and the log with its cause; return the log as written.
+
+    Buildings are dropped, their occupants unplaced, and emptied parcels can be built on whole.
+    """
+    b, p = tables(spark, root, "buildings", "parcels")
+    log.withColumn("cause", F.lit(cause)).write.parquet(f"{out}/dropped_buildings.parquet")
+    log = spark.read.parquet(f"{out}/dropped_buildings.parquet").drop("cause")
+    write_unplaced(spark, root, out, log)
+    b.join(log.select("building_id"), "building_id", "left_anti").select(*b.columns).write.parquet(f"{out}/buildings.parquet")
     emptied = log.where("parcel_emptied").select("parcel_id", F.lit(True).alias("__e")).distinct()
     p.join(emptied, "parcel_id", "left").withColumn(
-        "pct_undev", F.when(F.col("__e").isNotNull(), F.lit(0)).otherwise(F.col("pct_undev"))
-    ).drop("__e").write.mode("overwrite").parquet(f"{out}/parcels.parquet")
-    log.withColumn("cause", F.lit("scheduled")).write.mode("overwrite").parquet(f"{out}/dropped_buildings.parquet")
+        "pct_undev", F.when(F.col("__e"), F.lit(0)).otherwise(F.col("pct_undev"))
+    ).select(*p.columns).write.parquet(f"{out}/parcels.parquet")
     return log
 
 
@@ -188,6 +208,69 @@ def write_geography_indicators(ind: DataFrame, out: str) -> DataFrame:
     return check_levels(ind, list(ADDITIVE))
 
 
+INDICATORS = (
+    "households", "household_population", "household_size", "residential_units", "residential_vacancy_rate", "jobs", "gq_population",
+    "median_person_age",
+)
+
+
+def saved_tables(spark: SparkSession, store: str, year: int) -> dict[str, DataFrame]:
+    """The record tables as saved for ``year``; agents without a large area get their building's."""
+    t = {name: snapshots.read_year(spark, store, name, year) for name in RECORD_TABLES}
+    area = building_places(t["buildings"], t["parcels"], ["large_area_id"]).withColumnRenamed("large_area_id", "__area")
+    for name in ("households", "jobs"):
+        agents = t[name]
+        filled = agents.join(area, "building_id", "left").withColumn("large_area_id", F.coalesce("large_area_id", "__area"))
+        t[name] = filled.select(*agents.columns)
+    return t
+
+
+def indicators_over_years(spark: SparkSession, store: str, years: list[int], out: str) -> DataFrame:
+    """Long indicators (year, level, geo_id, indicator, value) of saved years; undefined values are 0.
+
+    Writes the indicators by year under ``out``, and additive totals that differ between levels.
+    """
+    for year in years:
+        t = saved_tables(spark, store, year)
+        found = indicators(t["parcels"], t["buildings"], t["households"], t["persons"], t["jobs"], t["group_quarters"], year)
+        found.write.partitionBy("year").mode("append").parquet(f"{out}/indicators")
+    written = spark.read.parquet(f"{out}/indicators")
+    check_levels(written, list(ADDITIVE)).write.parquet(f"{out}/level_differences")
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in INDICATORS]
+    return written.select("year", "level", "geo_id", *values).unpivot(["year", "level", "geo_id"], list(INDICATORS), "indicator", "value")
+
+
+def year_columns(long: DataFrame, years: list[int]) -> DataFrame:
+    """Long indicators with a column for each year, null where a year has no row."""
+    wide = long.groupBy("level", "geo_id", "indicator").pivot("year", years).agg(F.first("value"))
+    return wide.select("level", "geo_id", "indicator", *[F.col(str(y)).alias(f"yr{y}") for y in years])
+
+
+def indicator_views(long: DataFrame, years: list[int], out: str) -> DataFrame:
+    """The internal and the external publication view, each also written as text with a header.
+
+    ``internal`` shows 2019 in place of 2020; ``external`` keeps 2019 beside it for job figures only.
+    """
+    views = []
+    for name, rows in zip(("internal", "external"), publication_views(long)):
+        view = year_columns(rows, years)
+        export_delimited(view, f"{out}/{name}")
+        views.append(view.select(F.lit(name).alias("view"), "*"))
+    return views[0].unionByName(views[1])
+
+
+def block_group_household_trend(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Households of each block group and year, and their change over two years, up to the tables' ``year``."""
+    past, h = tables(spark, root, "block_group_history", "households")
+    now = h.where(F.col("blkgrp").isNotNull()).groupBy("blkgrp").agg(F.count(F.lit(1)).alias("households"))
+    counts = past.dropDuplicates().select("blkgrp", "year", F.col("households").cast("long")).where(F.col("year") < year).unionByName(
+        now.withColumn("year", F.lit(year))
+    )
+    return lagged_trend(counts, "blkgrp", "year", "households", 2).select(
+        "blkgrp", F.col("year").cast("int"), F.col("households").cast("long"), F.col("trend").cast("long")
+    )
+
+
 AGENT_TABLES = ("households", "jobs", "group_quarters")
 
 

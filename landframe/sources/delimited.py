@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MISSING_SKIM = -9999.0
@@ -20,16 +19,16 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
     out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
-def read_keyed_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read a headed CSV with a declared schema (no inference pass over the data)."""
-    return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
+def read_skim_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a skim file from the quoted list beside it; the two zone columns are from and to."""
+    names = [n.strip().strip('"').lower() for n in spark.read.text(path).first()[0].split(",")]
+    zones = iter(["from_zone_id", "to_zone_id"])
+    return [next(zones) if n == "zoneid" else n for n in names]
 
 
 def read_od_matrix(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Headerless skim file: the first two columns are from/to zones; blanks decode to -9999."""
-    fields = [T.StructField("from_zone_id", T.IntegerType()), T.StructField("to_zone_id", T.IntegerType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in columns]
-    df = spark.read.schema(T.StructType(fields)).option("header", False).option("sep", sep).csv(path)
-    return df.fillna(MISSING_SKIM, subset=columns).select(
-        "from_zone_id", "to_zone_id", *[F.col(c) for c in columns]
-    )
+    """Skim file without a header; ``columns`` names its fields in order, and blanks become -9999."""
+    zones = {"from_zone_id", "to_zone_id"}
+    schema = T.StructType([T.StructField(c, T.IntegerType() if c in zones else T.DoubleType()) for c in columns])
+    df = spark.read.schema(schema).option("header", False).option("sep", sep).csv(path)
+    return df.fillna(MISSING_SKIM, subset=[c for c in columns if c not in zones])

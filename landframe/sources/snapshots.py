@@ -31,6 +31,13 @@ def read_snapshot(spark: SparkSession, store: str, table: str, years: Sequence[i
     return df if years is None else df.where(F.col("year").isin(*[int(y) for y in years]))
 
 
+def read_year(spark: SparkSession, store: str, table: str, year: int) -> DataFrame:
+    """A table as of ``year``: its newest saved year up to then, so unchanged tables are saved once."""
+    saved = read_snapshot(spark, store, table)
+    newest = saved.where(F.col("year") <= year).agg(F.max("year")).first()[0]
+    return saved.where(F.col("year") == newest).drop("year")
+
+
 def latest_snapshot(snapshots: DataFrame, base: DataFrame) -> DataFrame:
     """Rows of the newest year present, projected and cast to the base table's schema.
 
@@ -70,9 +77,6 @@ def table_counts(spark: SparkSession, store: str, tables: Sequence[str], year: i
     return out
 
 
-__all__ = ["write_snapshot", "read_snapshot", "latest_snapshot", "merge_snapshots", "table_counts", "save_model", "load_model"]
-
-
 def save_model(coefs: DataFrame, path: str) -> None:
     """Store a coefficient table (segment, term, coef and fit statistics) as Parquet."""
     coefs.write.mode("overwrite").parquet(path)
@@ -81,3 +85,6 @@ def save_model(coefs: DataFrame, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored coefficient table."""
     return spark.read.parquet(path)
+
+
+__all__ = ["write_snapshot", "read_snapshot", "read_year", "latest_snapshot", "merge_snapshots", "table_counts", "save_model", "load_model"]

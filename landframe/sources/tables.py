@@ -73,6 +73,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("network", S), ("from_node_id", L), ("to_node_id", L), ("cost", D),
         ("from_x", D), ("from_y", D), ("to_x", D), ("to_y", D),
     ),
+    "construction_costs": _schema(("form", S), ("height_to", D), ("cost_per_sqft", D)),
+    "worker_rates": _schema(("year", I), ("large_area_id", I), ("age_min", I), ("age_max", I), ("employed_rate", D)),
+    "demolition_rates": _schema(
+        ("city_id", I), ("nonres_sqft", L), ("single_family_units", L), ("multi_family_units", L), ("condo_units", L),
+    ),
+    "block_group_history": _schema(("blkgrp", L), ("year", I), ("households", I)),
 }
 
 # Primary key of each record table; persons and jobs may arrive with identical copies.

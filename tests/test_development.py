@@ -1,6 +1,7 @@
 """Transitions with persons, demolitions under budget, feasibility, projects, assignment, donor pairs."""
 
 import numpy as np
+import pytest
 
 from landframe.plans import development, transitions
 from tests.conftest import SF, SMALL, duck
@@ -17,36 +18,59 @@ def test_household_transition_meets_totals_and_persons_follow(spark):
     assert set(people.household_id) <= set(hh.household_id)
 
 
-def test_demolitions_stay_within_budget(spark):
+@pytest.fixture()
+def written(spark, tmp_path):
+    """Reads a table as the last run of a job wrote it."""
+    spark.conf.set("spark.landframe.output.dir", str(tmp_path))
+    yield lambda job, name: spark.read.parquet(f"{sorted((tmp_path / job).iterdir())[-1]}/{name}.parquet").toPandas()
+    spark.conf.unset("spark.landframe.output.dir")
+
+
+def test_demolitions_stay_within_budget_and_are_carried_out(spark, written):
     out = development.random_demolitions(spark, SF).toPandas()
-    cand = duck(SF, "SELECT count(*) n FROM buildings").n[0]
-    assert 0 < len(out) < cand
+    assert len(out) > 0
     factor = 0.1 + 0.9 * (2050 - 2021) / 30
-    b = duck(SF, """SELECT p.city_id, CASE WHEN b.building_type_id IN (81, 82, 83) THEN 'type' || b.building_type_id || 'units' ELSE 'typenonsqft' END cls,
-                           sum(CASE WHEN b.building_type_id IN (81, 82, 83) THEN b.residential_units ELSE b.non_residential_sqft END) s
-                    FROM buildings b JOIN parcels p ON b.parcel_id = p.parcel_id WHERE b.sp_filter = 0 GROUP BY 1, 2""")
-    budget = {(r.city_id, r.cls): r.s * 0.01 * factor for r in b.itertuples()}
+    budget = duck(SF, "SELECT * FROM demolition_rates").set_index("city_id")
     for (city, cls), g in out.groupby(["city_id", "class"]):
-        assert g["size"].sum() <= budget[(city, cls)] + 1e-9
+        assert g["size"].sum() <= budget.loc[city, cls] * factor + 1e-9
+    gone = set(out.building_id)
+    before = duck(SF, "SELECT building_id, parcel_id FROM buildings")
+    left = written("random_demolitions", "buildings")
+    assert len(left) == len(before) - len(gone) and not gone & set(left.building_id)
+    for name in ("households", "jobs", "group_quarters"):
+        agents = written("random_demolitions", name)
+        unplaced = duck(SF, f"SELECT count(*) n FROM {name} WHERE building_id = -1 OR building_id IN ({','.join(map(str, gone))})").n[0]
+        assert (agents.building_id == -1).sum() == unplaced
+    emptied = set(out.parcel_id) - set(left.parcel_id)
+    parcels = written("random_demolitions", "parcels").set_index("parcel_id")
+    assert emptied and (parcels.loc[sorted(emptied)].pct_undev == 0).all()
 
 
 def test_feasible_sites_are_profitable_and_allowed(spark):
     f = development.site_feasibility(spark, SF).toPandas()
-    p = duck(SF, "SELECT parcel_id, max_far FROM parcels").set_index("parcel_id")
+    p = duck(SF, "SELECT parcel_id, max_far, max_height, max_dua, parcel_sqft FROM parcels").set_index("parcel_id").loc[f.parcel_id]
     assert len(f) > 0 and (f.profit > 0).all()
-    mf = p.loc[f.parcel_id].max_far.to_numpy()
-    assert np.all(np.isnan(mf) | (f.far.to_numpy() <= mf + 1e-12))
+    for value, limit in ((f.far, p.max_far), (f.height, p.max_height), (f.units, p.max_dua * p.parcel_sqft / 43560)):
+        limit = limit.astype(float).to_numpy()
+        assert np.all(np.isnan(limit) | (value.to_numpy() <= limit + 1e-9))
     assert not f.duplicated(["parcel_id", "form"]).any()
 
 
-def test_projects_stop_once_gap_is_covered(spark):
+def test_projects_stop_once_gap_is_covered(spark, written):
     out = development.developer_projects(spark, SF).toPandas()
     from landframe.plans.buildings import housing_supply_gap
 
     gaps = housing_supply_gap(spark, SF).toPandas().set_index("city_id").gap
     for city, g in out.groupby("city_id"):
-        assert g.residential_units.sum() - g.residential_units.iloc[-1] < gaps[city] or len(g) == 1
+        assert g.net_units.sum() - g.net_units.max() < gaps[city]
     assert out.building_id.is_unique and set(out.building_type_id) <= {81, 82, 83, 84}
+    b = written("developer_projects", "buildings")
+    assert b.building_id.is_unique and set(b[b.parcel_id.isin(out.parcel_id)].building_id) == set(out.building_id)
+    assert (written("developer_projects", "parcels").set_index("parcel_id").loc[out.parcel_id].pct_undev == 100).all()
+    homes = set(b.building_id)
+    before = duck(SF, "SELECT building_id FROM buildings")
+    moved = set(before.building_id) - homes
+    assert not moved & set(written("developer_projects", "households").building_id)
 
 
 def test_annual_assignment_respects_capacity(spark):
