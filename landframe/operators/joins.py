@@ -130,7 +130,7 @@ def remap_od(od: DataFrame, xref: DataFrame, offset: int, src: str = "zone_id",
         out = out.join(x.withColumnRenamed("__k", c), c, "left").withColumn(
             c, F.coalesce(F.col("__v"), F.col(c) + F.lit(offset)).cast("int")
         ).drop("__v")
-    return out
+    return out.select(*od.columns)
 
 
 def first_rule(matched: DataFrame, row_key: Sequence[str], rule_order: Column | str) -> DataFrame:

@@ -3,19 +3,19 @@
 Accessibility follows Hansen (1959): opportunities reachable from a place, optionally
 weighted by travel cost; network aggregation follows Foti, Waddell and Luxen (2012).
 
-Least-cost reach has two plans behind one size check. A road graph within a checked edge
-bound is broadcast and each task runs a bounded Dijkstra for its share of the sources.
-A larger graph is handled by an iterative frontier relaxation on DataFrames: the
-distance table holds (source, node, cost); each round joins the nodes improved in the
-previous round to their outgoing links, keeps candidates within the horizon and merges
-the improvements, and the state is checkpointed every round so a long run survives
-executor loss. Either way only sources that matter are started. Where only sums of
-node values within a radius are wanted (accessibility), the broadcast plan adds them up
-inside the search task and emits one row per source.
+Least-cost reach works by map tiles. No path of cost c leads further than c times the
+network's highest speed, so a tile of sources needs only the links within that distance:
+Spark deals sources and links to tiles, and each tile is searched by itself. Neither the
+driver nor a task ever holds the whole network, unless the horizon spans it.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,246 +31,155 @@ def network_nodes(links: DataFrame, network: str) -> DataFrame:
 
 
 def network_edges(links: DataFrame, network: str) -> DataFrame:
-    """Directed edges (src, dst, cost); parallel links count by their lowest cost."""
+    """Directed edges (src, dst, cost) with their end points; parallel links count by their lowest cost."""
     l = links.where(F.col("network") == network)
-    return l.groupBy(F.col("from_node_id").alias("src"), F.col("to_node_id").alias("dst")).agg(F.min("cost").alias("cost"))
+    ends = [F.min(c).alias(c) for c in ("from_x", "from_y", "to_x", "to_y")]
+    return l.groupBy(F.col("from_node_id").alias("src"), F.col("to_node_id").alias("dst")).agg(F.min("cost").alias("cost"), *ends)
+
+
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """The edges the other way round, to search towards the sources."""
+    turned = {"src": "dst", "dst": "src", "from_x": "to_x", "from_y": "to_y", "to_x": "from_x", "to_y": "from_y"}
+    return edges.select(*[F.col(turned.get(c, c)).alias(c) for c in edges.columns])
 
 
 def nearest_node(points: DataFrame, nodes: DataFrame, key: str, x: str, y: str, cell: float) -> DataFrame:
     """Nearest node by planar distance per point, lowest node id on a tie.
 
-    Nodes are bucketed into square cells; each point looks at the (2k+1)^2 cells around
-    its own. A best distance below k * cell is exact (every node outside the block is at
-    least that far); points not yet resolved retry with a wider ring. Only a point's own
-    neighbourhood is ever joined, never all nodes.
+    Nodes are bucketed into square cells and each point looks at the nine cells around it. A
+    distance below the cell size is exact, as every other node is at least that far. Points
+    not yet resolved retry with cells of twice the size. Points without a position are left out.
     """
-    n = nodes.select("node_id", F.col("x").alias("nx"), F.col("y").alias("ny"),
-                     F.floor(F.col("x") / cell).cast("long").alias("cx"), F.floor(F.col("y") / cell).cast("long").alias("cy"))
-    n = n.persist()
-    if n.isEmpty():
-        n.unpersist()
-        return points.sparkSession.createDataFrame([], f"{key} long, node_id long, dist double")
-    todo = points.select(key, F.col(x).alias("px"), F.col(y).alias("py"),
-                         F.floor(F.col(x) / cell).cast("long").alias("pcx"), F.floor(F.col(y) / cell).cast("long").alias("pcy"))
-    done = None
-    k = 1
-    while True:
-        offs = F.sequence(F.lit(-k), F.lit(k))
-        around = todo.select("*", F.explode(offs).alias("dx")).select("*", F.explode(offs).alias("dy"))
-        around = around.withColumn("cx", F.col("pcx") + F.col("dx")).withColumn("cy", F.col("pcy") + F.col("dy"))
-        cand = around.join(n, ["cx", "cy"], "inner")
+    places = nodes.select("node_id", F.col("x").alias("nx"), F.col("y").alias("ny")).persist()
+    todo = points.select(key, F.col(x).alias("px"), F.col(y).alias("py")).where(F.col("px").isNotNull() & F.col("py").isNotNull())
+    done = points.sparkSession.createDataFrame([], f"{key} long, node_id long, dist double")
+    near = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    empty = places.isEmpty()
+    while not empty:
+        n = places.withColumn("cx", F.floor(F.col("nx") / cell)).withColumn("cy", F.floor(F.col("ny") / cell))
+        around = todo.select("*", F.explode(near).alias("dx")).select("*", F.explode(near).alias("dy"))
+        around = around.withColumn("cx", F.floor(F.col("px") / cell) + F.col("dx")).withColumn("cy", F.floor(F.col("py") / cell) + F.col("dy"))
         dist = F.sqrt((F.col("px") - F.col("nx")) ** 2 + (F.col("py") - F.col("ny")) ** 2)
-        best = cand.groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col("node_id").alias("n"))).alias("b"))
-        best = best.select(key, F.col("b.n").alias("node_id"), F.col("b.d").alias("dist"))
-        best = cut_lineage(best)
-        ok = best.where(F.col("dist") < F.lit(k * cell))
-        done = ok if done is None else done.unionByName(ok)
-        todo = cut_lineage(todo.join(ok.select(key), key, "left_anti"))
-        if todo.isEmpty():
-            break
-        # Points still unresolved are far from every node: widen the ring, soon geometrically.
-        k = k + 1 if k < 4 else k * 2
-    n.unpersist()
+        best = around.join(n, ["cx", "cy"]).groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col("node_id").alias("n"))).alias("b"))
+        found = cut_lineage(best.select(key, F.col("b.n").alias("node_id"), F.col("b.d").alias("dist")).where(F.col("dist") < F.lit(cell)))
+        done = done.unionByName(found)
+        todo = cut_lineage(todo.join(found.select(key), key, "left_anti"))
+        empty = todo.isEmpty()
+        cell *= 2
+    places.unpersist()
     return done
 
 
-# Road graphs up to this many directed edges are shipped whole to every task (about
-# 24 bytes per edge, so the bound keeps the broadcast under ~100 MB); larger graphs use
-# the DataFrame relaxation, which never needs the graph in one place.
-BROADCAST_EDGE_LIMIT = 4_000_000
+def _tiled(edges: DataFrame, sources: DataFrame, max_cost: float) -> tuple[DataFrame, DataFrame]:
+    """Sources with their map tile (cx, cy), and for each tile the edges that its sources may use."""
+    length = F.sqrt((F.col("to_x") - F.col("from_x")) ** 2 + (F.col("to_y") - F.col("from_y")) ** 2)
+    speed = F.when(length == 0, F.lit(0.0)).when(F.col("cost") > 0, length / F.col("cost")).otherwise(F.lit(float("inf")))
+    span = edges.agg(
+        F.max(speed).alias("speed"), F.min(F.least("from_x", "to_x")).alias("x"), F.min(F.least("from_y", "to_y")).alias("y"),
+        F.greatest(F.max("from_x") - F.min("from_x"), F.max("from_y") - F.min("from_y")).alias("width"),
+    ).first()
+    reach = (span["speed"] or 0.0) * max_cost * (1 + 1e-9) if max_cost > 0 else 0.0
+    width = (span["width"] or 0.0) / 8
+    size = max(min(reach, width) if reach > 0 else width, 1.0)
+    x0, y0 = span["x"] or 0.0, span["y"] or 0.0
+    last = int(width * 8 // size) + 1
+
+    def tile(c, start: float):
+        return F.least(F.greatest(F.floor((c - F.lit(start)) / F.lit(size)), F.lit(0)), F.lit(last)).cast("int")
+
+    ends = edges.select(F.col("src").alias("node"), F.col("from_x").alias("x"), F.col("from_y").alias("y")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.col("to_x").alias("x"), F.col("to_y").alias("y"))
+    ).groupBy("node").agg(F.min("x").alias("x"), F.min("y").alias("y"))
+    at = sources.join(ends, "node").withColumn("cx", tile(F.col("x"), x0)).withColumn("cy", tile(F.col("y"), y0)).drop("x", "y")
+    reach = min(reach, (last + 1) * size)
+    near = edges.where(F.col("cost") <= F.lit(max_cost))
+    for c, start, out in (("from_x", x0, "cx"), ("from_y", y0, "cy")):
+        span_of = F.sequence(tile(F.col(c) - F.lit(reach), start), tile(F.col(c) + F.lit(reach), start))
+        near = near.select("*", F.explode(span_of).alias(out))
+    near = near.drop("from_x", "from_y", "to_x", "to_y").join(at.select("cx", "cy").distinct(), ["cx", "cy"], "left_semi")
+    return at, near
+
+
+def _least_costs(links: dict, source: int, limit: float) -> dict:
+    """Least cost from ``source`` to every node within ``limit`` (itself at 0)."""
+    best = {source: 0.0}
+    heap = [(0.0, source)]
+    while heap:
+        cost, node = heapq.heappop(heap)
+        if cost > best[node]:
+            continue
+        for other, step in links.get(node, ()):
+            total = cost + step
+            if total <= limit and total < best.get(other, math.inf):
+                best[other] = total
+                heapq.heappush(heap, (total, other))
+    return best
 
 
-def reachable(
-    edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None, broadcast_limit: int = BROADCAST_EDGE_LIMIT
-) -> DataFrame:
-    """Least cost from each source node to every node within ``max_cost`` (itself at 0).
+def _search_tiles(edges: DataFrame, sources: DataFrame, max_cost: float, found, schema: str) -> DataFrame:
+    """``found(source row, costs, edges of the tile)`` for every source, as one frame per tile.
 
-    ``edges`` has (src, dst, cost) with non-negative costs; ``sources`` has ``node``.
-    The edge count is checked first: a graph within ``broadcast_limit`` edges is
-    broadcast and every task runs a bounded Dijkstra for its share of the sources;
-    beyond it, a frontier relaxation runs on DataFrames.
+    Tiles keep a fixed number of partitions, because their cost is search work and not bytes.
     """
-    n_edges = edges.count()
-    if n_edges <= broadcast_limit:
-        return reachable_broadcast(edges, sources, max_cost, partitions)
-    return reachable_relaxation(edges, sources, max_cost, partitions)
-
-
-def _broadcast_graph(edges: DataFrame):
-    """Size-checked edge table as sorted arrays (node keys, offsets, targets, costs), broadcast."""
-    import numpy as np
-
-    pdf = edges.select("src", "dst", "cost").toPandas()
-    order = np.argsort(pdf["src"].to_numpy(), kind="stable")
-    src = pdf["src"].to_numpy()[order]
-    dst = pdf["dst"].to_numpy()[order]
-    cost = pdf["cost"].to_numpy(dtype=float)[order]
-    keys, starts = np.unique(src, return_index=True)
-    return edges.sparkSession.sparkContext.broadcast((keys, starts, dst, cost))
-
-
-def _adjacency(graph) -> dict:
-    """Node -> list of (neighbour, cost) as plain Python objects for a fast search loop."""
-    import numpy as np
-
-    keys, starts, dst, cost = graph
-    ends = np.append(starts[1:], len(dst)).tolist()
-    d, c = dst.tolist(), cost.tolist()
-    return {u: list(zip(d[a:b], c[a:b])) for u, a, b in zip(keys.tolist(), starts.tolist(), ends)}
-
+    at, near = _tiled(edges, sources, max_cost)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = float(max_cost)
 
-def _bounded_dijkstra(adj: dict, s: int, limit: float) -> dict:
-    """Least cost from ``s`` to every node within ``limit`` (``s`` itself at 0)."""
-    import heapq
+    def search(here: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
+        links: dict = {}
+        for a, b, cost in zip(roads["src"].tolist(), roads["dst"].tolist(), roads["cost"].tolist()):
+            links.setdefault(a, []).append((b, cost))
+        return found(here, roads, (_least_costs(links, s, limit) for s in here["node"].tolist()))
 
-    push, pop = heapq.heappush, heapq.heappop
-    best = {s: 0.0}
-    heap = [(0.0, s)]
-    inf = float("inf")
-    while heap:
-        du, u = pop(heap)
-        if du > best[u]:
-            continue
-        for v, w in adj.get(u, ()):
-            nd = du + w
-            if nd <= limit and nd < best.get(v, inf):
-                best[v] = nd
-                push(heap, (nd, v))
-    return best
+    tiles = ["cx", "cy"]
+    left, right = at.repartition(parts, *tiles).groupBy(*tiles), near.repartition(parts, *tiles).groupBy(*tiles)
+    return left.cogroup(right).applyInPandas(search, schema)
 
 
-# Rows a reach task buffers before handing an Arrow batch back.
-_BATCH_ROWS = 1_000_000
+def _off_network(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    return sources.join(nodes, "node", "left_anti")
 
 
-def reachable_broadcast(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
-    """Bounded Dijkstra per source over a broadcast copy of a size-checked edge table.
+def reachable(edges: DataFrame, sources: DataFrame, max_cost: float) -> DataFrame:
+    """Least cost from each source node to every node within ``max_cost`` (itself at 0).
 
-    Sources are spread over tasks by hash; each task builds the adjacency once and emits
-    (source, node, cost) for nodes within the horizon, streaming Arrow batches back.
+    ``edges`` is as ``network_edges`` returns it, with non-negative costs; ``sources`` has ``node``.
     """
-    import numpy as np
-    import pandas as pd
+    starts = sources.select(F.col("node").cast("long").alias("node")).distinct()
 
-    spark = edges.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bc = _broadcast_graph(edges)
-    limit = float(max_cost)
+    def pairs(here: pd.DataFrame, roads: pd.DataFrame, searches) -> pd.DataFrame:
+        source, node, cost = [], [], []
+        for s, best in zip(here["node"].tolist(), searches):
+            source.append(np.full(len(best), s, dtype="int64"))
+            node.append(np.fromiter(best.keys(), dtype="int64", count=len(best)))
+            cost.append(np.fromiter(best.values(), dtype="float64", count=len(best)))
+        none = [np.empty(0, dtype="int64")]
+        return pd.DataFrame({"source": np.concatenate(source or none), "node": np.concatenate(node or none), "cost": np.concatenate(cost or none)})
 
-    def run(batches):
-        adj = _adjacency(bc.value)
-        out_s, out_n, out_c = [], [], []
-        for b in batches:
-            for s in b["node"].tolist():
-                best = _bounded_dijkstra(adj, s, limit)
-                out_s.extend([s] * len(best))
-                out_n.extend(best.keys())
-                out_c.extend(best.values())
-                if len(out_s) >= _BATCH_ROWS:
-                    yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
-                                        "cost": np.array(out_c, dtype="float64")})
-                    out_s, out_n, out_c = [], [], []
-        if out_s:
-            yield pd.DataFrame({"source": np.array(out_s, dtype="int64"), "node": np.array(out_n, dtype="int64"),
-                                "cost": np.array(out_c, dtype="float64")})
-
-    # Round-robin with a fixed count: the work per source is a search, not bytes, so the
-    # sources must stay spread over tasks even where the adaptive plan would merge small
-    # shuffle partitions.
-    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct().repartition(nparts)
-    return srcs.mapInPandas(run, "source long, node long, cost double")
-
-
-def sums_within(
-    edges: DataFrame, sources: DataFrame, values: DataFrame, value_cols: list[str], max_cost: float,
-    partitions: int | None = None, broadcast_limit: int = BROADCAST_EDGE_LIMIT,
-) -> DataFrame:
-    """Per source node: sums of node values over nodes within ``max_cost`` (itself included).
+    found = _search_tiles(edges, starts, max_cost, pairs, "source long, node long, cost double")
+    return found.unionByName(_off_network(edges, starts).select(F.col("node").alias("source"), "node", F.lit(0.0).alias("cost")))
 
-    ``values`` has one row per ``node``. With a graph within the checked edge bound, the
-    per-node values travel with the broadcast graph (at most one row per graph node, so
-    the same bound holds) and each task adds them up during its searches: only one row
-    per source leaves the task, never the source-node pairs. Larger graphs compute the
-    pairs with the DataFrame relaxation and aggregate them with a join and a grouping.
-    """
-    if edges.count() > broadcast_limit:
-        return aggregate_within(reachable_relaxation(edges, sources, max_cost, partitions), values, value_cols)
-    import numpy as np
-    import pandas as pd
-
-    spark = edges.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bc = _broadcast_graph(edges)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    vals = values.join(nodes, "node", "left_semi").select("node", *value_cols).toPandas()
-    vbc = spark.sparkContext.broadcast({int(n): tuple(float(x) for x in r) for n, *r in vals.itertuples(index=False)})
-    limit = float(max_cost)
-    zero = (0.0,) * len(value_cols)
-
-    def run(batches):
-        adj = _adjacency(bc.value)
-        val = vbc.value
-        for b in batches:
-            srcs = b["node"].tolist()
-            rows = []
-            for s in srcs:
-                tot = [0.0] * len(value_cols)
-                for n in _bounded_dijkstra(adj, s, limit):
-                    v = val.get(n, zero)
-                    for i in range(len(tot)):
-                        tot[i] += v[i]
-                rows.append(tot)
-            m = np.array(rows, dtype="float64").reshape(len(srcs), len(value_cols))
-            out = {"source": np.array(srcs, dtype="int64")}
-            out.update({c: m[:, i] for i, c in enumerate(value_cols)})
-            yield pd.DataFrame(out)
-
-    srcs = sources.select(F.col("node").cast("long").alias("node")).distinct()
-    schema = "source long, " + ", ".join(f"{c} double" for c in value_cols)
-    searched = srcs.join(nodes, "node", "left_semi").repartition(nparts).mapInPandas(run, schema)
-    # A source off the graph reaches only itself.
-    alone = srcs.join(nodes, "node", "left_anti").join(values, "node", "left").select(
-        F.col("node").alias("source"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in value_cols]
-    )
-    return searched.unionByName(alone)
 
+def sums_within(edges: DataFrame, sources: DataFrame, values: DataFrame, value_cols: list[str], max_cost: float) -> DataFrame:
+    """Per source node: sums of node values over nodes within ``max_cost`` (itself included).
 
-def reachable_relaxation(edges: DataFrame, sources: DataFrame, max_cost: float, partitions: int | None = None) -> DataFrame:
-    """Least costs by Bellman-Ford relaxation from all sources at once, on DataFrames.
-
-    Only improved pairs are expanded in the next round, so the work follows the frontier,
-    not the whole table. Used for graphs too large to broadcast.
-    """
-    spark = edges.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select(F.col("src").alias("node"), "dst", F.col("cost").alias("ecost"))
-    dist = sources.select(F.col("node").alias("source"), "node").distinct().withColumn("cost", F.lit(0.0))
-    dist = cut_lineage(dist.repartition(nparts, "source", "node"))
-    frontier = dist
-    while True:
-        cand = frontier.join(e, "node").select("source", F.col("dst").alias("node"), (F.col("cost") + F.col("ecost")).alias("cost"))
-        cand = cand.where(F.col("cost") <= F.lit(max_cost)).groupBy("source", "node").agg(F.min("cost").alias("cost"))
-        old = dist.select("source", "node", F.col("cost").alias("old"))
-        improved = cand.join(old, ["source", "node"], "left").where(F.col("old").isNull() | (F.col("cost") < F.col("old"))).drop("old")
-        # Both tables of a round are written to the checkpoint folder: lineage never grows
-        # and a lost executor costs at most one round.
-        improved = cut_lineage(improved.repartition(nparts, "source", "node"))
-        if improved.isEmpty():
-            break
-        merged = dist.join(improved.select("source", "node"), ["source", "node"], "left_anti").unionByName(improved)
-        dist = cut_lineage(merged.repartition(nparts, "source", "node"))
-        frontier = improved
-    return dist
-
-
-def aggregate_within(reach: DataFrame, values: DataFrame, value_cols: list[str], radius: float | None = None) -> DataFrame:
-    """Per source: sums of node values over nodes reached (within ``radius`` if given).
-
-    ``values`` is already one row per node, so the join never meets record-level rows.
+    ``values`` has one row per ``node``. They travel with the edges that lead to the node and are
+    added up in the search, so one row leaves it for each source, and no pairs.
     """
-    r = reach if radius is None else reach.where(F.col("cost") <= F.lit(radius))
-    j = r.join(values, "node", "inner")
-    return j.groupBy("source").agg(*[F.sum(c).alias(c) for c in value_cols])
+    worth = values.select("node", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in value_cols])
+    starts = sources.select(F.col("node").cast("long").alias("node")).distinct().join(worth, "node", "left").fillna(0.0, subset=value_cols)
+    valued = edges.join(worth.withColumnRenamed("node", "dst"), "dst", "left").fillna(0.0, subset=value_cols)
+
+    def totals(here: pd.DataFrame, roads: pd.DataFrame, searches) -> pd.DataFrame:
+        known = {n: v for part, key in ((roads, "dst"), (here, "node")) for n, *v in part[[key, *value_cols]].itertuples(index=False)}
+        rows = [[sum(column) for column in zip(*(known[n] for n in best))] for best in searches]
+        out = pd.DataFrame(rows, columns=value_cols, dtype="float64")
+        out.insert(0, "source", here["node"].to_numpy())
+        return out
+
+    found = _search_tiles(valued, starts, max_cost, totals, "source long, " + ", ".join(f"{c} double" for c in value_cols))
+    return found.unionByName(_off_network(edges, starts).withColumnRenamed("node", "source"))
 
 
 def opportunities_within(od: DataFrame, values: DataFrame, cost_col: str, limit: float, value: str, out: str) -> DataFrame:

@@ -93,8 +93,7 @@ def nearest_amenities(pois: DataFrame, links: DataFrame, k: int = 5, horizon: fl
     ``pois`` has (poi_id, category, node). Costs are from a node to an amenity, so reach
     runs outward from the amenity nodes over reversed links: only amenity nodes start.
     """
-    edges = network.network_edges(links, "walk")
-    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "cost")
+    reverse = network.reversed_edges(network.network_edges(links, "walk"))
     sources = pois.select("node").distinct()
     reach = network.reachable(reverse, sources, horizon)
     return network.nearest_k(reach, pois, k, horizon)

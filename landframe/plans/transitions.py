@@ -257,12 +257,12 @@ def sample_choice_alternatives(spark: SparkSession, root: str, seed: int = SEED)
     return choice_sample(spark, root, seed=seed).select("household_id", F.col("slot").cast("int"), "building_id", "chosen")
 
 
-def assign_with_capacity(spark: SparkSession, root: str, seed: int = SEED, max_rounds: int = 20) -> DataFrame:
+def assign_with_capacity(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Unplaced households placed into vacant units of their area, each unit taken at most once."""
     h, b, p = tables(spark, root, "households", "buildings", "parcels")
     vac = vacant_units(b, h).where(F.col("vacant") > 0).join(building_places(b, p, ["large_area_id"]), "building_id")
     choosers = h.where(is_unplaced() & F.col("large_area_id").isNotNull()).select("household_id", "large_area_id")
-    placed = assign_units(choosers, vac, "large_area_id", "household_id", seed, max_rounds)
+    placed = assign_units(choosers, vac, "large_area_id", "household_id", seed)
     out = choosers.join(placed, "household_id", "left")
     return out.select("household_id", "large_area_id", F.coalesce(F.col("building_id"), F.lit(-1)).cast("long").alias("building_id_out"))
 

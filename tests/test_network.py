@@ -136,7 +136,7 @@ def test_junctions_match_brute_force(spark):
     assert {(r.network, r.x, r.y): r.pairs for r in got.itertuples()} == want
 
 
-def test_sums_within_plans_agree(spark):
+def test_sums_within_radius(spark):
     g, nodes = _graph(SMALL, "walk")
     links = spark.read.parquet(f"{SMALL}/road_links.parquet")
     edges = network.network_edges(links, "walk")
@@ -149,6 +149,12 @@ def test_sums_within_plans_agree(spark):
     vals = spark.createDataFrame([(n, v) for n, v in values.items()], "node long, w double")
     sources = spark.createDataFrame([(s,) for s in src], "node long")
     want = {s: sum(values.get(t, 0.0) for t in _dijkstra(g, s, 2_640.0)) for s in src}
-    for limit in (network.BROADCAST_EDGE_LIMIT, 0):
-        got = network.sums_within(edges, sources, vals, ["w"], 2_640.0, broadcast_limit=limit).toPandas()
-        assert {int(r.source): r.w for r in got.itertuples()} == pytest.approx(want)
+    got = network.sums_within(edges, sources, vals, ["w"], 2_640.0).toPandas()
+    assert {int(r.source): r.w for r in got.itertuples()} == pytest.approx(want)
+
+
+def test_a_remote_point_finds_its_nearest_node(spark):
+    nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, 30.0, 0.0)], "node_id long, x double, y double")
+    points = spark.createDataFrame([(1, 1.0, 1.0), (2, 90_000.0, 5.0), (3, None, 1.0)], "parcel_id long, x double, y double")
+    got = network.nearest_node(points, nodes, "parcel_id", "x", "y", 10.0).toPandas()
+    assert dict(zip(got.parcel_id, got.node_id)) == {1: 1, 2: 2}
