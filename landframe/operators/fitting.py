@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -322,65 +323,71 @@ def prune_collinear(ranked: Sequence[str], corr: np.ndarray, k: int, limit: floa
 # Grouped fitting: every segment's gradient and Hessian in one aggregation per step
 # ---------------------------------------------------------------------------
 
-def _beta_table(spark, segment: str, seg_type: str, betas: Mapping, k: int) -> DataFrame:
-    rows = [(s, *[float(v) for v in b]) for s, b in betas.items()]
-    cols = ", ".join(f"b{i} double" for i in range(k))
-    return spark.createDataFrame(rows, f"{segment} {seg_type}, {cols}")
+def clogit_stats(x: np.ndarray, chosen: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> dict:
+    """Conditional-logit statistics of some choosers, whose rows stand together.
 
+    ``starts`` are the first row of each chooser. Choosers without a chosen row add to the information but not to the likelihood or
+    the gradient.
+    """
+    u = x @ beta
+    m = np.maximum.reduceat(u, starts)
+    sizes = np.diff(np.append(starts, len(u)))
+    mr = np.repeat(m, sizes)
+    e = np.exp(u - mr)
+    s0 = np.add.reduceat(e, starts)
+    has = np.add.reduceat(chosen.astype(np.int64), starts) > 0
+    uc = np.add.reduceat(np.where(chosen, u - mr, 0.0), starts)
+    xc = np.add.reduceat(x * chosen[:, None], starts, axis=0)
+    s1 = np.add.reduceat(x * e[:, None], starts, axis=0)
+    p = s1 / s0[:, None]
+    w = e / np.repeat(s0, sizes)
+    info = (x * w[:, None]).T @ x - p.T @ p
+    grad = (xc - p)[has].sum(axis=0)
+    ll = float((uc - np.log(s0))[has].sum())
+    return {"n": int(len(starts)), "ll": ll, "ll0": float(-np.log(sizes.astype(float)).sum()), "grad": grad, "info": info}
 
-def _unpack(r, k: int) -> dict:
-    g = np.array([r[f"g{i}"] or 0.0 for i in range(k)])
-    h = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            h[i, j] = h[j, i] = r[f"h{i}_{j}"] or 0.0
-    return {"n": int(r["n"]), "ll": float(r["ll"] or 0.0), "ll0": float(r["ll0"] or 0.0), "grad": g, "info": h}
+
+def binary_stats(x: np.ndarray, chosen: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> dict:
+    """Statistics of a logit of chosen against other rows, without constant."""
+    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+    ll = float(np.log(np.maximum(np.where(chosen, p, 1 - p), 1e-300)).sum())
+    return {"n": len(x), "ll": ll, "ll0": 0.0, "grad": x.T @ (chosen - p), "info": (x * (p * (1 - p))[:, None]).T @ x}
 
 
-def grouped_clogit_stats(design: DataFrame, segment: str, chooser: str, terms: Sequence[str], betas: Mapping) -> dict:
-    """Per segment: conditional-logit log-likelihood, gradient and information at ``betas``."""
-    k = len(terms)
-    seg_type = dict(design.dtypes)[segment]
-    bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
-    d = design.join(bt, segment)
-    u = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
-    d = d.withColumn("__u", u)
-    w = Window.partitionBy(segment, chooser)
-    d = d.withColumn("__e", F.exp(F.col("__u") - F.max("__u").over(w))).withColumn("__m", F.max("__u").over(w))
-    aggs = [F.sum(F.when(F.col("chosen"), F.col("__u") - F.col("__m"))).alias("uc"), F.sum("__e").alias("s0"), F.count(F.lit(1)).alias("na")]
-    aggs += [F.sum(F.when(F.col("chosen"), F.col(t))).alias(f"xc{i}") for i, t in enumerate(terms)]
-    aggs += [F.sum(F.col("__e") * F.col(t)).alias(f"s1_{i}") for i, t in enumerate(terms)]
-    aggs += [F.sum(F.col("__e") * F.col(terms[i]) * F.col(terms[j])).alias(f"s2_{i}_{j}") for i in range(k) for j in range(i, k)]
-    per = d.groupBy(segment, chooser).agg(*aggs)
-    tot = [F.count(F.lit(1)).alias("n"), F.sum(F.col("uc") - F.log("s0")).alias("ll"), F.sum(-F.log(F.col("na").cast("double"))).alias("ll0")]
-    tot += [F.sum(F.col(f"xc{i}") - F.col(f"s1_{i}") / F.col("s0")).alias(f"g{i}") for i in range(k)]
-    tot += [F.sum(F.col(f"s2_{i}_{j}") / F.col("s0") - F.col(f"s1_{i}") * F.col(f"s1_{j}") / (F.col("s0") ** 2)).alias(f"h{i}_{j}")
-            for i in range(k) for j in range(i, k)]
-    return {r[segment]: _unpack(r, k) for r in per.groupBy(segment).agg(*tot).collect()}
+def pack_choosers(design: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One row per chooser with the numbers of its alternatives in a row: chosen (0 or 1), then the terms."""
+    numbers = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("chosen", *terms)])
+    return cut_lineage(design.groupBy("segment", "chooser").agg(F.flatten(F.collect_list(numbers)).alias("alternatives")))
 
 
-def grouped_binary_stats(design: DataFrame, segment: str, label: str, terms: Sequence[str], betas: Mapping, l2: float) -> dict:
-    """Per segment: penalized binary-logit log-likelihood, gradient and information (no intercept)."""
-    k = len(terms)
-    seg_type = dict(design.dtypes)[segment]
-    bt = _beta_table(design.sparkSession, segment, seg_type, betas, k)
-    d = design.join(bt, segment)
-    z = sum((F.col(f"b{i}") * F.col(t) for i, t in enumerate(terms)), F.lit(0.0))
-    d = d.withColumn("__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).withColumn("__y", F.col(label).cast("double"))
-    eps = F.lit(1e-300)
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("__y") * F.log(F.greatest(F.col("__p"), eps)) + (1 - F.col("__y")) * F.log(F.greatest(1 - F.col("__p"), eps))).alias("ll"),
-            F.lit(0.0).alias("ll0")]
-    aggs += [F.sum((F.col("__y") - F.col("__p")) * F.col(t)).alias(f"g{i}") for i, t in enumerate(terms)]
-    aggs += [F.sum(F.col("__p") * (1 - F.col("__p")) * F.col(terms[i]) * F.col(terms[j])).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+def summed_stats(choosers: DataFrame, k: int, betas: Mapping, stats, l2: float = 0.0) -> dict:
+    """Per segment: log-likelihood, gradient and information at ``betas``, with a penalty of ``l2``.
+
+    ``stats`` gives them for some choosers. They add up over choosers, so each task sums its
+    own share of every segment, and Spark adds up the shares.
+    """
+    upper = np.triu_indices(k)
+
+    def share(frames):
+        for frame in frames:
+            found = []
+            for segment, rows in frame.groupby("segment"):
+                tables = [np.asarray(a).reshape(-1, k + 1) for a in rows["alternatives"]]
+                starts = np.cumsum([0, *[len(t) for t in tables[:-1]]])
+                table = np.concatenate(tables)
+                st = stats(table[:, 1:], table[:, 0] > 0, starts, betas[segment])
+                found.append((segment, [float(st["n"]), st["ll"], st["ll0"], *st["grad"], *st["info"][upper]]))
+            yield pd.DataFrame(found, columns=["segment", "sums"])
+
+    parts = choosers.select("segment", "alternatives").mapInPandas(share, "segment long, sums array<double>")
+    totals = parts.groupBy("segment").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(3 + k + len(upper[0]))]).alias("sums"))
     out = {}
-    for r in d.groupBy(segment).agg(*aggs).collect():
-        st = _unpack(r, k)
-        b = np.asarray(betas[r[segment]])
-        st["grad"] = st["grad"] - l2 * b
-        st["info"] = st["info"] + l2 * np.eye(k)
-        st["ll"] = st["ll"] - 0.5 * l2 * float(b @ b)
-        out[r[segment]] = st
+    for r in totals.collect():
+        n, ll, ll0, *rest = r["sums"]
+        beta, info = np.asarray(betas[r["segment"]]), np.zeros((k, k))
+        info[upper] = rest[k:]
+        info = info + np.triu(info, 1).T + l2 * np.eye(k)
+        out[r["segment"]] = {"n": int(n), "ll": ll - 0.5 * l2 * float(beta @ beta), "ll0": ll0, "grad": np.array(rest[:k]) - l2 * beta, "info": info}
     return out
 
 
@@ -451,43 +458,3 @@ def coefficient_rows(segments, terms, masks, betas, st) -> list[tuple]:
             p = math.erfc(abs(z) / math.sqrt(2.0)) if not math.isnan(z) else float("nan")
             rows.append((s, terms[i], b, float(se[pos]), p, rho2, st[s]["n"]))
     return rows
-
-
-# ---------------------------------------------------------------------------
-# Segment-local statistics: the same quantities for one segment held in one task
-# ---------------------------------------------------------------------------
-
-
-def clogit_stats_local(x: np.ndarray, chosen: np.ndarray, starts: np.ndarray, beta: np.ndarray) -> dict:
-    """Conditional-logit statistics of one segment whose rows are sorted by chooser.
-
-    ``starts`` are the first row of each chooser. Matches ``grouped_clogit_stats``:
-    choosers without a chosen row add to the information but not to the likelihood or
-    the gradient.
-    """
-    u = x @ beta
-    m = np.maximum.reduceat(u, starts)
-    sizes = np.diff(np.append(starts, len(u)))
-    mr = np.repeat(m, sizes)
-    e = np.exp(u - mr)
-    s0 = np.add.reduceat(e, starts)
-    has = np.add.reduceat(chosen.astype(np.int64), starts) > 0
-    uc = np.add.reduceat(np.where(chosen, u - mr, 0.0), starts)
-    xc = np.add.reduceat(x * chosen[:, None], starts, axis=0)
-    s1 = np.add.reduceat(x * e[:, None], starts, axis=0)
-    p = s1 / s0[:, None]
-    w = e / np.repeat(s0, sizes)
-    info = (x * w[:, None]).T @ x - p.T @ p
-    grad = (xc - p)[has].sum(axis=0)
-    ll = float((uc - np.log(s0))[has].sum())
-    return {"n": int(len(starts)), "ll": ll, "ll0": float(-np.log(sizes.astype(float)).sum()), "grad": grad, "info": info}
-
-
-def binary_stats_local(x: np.ndarray, y: np.ndarray, beta: np.ndarray, l2: float) -> dict:
-    """Penalized binary-logit statistics of one segment (no intercept), as ``grouped_binary_stats``."""
-    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
-    eps = 1e-300
-    ll = float(np.sum(y * np.log(np.maximum(p, eps)) + (1 - y) * np.log(np.maximum(1 - p, eps))))
-    grad = x.T @ (y - p) - l2 * beta
-    info = (x * (p * (1 - p))[:, None]).T @ x + l2 * np.eye(len(beta))
-    return {"n": int(len(y)), "ll": ll - 0.5 * l2 * float(beta @ beta), "ll0": 0.0, "grad": grad, "info": info}

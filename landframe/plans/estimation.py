@@ -56,7 +56,7 @@ def household_design(spark: SparkSession, root: str, per_area: int = 1000, alter
     d = d.select(F.col("segment").cast("long").alias("segment"), F.col("household_id").alias("chooser"), "building_id", "chosen", *HOUSEHOLD_TERMS)
     z = standardize(d, list(HOUSEHOLD_TERMS), "segment", ddof=1, prefix="z_")
     z = z.select("segment", "chooser", "building_id", "chosen", *[F.col(f"z_{t}").alias(t) for t in HOUSEHOLD_TERMS])
-    # Co-partitioned by chooser: every Newton step then groups without another shuffle.
+    # Dealt by chooser, as the fit needs each chooser's alternatives together.
     return cut_lineage(z.repartition("segment", "chooser"))
 
 
@@ -93,11 +93,11 @@ def _rank_terms(betas: dict, segs, masks: dict, k: int) -> dict:
     return {s: sorted((i for i in range(k) if masks[s][i]), key=lambda i: (-abs(betas[s][i]), i)) for s in segs}
 
 
-def screen(design: DataFrame, terms, top: int = SCREEN_TOP, l2: float = L2) -> tuple[list, dict, dict]:
+def screen(design: DataFrame, choosers: DataFrame, terms, top: int = SCREEN_TOP, l2: float = L2) -> tuple[list, dict, dict]:
     """Rank terms per segment by |coef| of a penalized chosen-versus-not logit without intercept."""
     segs, masks = _variable_masks(design, terms)
     k = len(terms)
-    betas, _ = fitting.newton_grouped(lambda b: fitting.grouped_binary_stats(design, "segment", "chosen", terms, b, l2), segs, k, masks)
+    betas, _ = fitting.newton_grouped(lambda b: fitting.summed_stats(choosers, k, b, fitting.binary_stats, l2), segs, k, masks)
     ranked = _rank_terms(betas, segs, masks, k)
     chosen = {s: [i in ranked[s][:top] for i in range(k)] for s in segs}
     return segs, ranked, {"betas": betas, "chosen": chosen}
@@ -171,11 +171,6 @@ RESULT_SCHEMA = (
 )
 RESULT_COLUMNS = [f.split()[0] for f in RESULT_SCHEMA.split(", ")]
 
-# A segment of up to this many design rows (chosen plus sampled alternatives) is fitted
-# whole inside one task; the design is a bounded sample per segment, so this normally
-# holds. Beyond it, every Newton step is a distributed aggregation over all segments.
-LOCAL_FIT_ROWS = 2_000_000
-
 
 def _result_rows(mode: str, rows: list, dropped: list, ranked: dict, betas: dict, terms) -> list:
     if mode == "screen":
@@ -186,63 +181,29 @@ def _result_rows(mode: str, rows: list, dropped: list, ranked: dict, betas: dict
     return out
 
 
-def _fit_segment_local(terms, mode: str, top: int = SCREEN_TOP, l2: float = L2, limit: float = 0.99):
-    """Grouped pandas function: screen, prune and eliminate for the one segment it is given."""
-    import pandas as pd
-
-    k = len(terms)
-
-    def fit(pdf):
-        pdf = pdf.sort_values("chooser", kind="stable")
-        s = int(pdf["segment"].iloc[0])
-        x = np.nan_to_num(pdf[list(terms)].to_numpy(dtype=float))
-        chosen = pdf["chosen"].fillna(False).to_numpy(dtype=bool)
-        ch = pdf["chooser"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, ch[1:] != ch[:-1]])
-        span = x.max(axis=0) - x.min(axis=0)
-        masks = {s: [bool(v > 1e-12) for v in span]}
-        ranked, betas, rows, dropped = {}, {}, [], []
-        if mode in ("screen", "estimate"):
-            y = chosen.astype(float)
-            betas, _ = fitting.newton_grouped(lambda b: {s: fitting.binary_stats_local(x, y, b[s], l2)}, [s], k, masks)
-            ranked = _rank_terms(betas, [s], masks, k)
-            if mode == "estimate":
-                masks = {s: _collinear_mask(float(len(x)), x.sum(axis=0), x.T @ x, ranked[s], terms, top, limit)}
-        if mode != "screen":
-            rows, dropped = fit_and_eliminate(lambda b: {s: fitting.clogit_stats_local(x, chosen, starts, b[s])}, list(terms), [s], masks)
-        return pd.DataFrame(_result_rows(mode, rows, dropped, ranked, betas, terms), columns=RESULT_COLUMNS)
-
-    return fit
-
-
 def estimate(design: DataFrame, terms, mode: str = "estimate") -> DataFrame:
     """Estimation results per segment (``RESULT_SCHEMA``).
 
     ``mode`` is "screen" (rank terms by a penalized screening fit), "eliminate" (fit all
     varying terms, then backward elimination) or "estimate" (screen, prune collinear
-    terms, then eliminate). The largest segment is measured first: within
-    ``LOCAL_FIT_ROWS`` each segment is fitted whole in one task of a grouped pandas
-    function (one Spark job for all segments); beyond it, Newton steps run as Spark
-    aggregations over all segments at once and only k-by-k matrices reach the driver.
+    terms, then eliminate). Every Newton step is one Spark job for all segments at once,
+    and only a k-by-k matrix for each segment reaches the driver.
     """
-    spark = design.sparkSession
     terms = list(terms)
-    largest = design.groupBy("segment").count().agg(F.max("count")).first()[0] or 0
-    if largest <= LOCAL_FIT_ROWS:
-        return design.groupBy("segment").applyInPandas(_fit_segment_local(terms, mode), RESULT_SCHEMA)
+    choosers = fitting.pack_choosers(design, terms)
     ranked, betas, rows, dropped = {}, {}, [], []
     if mode in ("screen", "estimate"):
-        segs, ranked, info = screen(design, terms)
+        segs, ranked, info = screen(design, choosers, terms)
         betas = info["betas"]
         masks = prune_per_segment(design, terms, segs, ranked) if mode == "estimate" else None
     else:
         segs, masks = _variable_masks(design, terms)
     if mode != "screen":
         def stats(b):
-            return fitting.grouped_clogit_stats(design, "segment", "chooser", terms, b)
+            return fitting.summed_stats(choosers, len(terms), b, fitting.clogit_stats)
 
         rows, dropped = fit_and_eliminate(stats, terms, segs, masks)
-    return spark.createDataFrame(_result_rows(mode, rows, dropped, ranked, betas, terms), RESULT_SCHEMA)
+    return design.sparkSession.createDataFrame(_result_rows(mode, rows, dropped, ranked, betas, terms), RESULT_SCHEMA)
 
 
 def _coefficients(results: DataFrame) -> DataFrame:

@@ -117,18 +117,41 @@ def test_estimation_yields_significant_terms(spark):
         assert len(g) <= 2 or (g.p_value <= 0.1).all()
 
 
-@pytest.mark.parametrize("mode", ["screen", "eliminate", "estimate"])
-def test_segment_local_fit_matches_distributed_steps(spark, monkeypatch, mode):
+def test_estimated_terms_are_at_the_optimum(spark):
+    """Chooser by chooser: the gradient vanishes and standard errors come from the information."""
     from landframe.plans import estimation
 
     design = estimation.household_design(spark, SF)
-    local = estimation.estimate(design, estimation.HOUSEHOLD_TERMS, mode).toPandas()
-    monkeypatch.setattr(estimation, "LOCAL_FIT_ROWS", 0)
-    dist = estimation.estimate(design, estimation.HOUSEHOLD_TERMS, mode).toPandas()
-    key = ["segment", "kind", "term"]
-    a = local.sort_values(key).reset_index(drop=True)
-    b = dist.sort_values(key).reset_index(drop=True)
-    assert len(a) > 0
-    assert a[key + ["rank", "dropped_round", "choosers"]].fillna(-1).equals(b[key + ["rank", "dropped_round", "choosers"]].fillna(-1))
-    for c in ("coef", "std_err", "p_value", "rho2_adj"):
-        assert a[c].to_numpy() == pytest.approx(b[c].to_numpy(), rel=1e-5, abs=1e-8, nan_ok=True)
+    fitted = estimation.estimate(design, estimation.HOUSEHOLD_TERMS).where("kind = 'coef'").toPandas()
+    rows = design.toPandas()
+    assert set(fitted.segment) == set(rows.segment)
+    for segment, coefs in fitted.groupby("segment"):
+        terms, beta = list(coefs.term), coefs.coef.to_numpy()
+        grad, info, loglik = np.zeros(len(terms)), np.zeros((len(terms), len(terms))), 0.0
+        for _, g in rows[rows.segment == segment].groupby("chooser"):
+            x = g[terms].fillna(0).to_numpy(dtype=float)
+            w = np.exp(x @ beta - (x @ beta).max())
+            w /= w.sum()
+            grad += x[g.chosen.to_numpy(dtype=bool)].sum(axis=0) - w @ x
+            loglik += np.log(w[g.chosen.to_numpy(dtype=bool)]).sum()
+            info += (x * w[:, None]).T @ x - np.outer(w @ x, w @ x)
+        if loglik > -1e-2:
+            # The terms tell every choice apart: the likelihood only nears its bound, at no finite optimum.
+            assert np.abs(grad).max() < 1e-2
+            continue
+        assert np.linalg.norm(np.linalg.solve(info, grad)) < 1e-4
+        assert coefs.std_err.to_numpy() == pytest.approx(np.sqrt(np.diag(np.linalg.inv(info))), rel=1e-3)
+
+
+def test_screening_penalty_holds_at_the_optimum(spark):
+    from landframe.plans import estimation
+
+    design = estimation.household_design(spark, SF)
+    got = estimation.estimate(design, estimation.HOUSEHOLD_TERMS, "screen").toPandas()
+    rows = design.toPandas()
+    for segment, ranks in got.groupby("segment"):
+        g = rows[rows.segment == segment]
+        x, beta = g[list(ranks.term)].fillna(0).to_numpy(dtype=float), ranks.coef.to_numpy()
+        grad = x.T @ (g.chosen.to_numpy(dtype=float) - 1 / (1 + np.exp(-x @ beta))) - estimation.L2 * beta
+        assert np.abs(grad).max() < 1e-3 * len(g)
+        assert list(ranks.sort_values("rank").coef.abs()) == sorted(ranks.coef.abs(), reverse=True)
