@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs carry a guarantee.
 
 Each rule rejects documents whose figure lies above a cutoff. Cutoffs come from labelled
-documents: one is admissible only if the exact binomial upper bound on the share of good
-documents that it rejects stays below the allowed risk, in each stratum on its own. The risk
-is divided among the rules and the confidence among rules and strata (Bonferroni); inside a
-rule cutoffs are tested from the loosest on and testing stops at the first failure, so they
-need no further correction.
+documents: they are admissible only if the exact binomial upper bound on the share of good
+documents that any of the rules rejects stays below the allowed risk, in each stratum on its
+own. Only the confidence is divided, among the strata (Bonferroni): the cutoffs of all rules are
+tightened in one sequence and testing stops at the first failure, so neither rules nor steps
+need a correction.
 """
 
 from __future__ import annotations
@@ -94,20 +94,28 @@ def binomial_tail(rejected: int, n: int, risk: float) -> float:
     return min(1.0, math.fsum(map(math.exp, logs)))
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float) -> int:
-    """The admissible step that rejects most bad documents; the loosest of equals; LAST: none.
+def choose_cutoffs(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, risk: float, error: float) -> list[int]:
+    """A cutoff step for each rule (LAST: rejects nothing) that together reject good documents within the risk.
 
-    ``good`` and ``bad`` count labelled documents by step. Rejecting a good document weighs
-    ten times as much as missing a bad one.
+    Each row of ``steps`` has the rules' steps of ``good`` and ``bad`` labelled documents. From the
+    loosest step on, rules are tightened wherever that rejects more bad documents, and good ones
+    inside all that was tried count against the risk. What to try next depends only on bad
+    documents and on good ones already counted, which leaves the bound exact. A cutoff that was
+    tried is taken if it pays: rejecting a good document weighs ten times as much as missing a bad one.
     """
-    n, best, gain, lost, hit = int(good.sum()), LAST, 0, 0, 0
+    n, best = int(good.sum()), [LAST] * steps.shape[1]
+    tried, left = np.zeros(len(steps), bool), np.ones(len(steps), bool)
     for step in range(LAST - 1, -1, -1):
-        lost += int(good[step + 1])
-        hit += int(bad[step + 1])
-        if n == 0 or lost > risk * n or binomial_tail(lost, n, risk) > error:
-            break
-        if hit - 10 * lost > gain:
-            best, gain = step, hit - 10 * lost
+        for rule, own in enumerate(steps.T):
+            above = left & (own > step)
+            if not bad[above].any() or bad[left & (own > 0)].sum() <= 10 * good[above & tried].sum():
+                continue
+            tried |= own > step
+            lost = int(good[tried].sum())
+            if n == 0 or lost > risk * n or binomial_tail(lost, n, risk) > error:
+                return best
+            if bad[above].sum() > 10 * good[above].sum():
+                best[rule], left = step, left & ~above
     return best
 
 
@@ -121,20 +129,15 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = MAX_RISK,
     verdicts = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rules = list(_rules())
     held = measured.where(~base_failed()).join(verdicts, "doc_id")
-    steps = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), _step(v).alias("step")) for k, v in _rules().items()]))
-    counts = held.select("stratum", "quality", steps.alias("x")).groupBy("stratum", "x.rule", "x.step").agg(
+    counts = held.select("stratum", "quality", *[_step(v).alias(k) for k, v in _rules().items()]).groupBy("stratum", *rules).agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")
     )
     counts = stored(counts, "rule-counts")
-    error = (1 - confidence) / (len(rules) * max(1, counts.select("stratum").distinct().count()))
+    error = (1 - confidence) / max(1, counts.select("stratum").distinct().count())
 
     def cutoffs(rows: pd.DataFrame) -> pd.DataFrame:
-        out: dict = {"stratum": rows.stratum.iloc[0]}
-        for rule in rules:
-            own = rows[rows.rule == rule]
-            by_step = [np.bincount(own.step, own[kind], LAST + 1) for kind in ("good", "bad")]
-            out[rule] = choose_cutoff(*by_step, risk / len(rules), error)
-        return pd.DataFrame([out])
+        chosen = choose_cutoffs(rows[rules].to_numpy(), rows.good.to_numpy(), rows.bad.to_numpy(), risk, error)
+        return pd.DataFrame([[rows.stratum.iloc[0], *chosen]], columns=["stratum", *rules])
 
     schema = "stratum string, " + ", ".join(f"{r} int" for r in rules)
     return stored(counts.groupBy("stratum").applyInPandas(cutoffs, schema), "rule-cutoffs")
