@@ -2,8 +2,8 @@
 
 A text is read as lower-case words. Three set phrases always count. Beyond them, rules for
 each license and version run from the most telling wording (an SPDX tag) to the vaguest (the
-bare name). A rule's expression is only tried on texts that hold its keyword, and a find that
-lies inside the find of an earlier rule is dropped.
+bare name). A rule's expression is only tried on texts that hold all its keywords, and a find
+that lies inside the find of an earlier rule is dropped.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Label: names in words, versions ("" for none), SPDX tag without version.
 LICENSES = {
     "agpl": (["gnu affero general public", "affero general public", "agpl"], ["1 0", "3 0", "3", ""], "agpl"),
-    "lgpl": (["gnu lesser general public", "lesser general public", "gnu library general public", "lgpl"], ["2 0", "2 1", "3 0", "3", ""], "lgpl"),
+    "lgpl": (["gnu lesser general public", "lesser general public", "gnu library general public", "lgpl"], ["2 0", "2 1", "3 0", "2", "3", ""], "lgpl"),
     "gpl": (["gnu general public", "gnu gpl", "gpl"], ["1 0", "2 0", "3 0", "2", "3", ""], "gpl"),
     "apache": (["apache software", "apache"], ["1 0", "1 1", "2 0", "2", ""], "apache"),
-    "mpl": (["mozilla public", "mpl"], ["1 0", "1 1", "2 0", ""], "mpl"),
-    "epl": (["eclipse public", "epl"], ["1 0", "2 0", ""], "epl"),
+    "mpl": (["mozilla public", "mpl"], ["1 0", "1 1", "2 0", "2", ""], "mpl"),
+    "epl": (["eclipse public", "epl"], ["1 0", "2 0", "2", ""], "epl"),
     "cddl": (["common development and distribution", "cddl"], ["1 0", "1 1", ""], "cddl"),
     "eupl": (["european union public", "eupl"], ["1 1", "1 2", ""], "eupl"),
     "bsd": (["bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "simplified bsd", "new bsd", "bsd"], [""], "bsd"),
@@ -47,13 +47,14 @@ LICENSES = {
     "unlicense": (["the unlicense"], [""], "unlicense"),
     "wtfpl": (["do what the fuck you want to public", "wtfpl"], ["2", ""], "wtfpl"),
 }
-#: Wording, keyword (None: the first word of the name) and how telling it is; N: name, T: tag, V: version.
+#: Wording, keyword beside the words of the name or tag and how telling it is; N: name, T: tag, V: version.
 WORDINGS = [
     (r"spdx license identifier T(?: V)?(?: only| or later)?", "spdx", 1.0),
-    (r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?N(?: license| licence)?(?: version| v)? V", "under", 0.95),
+    (r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?N(?: license| licence)?(?: version | v ?| |v)V", "under", 0.95),
     (r"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?N(?: license| licence)", "under", 0.9),
-    (r"N(?: license| licence)(?: version| v)? V", None, 0.9),
-    (r"N(?: license| licence)", None, 0.8),
+    (r"N(?: license| licence)(?: version | v ?| )V", "license", 0.9),
+    (r"NvV", "", 0.8),
+    (r"N(?: license| licence)", "license", 0.8),
 ]
 OTHER = [
     (r"permission is hereby granted free of charge to any person obtaining a copy", "hereby", "mit", 0.95),
@@ -69,7 +70,7 @@ OTHER = [
 
 class Rule(NamedTuple):
     find: re.Pattern
-    keyword: str
+    keywords: frozenset[bytes]
     label: str
     trust: float
 
@@ -92,13 +93,22 @@ def rules() -> list[Rule]:
                     for name in [tag] if "T" in wording else names:
                         text = wording.replace("(?: V)?", f" {version}" if version else "").replace("T", name).replace("N", name).replace("V", version)
                         full = f"{label}-{version.replace(' ', '.')}" if version else label
-                        out.append(Rule(re.compile(rf"(?<![^ ]){text}(?= |$)"), keyword or name.split()[0], full, trust))
-    out += [Rule(re.compile(rf"(?<![^ ]){text}(?= |$)"), keyword, label, trust) for text, keyword, label, trust in OTHER]
+                        keywords = frozenset(f"{keyword} {name}".encode().split())
+                        out.append(Rule(re.compile(rf"(?<![^ ]){text}(?= |$)"), keywords, full, trust))
+    out += [Rule(re.compile(rf"(?<![^ ]){text}(?= |$)"), frozenset([keyword.encode()]), label, trust) for text, keyword, label, trust in OTHER]
     return out
 
 
-#: Texts without any of these hold no find of the rules.
-GATE = ("licens", "licenc", "spdx", "copyright", "hereby", "redistribut", "unencumbered", "creativecommons", "domain")
+@lru_cache(1)
+def _keywords() -> frozenset[frozenset[bytes]]:
+    return frozenset(rule.keywords for rule in rules())
+
+
+def _present(words: list[bytes]) -> set[bytes]:
+    """The words of a text as keywords: either spelling of license, and names without a version joined to them."""
+    present = set(words)
+    present |= {w.rstrip(b"0123456789").removesuffix(b"v") for w in present if w[-1:].isdigit()}
+    return present | {b"license"} if b"licence" in present else present
 
 
 def notices(text: str) -> tuple[int, list[Notice], list[Notice]]:
@@ -112,10 +122,10 @@ def notices(text: str) -> tuple[int, list[Notice], list[Notice]]:
         for m in re.finditer(rf"(?<![^ ]){phrase}(?= |$)", plain)
     ]
     found, taken = [], []
-    if any(x in plain for x in GATE):
-        present = set(plain.split())
+    present = _present(words)
+    if wanted := {x for x in _keywords() if x <= present}:
         for rule in rules():
-            if rule.keyword in present:
+            if rule.keywords in wanted:
                 for m in rule.find.finditer(plain):
                     if not any(a <= m.start() and m.end() <= b for a, b in taken):
                         taken.append(m.span())
