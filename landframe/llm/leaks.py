@@ -4,7 +4,7 @@ A window as long as an item slides over the document. Its SimHash sums the hashe
 word shingles bit by bit, so similar windows differ in few bits. Items are indexed by blocks
 of their fingerprint, one more than the bits that may differ: whatever lies within that radius
 agrees in a block. What the index returns is verified by the exact weighted similarity of the
-shingles. Windows without any shingle of an item can't be similar, so they are passed over.
+shingles. A document a little shorter than an item is compared with it as a whole. Windows without any shingle of an item can't be similar, so they are passed over.
 """
 
 from __future__ import annotations
@@ -123,19 +123,21 @@ class Index:
                 hits = np.zeros(len(found) + 1, np.int32)
                 hits[part - first + 1] = 1
                 hits = np.cumsum(hits)
+                # Only a text shorter than the item has fewer shingles here; below this share it can't be similar.
                 windows = [
                     (n, wide, np.flatnonzero(hits[wide:] > hits[:-wide]))
-                    for n in self.lengths if min(SHINGLE, n) == size and (wide := n - size + 1) <= len(found)
+                    for n in self.lengths if min(SHINGLE, n) == size and least * (n - size + 1) <= len(found)
+                    for wide in [min(n - size + 1, len(found))]
                 ]
                 if windows:
                     lengths = np.concatenate([np.full(len(starts), n, np.uint64) for n, _, starts in windows])
                     starts = np.concatenate([starts for _, _, starts in windows])
                     prints = fingerprints(np.concatenate([sums[at + wide] - sums[at] for _, wide, at in windows]))
                     for row, i in self._near(lengths, prints):
-                        start, wide = int(starts[row]), int(lengths[row]) - size + 1
+                        start, wide = int(starts[row]), min(int(lengths[row]) - size + 1, len(found))
                         alike = similarity(self.items[i], Counter(found[start : start + wide]))
                         if alike >= least and alike > best.get(i, (0.0,))[0]:
-                            best[i] = (alike, first + start, int(lengths[row]))
+                            best[i] = (alike, first + start, wide + size - 1)
         return [(i, *best[i]) for i in sorted(best)]
 
     def _near(self, lengths: np.ndarray, prints: np.ndarray) -> list[tuple[int, int]]:
