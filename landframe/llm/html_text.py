@@ -27,7 +27,7 @@ BESIDE_COST = 0.05
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?][^>]*>|[^<]++|<""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-UNREAD = {"script", "style", "noscript", "template", "svg", "textarea", "iframe", "head", "select", "button"}
+UNREAD = {"script", "style", "title", "noscript", "template", "svg", "textarea", "iframe", "head", "select", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that end an open one of the same kind.
@@ -40,43 +40,85 @@ BESIDE = {
     "social", "related", "comment", "comments", "disqus", "replies", "copyright", "search", "login", "complementary", "contentinfo", "dialog", "alert",
 }
 MAIN = {"article", "main"}
+#: A class with one of these speaks of what the element has or lacks, not of what it is: no-sidebar, with-search.
+HAVING = {"no", "not", "non", "with", "without", "has", "have", "hide", "show"}
+#: Words at the end of a class that only say that it is some box: footer-links, sidebar-left.
+BOX = {"area", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "inner", "left", "links", "list", "right", "section", "top", "widget", "wrap", "wrapper"}
+#: Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = {"base", "link", "meta"}
+#: Elements that stand beside the main text however long they are.
+LANDMARKS = {"nav", "footer", "aside"}
 #: Elements that hold anything; a telling name around them, not they, accounts for text beside the main text.
 PLAIN = {"div", "section", "span", "p", "ul", "ol", "li", "table", "tbody", "tr", "td"}
 
 
+def _names(element: str, attributes: str) -> tuple[str, ...]:
+    """The element's name and the words of its class, id and role; a listed word only where the class is named after it."""
+    if "=" not in attributes or element in ("html", "body"):
+        return (element,)
+    names = [element]
+    for one in " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower().split():
+        words = re.findall(r"[a-z]+", one)
+        last = next((w for w in reversed(words) if w not in BOX), "")
+        names += [w for w in words if w not in BESIDE or w == last and not HAVING & set(words)]
+    return tuple(names)
+
+
 def pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """Tags and texts in order: ``("tag" or "break" or "text", content, names of the open elements)``.
 
-    Names are element names and the words of class, id and role. Unclosed and stray tags are
-    handled as browsers do for paragraphs, items and cells; a stray end tag closes nothing.
+    Names are element names and the words of class, id and role. An element that holds most of
+    the page's words and its heading wraps the page, so names of ``BESIDE`` don't count on it.
+    Unclosed and stray tags are handled as browsers do for the head, paragraphs, items and cells;
+    a stray end tag closes nothing.
     """
-    opened: list[tuple[str, tuple[str, ...]]] = []
-    around: tuple[str, ...] = ()
+    opened: list[tuple[str, int]] = []
+    parents, names, words, headed = [0], [()], [0], [False]
+    row: list[tuple[str, str, int]] = []
     at, size = 0, len(page)
     while at < size:
         m = TOKEN.match(page, at)
         at = m.end()
         name = (m[2] or "").lower()
+        inner = opened[-1][1] if opened else 0
         if not name:
             if m[0][:2] not in ("<!", "<?") or m[0] == "<":
-                yield "text", m[0], around
+                n = len(m[0].split())
+                if n and opened and opened[-1][0] == "head":
+                    opened.pop()
+                    inner = opened[-1][1] if opened else 0
+                words[inner] += n
+                row.append(("text", m[0], inner))
             continue
         if not m[1]:
             if name in UNREAD and name != "head" and not m[3].endswith("/"):
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = end.end() if end else size
                 continue
-            ending = CLOSES.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set())
+            ending = CLOSES.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set()) | ({"head"} if name not in IN_HEAD else set())
             while opened and opened[-1][0] in ending | (INLINE if any(x[0] in ending for x in opened[-4:]) else set()):
                 opened.pop()
             if name not in VOID:
-                words = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in NAMED.findall(m[3])).lower()) if "=" in m[3] else []
-                opened.append((name, (name, *words)))
+                parents.append(opened[-1][1] if opened else 0)
+                names.append(_names(name, m[3]))
+                words.append(0)
+                headed.append(name == "h1" or name in MAIN)
+                opened.append((name, len(parents) - 1))
         elif any(x[0] == name for x in opened):
             while opened.pop()[0] != name:
                 pass
-        around = tuple(dict.fromkeys(w for _, names in opened for w in names))
-        yield "tag" if name in INLINE else "break", name, around
+        row.append(("tag" if name in INLINE else "break", name, opened[-1][1] if opened else 0))
+    for i in range(len(parents) - 1, 0, -1):
+        words[parents[i]] += words[i]
+        headed[parents[i]] |= headed[i]
+    around: list[tuple[str, ...]] = [()]
+    for i in range(1, len(parents)):
+        own = names[i]
+        if 2 * words[i] > words[0] and headed[i] == headed[0] and own[0] not in LANDMARKS:
+            own = tuple(x for x in own if x not in BESIDE)
+        around.append(tuple(dict.fromkeys(around[parents[i]] + own)))
+    for kind, content, i in row:
+        yield kind, content, around[i]
 
 
 def fit(pages: list[str]) -> dict[str, float]:
