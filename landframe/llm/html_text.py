@@ -2,7 +2,8 @@
 
 A page is read as a row of words and tags. Words in surroundings that hold main text on
 labelled pages score positive, tags score negative, and so do words in surroundings that hold
-menus, notices and the like. The stretch with the highest sum, found in one scan, is the
+menus, notices and the like. Tags of links and list items cost the more, the denser they stand
+beside the main text of labelled pages, so lists of links lose whatever they are named. The stretch with the highest sum, found in one scan, is the
 content region; its text without what scores negative is the page's main text.
 """
 
@@ -22,6 +23,9 @@ from landframe.llm.texts import text_function
 #: Labelled pages that the weights are fitted on at most.
 SAMPLE = 500
 TAG_COST = 0.05
+#: Tags that tell lists of links from prose. They cost a word at most, so lists of sentences and links inside them stay.
+LISTING = {"a", "li"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What a word beside the main text counts; little, as it may stand between two parts of an article and is left out anyway.
 BESIDE_COST = 0.05
 
@@ -122,20 +126,31 @@ def pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
 
 
 def fit(pages: list[str]) -> dict[str, float]:
-    """Score of a word by the names around it, from pages that mark their main text by ``article`` or ``main``.
+    """Scores of words by the names around them and of tags, from pages that mark their main text by ``article`` or ``main``.
 
     Each name gets the log-odds that a word near it is main text; ``BESIDE`` gives those names
-    a start against it. Names seen on no page have no score.
+    a start against it. Names seen on no page have no score, and inline elements never have one.
+    Tags of ``LISTING``, as ``<a>``, get the log of how much denser they stand beside main text, per word.
     """
     inside, outside = Counter({x: 1 for x in MAIN}), Counter({x: 200 for x in BESIDE})
+    # A start for the tags, as if seen in 1,000 words of prose and 100 words of menus.
+    dense = {True: Counter({"": 1000, "a": 20, "li": 20}), False: Counter({"": 100, "a": 200, "li": 200})}
     for page in pages:
         for kind, content, around in pieces(page):
-            if kind == "text" and "head" not in around:
-                told = bool(BESIDE & set(around))
-                into = inside if MAIN & set(around) and not told else outside
-                for name in set(around) - (PLAIN if told else set()):
-                    into[name] += len(content.split())
-    return {x: math.log((inside[x] + 0.5) / (outside[x] + 0.5)) for x in inside | outside if x not in ("html", "body")}
+            if "head" in around:
+                continue
+            told = bool(BESIDE & set(around))
+            main = bool(MAIN & set(around)) and not told
+            if kind == "text":
+                n = len(content.split())
+                dense[main][""] += n
+                for name in set(around) - INLINE - (PLAIN if told else set()):
+                    (inside if main else outside)[name] += n
+            elif content in LISTING:
+                dense[main][content] += 1
+    weights = {x: math.log((inside[x] + 0.5) / (outside[x] + 0.5)) for x in inside | outside if x not in ("html", "body")}
+    denser = {x: math.log(dense[False][x] / dense[False][""] * dense[True][""] / dense[True][x]) for x in LISTING}
+    return weights | {f"<{x}>": -min(1.0, max(TAG_COST, y)) for x, y in denser.items()}
 
 
 def _word_score(around: tuple[str, ...], weights: dict[str, float]) -> float:
@@ -152,11 +167,13 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The page's main text: blocks joined by one space, with white space made single."""
     row, known = [], {}
     for kind, content, around in pieces(page):
+        if around not in known:
+            known[around] = _word_score(around, weights)
         if kind != "text":
-            row.append((-TAG_COST, kind, ""))
+            # Links in headings and in what is left out anyway say nothing about the stretch.
+            plain = content not in LISTING or known[around] < 0 or HEADINGS & set(around)
+            row.append((-TAG_COST if plain else weights[f"<{content}>"], kind, ""))
         else:
-            if around not in known:
-                known[around] = _word_score(around, weights)
             row.append((known[around] * len(html.unescape(content).split()), "text" if known[around] > 0 else "beside", content))
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (score, _, _) in enumerate(row):
