@@ -1,8 +1,8 @@
 """A ready-made job for each operation, over the tables in a folder.
 
 ``root`` holds one Parquet dataset per table: ``documents`` (``doc_id``, ``text``, ``lang``),
-``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``pages``
-(``page_id``, ``url``, ``html``). Vocabulary files are looked up in the folder that the
+``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``), ``pages``
+(``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``). Vocabulary files are looked up in the folder that the
 environment variable ``TOKENIZER_DIR`` names unless a path is given.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import checkpoint_dir
-from landframe.llm import bpe, html_text, leaks, licenses, near, pii, quality, secrets, sharding
+from landframe.llm import bpe, html_text, leaks, licenses, near, negatives, packing, pii, quality, secrets, sharding, whitening
 from landframe.llm.texts import stored
 
 
@@ -92,3 +92,19 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage similar to a benchmark item, with the item."""
     return leaks.find(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's place on the leading principal components, in units of its deviation."""
+    return whitening.whiten(table(spark, root, "embeddings"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding."""
+    return negatives.mine(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 1,024 tokens."""
+    packed = packing.pack(table(spark, root, "documents"), ranks or byte_ranks())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
