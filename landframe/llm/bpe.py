@@ -23,11 +23,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landframe.llm.texts import per_document
+from landframe.llm.texts import held, per_document
 
 WORD_END = "</w>"
-#: Words, and pairs of tokens, that a task remembers at most; it only saves time.
-REMEMBERED = 200_000
+#: Bytes of words, and number of token pairs, that a worker remembers at most; it only saves time.
+WORD_BYTES, PAIRS = 56 << 20, 120_000
+#: Bytes that Python takes for a remembered word beside its characters and ids.
+ENTRY = 250
 
 
 def byte_symbols() -> list[str]:
@@ -64,8 +66,10 @@ class Encoder:
                 text = token.removesuffix(WORD_END) + "\0" * token.endswith(WORD_END)
                 self.matches.add_word(text, (len(text) - text.endswith("\0"), token))
         self.matches.make_automaton()
-        self.compatible = lru_cache(REMEMBERED)(self._compatible)
+        self.compatible = lru_cache(PAIRS)(self._compatible)
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.earlier: dict[str, tuple[bytes, str]] = {}
+        self.known_bytes = 0
 
     def _border(self, token: str, side: int) -> list[tuple[str, float]]:
         """The symbols that stood at the token's left (0) or right (1) end, each with the rank of the merge that took it in."""
@@ -122,10 +126,17 @@ class Encoder:
         return ids[::-1]
 
     def _learn(self, piece: str) -> tuple[bytes, str]:
-        ids = self.word(piece)
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        found = self.known[piece] = struct.pack(f"<{len(ids)}I", *ids), " ".join(self.names[i] for i in ids)
+        """A word's packed ids and tokens; words not met since the memory last filled up are forgotten."""
+        found = self.earlier.pop(piece, None)
+        if not found:
+            ids = self.word(piece)
+            found = struct.pack(f"<{len(ids)}I", *ids), " ".join(self.names[i] for i in ids)
+        size = len(piece) + len(found[0]) + len(found[1]) + ENTRY
+        if self.known_bytes + size > WORD_BYTES // 2:
+            self.earlier, self.known, self.known_bytes = self.known, {}, 0
+        if size < WORD_BYTES // 2:
+            self.known[piece] = found
+            self.known_bytes += size
         return found
 
     def _parts(self, text: str) -> list[tuple[bytes, str]]:
@@ -155,9 +166,8 @@ class Encoder:
         return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
 
-@lru_cache(1)
 def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+    return held("encoder", lambda: Encoder(definition))
 
 
 def _definition(docs: DataFrame, path: str):

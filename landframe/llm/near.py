@@ -24,11 +24,11 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landframe.llm.graph import components
 from landframe.llm.texts import stored
+from landframe.operators.joins import lookup
 
 SHINGLE = 5
 #: Links need 100 * common >= ALIKE * all shingles of both.
@@ -293,12 +293,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     partnered = packed.where("kind IN ('shared', 'sizes')").groupBy("group").applyInPandas(_partnered, "class long, n long, shingles array<long>")
     partnered = stored(partnered, "near-classes")
     joined = components(links(partnered, regions(partnered)))
-    members = stored(
-        members.join(joined.withColumnRenamed("node", "class"), "class", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "class").alias("root")), "near-members",
-    )
+    members = lookup(members, joined.withColumnRenamed("node", "class"), "class")
+    members = stored(members.select("doc_id", "n_shingles", F.coalesce("root", "class").alias("root")), "near-members")
     least = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return members.join(least, "root", "left").select(
+    return lookup(members, least, "root").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
@@ -306,11 +304,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id.
 
-    All columns stay. Rows that repeat an id and its text become one. Documents without words
-    or without an id stay.
+    All columns stay. Rows that repeat an id and its text become one; an id that stands on
+    several texts is judged for each. Documents without words or without an id stay.
     """
-    repeated = near_groups(docs).where("component_id != doc_id").select(F.col("doc_id").alias("left_out")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"), F.xxhash64("text").alias("content"))
-    rows = rows.join(repeated, F.col("key") == F.col("left_out"), "left_anti")
-    first = F.row_number().over(W.partitionBy("key", "content").orderBy("content"))
-    return rows.withColumn("copy", first).where("copy = 1 OR key IS NULL").select("doc.*")
+    key = F.xxhash64("doc_id", "text")
+    groups = near_groups(docs.where("doc_id IS NOT NULL").select(key.alias("doc_id"), "text")).where("component_id IS NOT NULL")
+    named = docs.where("doc_id IS NOT NULL").select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    met = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(named, "key")
+    first = met.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("kept")).select("kept.key")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").isNull().alias("nameless"), key.alias("key"))
+    own = rows.where("NOT nameless").dropDuplicates(["key"]).join(first, "key", "left_semi")
+    return own.select("doc.*").unionByName(rows.where("nameless").select("doc.*"))

@@ -53,7 +53,7 @@ def fixed_forms(text: str) -> list[Span]:
         if start < m.start():
             end = m.end()
             spans.append((start, end, "email"))
-    spans += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) <= 255 for p in m[0].split("."))]
     spans += [(m.start(), m.end(), "card") for m in CARD.finditer(text) if m.end() - m.start() > 15 and 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     spans += [(m.start(), m.end(), "phone") for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15] if "+" in text else []
     return spans

@@ -20,9 +20,11 @@ def slot_of(key: str, fallback: str, slots: int = SLOTS) -> Column:
     return F.pmod(own, F.lit(slots))
 
 
-def slot_sizes(records: DataFrame) -> DataFrame:
-    """Rows and bytes of each virtual slot that has records."""
-    return records.groupBy("virtual_slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Rows and bytes of every virtual slot, those without records too, so that later records find a shard."""
+    filled = records.groupBy("virtual_slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    every = records.sparkSession.range(slots).select(F.col("id").alias("virtual_slot"))
+    return every.join(filled, "virtual_slot", "left").fillna(0)
 
 
 def _least_loaded(loads: Column) -> Column:

@@ -24,6 +24,22 @@ def plain_words(text: str) -> list[bytes]:
     return text.encode().translate(PLAIN).split()
 
 
+_held: dict[object, object] = {}
+_owner: list[str] = []
+
+
+def held(key: object, build: Callable[[], object]) -> object:
+    """``build()``, kept by the Python worker for its next tasks.
+
+    A worker holds one such object. It is freed when the worker starts on another document
+    function, as Spark reuses workers for later stages.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
 def text_function(function: Callable[[str], tuple], returns: str) -> Callable[..., Column]:
     """Column function that gives each text (null: the empty text) to ``function``.
 
@@ -31,10 +47,13 @@ def text_function(function: Callable[[str], tuple], returns: str) -> Callable[..
     Arrow batches; ``function`` sees one whole text at a time. It is declared nondeterministic
     so that Spark runs it once for a row, not again for every filter on its fields.
     """
-    names = T.StructType.fromDDL(returns).fieldNames()
+    names, own = T.StructType.fromDDL(returns).fieldNames(), uuid.uuid4().hex
 
     @F.pandas_udf(returns)
     def run(texts: pd.Series) -> pd.DataFrame:
+        if _owner[:] != [own]:
+            _held.clear()
+            _owner[:] = [own]
         return pd.DataFrame([function(t or "") for t in texts], columns=names, dtype=object)
 
     return run.asNondeterministic()

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landframe.llm import graph, jobs, near, quality, secrets, sharding, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, found string, class int, shard int"
@@ -141,3 +142,32 @@ def test_archive_records_can_be_read_back(spark):
     blocks = {(r.refers_to, r.record_type): r.record for r in found}
     assert "Größe & mehr\r\n" in blocks["<urn:a>", "conversion"]
     assert "source-header: Server: x\r\n" in blocks["<urn:a>", "metadata"] and "source-header" not in blocks["<urn:b>", "metadata"]
+
+
+def test_an_id_on_two_texts_is_judged_for_each(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = [(5, " ".join(words)), (7, " ".join(words[:-1])), (7, "another text of seven clean words here"), (7, "another text of seven clean words here"), (None, " ".join(words)), (8, None)]
+    kept = near.one_of_each(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([docs[0], docs[2], docs[4], docs[5]], key=str)
+
+
+def test_a_slot_map_places_later_records(spark):
+    def records(first, last):
+        return sharding.document_records(spark.range(first, last).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text")))
+
+    slot_map = sharding.rebalance(sharding.slot_sizes(records(0, 300)), 4)
+    placed = sharding.place(records(300, 1300), slot_map)
+    assert slot_map.count() == sharding.SLOTS and placed.count() == 1000
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, folders):
+    """Every step keeps the documents' columns but the last, and only texts that the rules pass come out."""
+    full, empty = folders
+    docs = jobs.table(spark, full, "documents")
+    for name, step in corpus_pipeline.STAGES:
+        before, docs = docs, step(spark, docs, full)
+        assert docs.columns == (["doc_id", "n_tokens", "ids"] if name == "tokens" else before.columns), name
+    found = corpus_pipeline.run(spark, full).collect()
+    ids = [r.doc_id for r in found if r.doc_id is not None]
+    assert len(ids) == len(set(ids)) > 10 and 15 not in ids and all(r.n_tokens * 4 == len(r.ids) for r in found)
+    assert corpus_pipeline.run(spark, empty).count() == 0
