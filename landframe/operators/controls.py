@@ -93,9 +93,9 @@ def scale_with_spared(
 ) -> tuple[DataFrame, DataFrame]:
     """Scale rows per group to a target, sparing ``spared`` rows as far as possible.
 
-    Removals take uniformly drawn unspared rows first and spared rows only when the
-    unspared ones run out; additions clone unspared rows (spared ones if a group has no
-    others) drawn with replacement, keeping their location, with new ids. A group with no
+    Removals take uniformly drawn unspared rows. If these are too few, all of them go and the
+    group stays above its target; only a group without unspared rows loses spared ones.
+    Additions clone rows of the same kind, drawn with replacement, with new ids at the same location. A group with no
     rows stays empty. Rows with a null group are kept as they are.
     """
     r = rows.withColumn("__spared", spared)
@@ -109,9 +109,7 @@ def scale_with_spared(
     in_pool = F.when(F.col("__others") > 0, ~F.col("__spared")).otherwise(F.col("__spared"))
     tagged = r.join(seg, by, "left").withColumn("__pool", F.coalesce(in_pool, F.lit(False)))
     pool = tagged.where(F.col("__pool"))
-    # Removal order: unspared rows first (random among them), spared rows only after those.
-    ranked = rank_by_uniform(with_uniform(tagged.where(F.col(by).isNotNull()), seed, purpose + ":remove", key), [by, "__spared"], "__u", key, "__rank")
-    ranked = ranked.withColumn("__rank", F.col("__rank") + F.when(F.col("__spared"), F.col("__others")).otherwise(F.lit(0)))
+    ranked = rank_by_uniform(with_uniform(pool, seed, purpose + ":remove", key), by, "__u", key, "__rank")
     removed = ranked.where((F.col("__n") > F.col("__t")) & (F.col("__rank") <= F.col("__n") - F.col("__t"))).select(key)
     kept = r.join(removed, key, "left_anti").drop("__spared")
     need = seg.where((F.col("__t") > F.col("__n")) & (F.col("__n") > 0)).select(by, (F.col("__t") - F.col("__n")).alias("__add"))

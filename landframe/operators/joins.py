@@ -15,32 +15,40 @@ from pyspark.sql import functions as F
 from landframe.operators.geography import is_unplaced
 
 
-def lookup(child: DataFrame, parent: DataFrame, fk: str, cols: Sequence[str], default=None, prefix: str = "", pk: str | None = None) -> DataFrame:
-    """Many-to-one left join that copies parent columns onto child rows."""
-    pk = pk or fk
-    p = parent.select(F.col(pk).alias(fk), *[F.col(c).alias(prefix + c) for c in cols])
-    out = child.join(p, fk, "left")
-    if default is not None:
-        out = out.fillna(default, subset=[prefix + c for c in cols])
-    return out
+def lookup(child: DataFrame, parent: DataFrame, key: str, few: int = 1000) -> DataFrame:
+    """Left join to a table with unique keys in which a frequent key weighs on no task.
+
+    Fewer than ``few`` keys can each hold more than one ``few``-th of the child's rows. Their
+    parent rows are sent to every task, and the child's rows under them, like those with a null
+    key, are dealt out by their content. All others are joined by a shuffle on the key.
+    """
+    cols = [c for c in parent.columns if c != key]
+    counts = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    often = counts.crossJoin(counts.agg(F.sum("__n").alias("__all"))).where(F.col("__n") * few > F.col("__all")).select(key)
+    row = F.struct(F.lit(True).alias("found"), *cols)
+    known = often.join(parent.select(key, row.alias("__own")), key, "left").withColumn("__often", F.lit(True))
+    tagged = child.join(F.broadcast(known), key, "left").withColumn("__apart", F.col("__often").isNotNull() | F.col(key).isNull())
+    tagged = tagged.withColumns({
+        "__key": F.when(~F.col("__apart"), F.col(key)),
+        "__part": F.when(F.col("__apart"), F.xxhash64(*child.columns)).otherwise(F.lit(0)),
+    })
+    rest = parent.select(F.col(key).alias("__key"), F.lit(0).cast("long").alias("__part"), row.alias("__row"))
+    found = F.coalesce("__own", "__row")
+    joined = tagged.join(rest, ["__key", "__part"], "left")
+    return joined.select(*child.columns, *[found.getField(c).alias(c) for c in cols])
 
 
 def denormalize(target: DataFrame, steps: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Chain of joins along declared foreign keys: (table, key, how) applied in order."""
+    """Chain of joins along declared foreign keys: (table, key, how) applied in order.
+
+    Left joins split frequent keys, so their tables need unique keys (see ``lookup``).
+    """
     out = target
     for table, key, how in steps:
-        out = out.join(table, key, how)
+        out = lookup(out, table, key) if how == "left" else out.join(table, key, how)
     return out
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    return df.join(keys.select(on), on, "left_semi")
-
-
-def drop_matching(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    return df.join(keys.select(on), on, "left_anti")
-
-
 def representatives(df: DataFrame, key: str, order: str, cols: Sequence[str]) -> DataFrame:
     """Per key: row count and, per column, the value of the lowest ``order`` where it is not null.
 
@@ -59,14 +67,6 @@ def dedupe(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.min(F.struct(*others)).alias("__r")).select(key, *[F.col(f"__r.{c}").alias(c) for c in others])
 
 
-def update_by_key(df: DataFrame, updates: DataFrame, key: str, col: str, new_col: str) -> DataFrame:
-    """Overwrite ``col`` with ``updates.new_col`` for matched keys, keeping its type."""
-    dtype = dict(df.dtypes)[col]
-    u = updates.select(key, F.col(new_col).alias("__new"), F.lit(True).alias("__hit"))
-    j = df.join(u, key, "left")
-    return j.withColumn(col, F.when(F.col("__hit").isNotNull(), F.col("__new")).otherwise(F.col(col)).cast(dtype)).drop("__new", "__hit")
-
-
 def gap_to_target(actual: DataFrame, target: DataFrame, on: Sequence[str] | str, actual_col: str, target_col: str) -> DataFrame:
     """Full outer join of actual and target counts; a missing side counts as 0; gap = target - actual."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landframe.functions.columns import finite_or_null
 from landframe.functions.keyed import cut_lineage
 
 
@@ -48,10 +49,11 @@ def nearest_node(points: DataFrame, nodes: DataFrame, key: str, x: str, y: str,
 
     Nodes are bucketed into square cells and each point looks at the nine cells around it. A
     distance below the cell size is exact, as every other node is at least that far. Points
-    not yet resolved retry with cells of twice the size. Points without a position are left out.
+    not yet resolved retry with cells of twice the size. Points and nodes without a finite position are left out.
     """
-    places = nodes.select("node_id", F.col("x").alias("nx"), F.col("y").alias("ny")).persist()
-    todo = points.select(key, F.col(x).alias("px"), F.col(y).alias("py")).where(F.col("px").isNotNull() & F.col("py").isNotNull())
+    nodes = nodes.select("node_id", finite_or_null("x").alias("nx"), finite_or_null("y").alias("ny"))
+    places = nodes.dropna(subset=["nx", "ny"]).persist()
+    todo = points.select(key, finite_or_null(x).alias("px"), finite_or_null(y).alias("py")).dropna(subset=["px", "py"])
     done = points.sparkSession.createDataFrame([], f"{key} long, node_id long, dist double")
     near = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     empty = places.isEmpty()

@@ -105,8 +105,9 @@ def agents_with_geography(spark: SparkSession, root: str) -> DataFrame:
     j, b, p = tables(spark, root, "jobs", "buildings", "parcels")
     cols = ["zone_id", "city_id", "school_id", "nodeid_walk", "nodeid_drv", "large_area_id"]
     places = building_places(b, p, cols).withColumn("__found", F.lit(True))
-    x = j.select("job_id", "building_id", F.col("large_area_id").alias("__own_la")).join(
-        places.select("building_id", "__found", *[F.col(c).alias(f"p_{c}") for c in cols]), "building_id", "left"
+    x = joins.lookup(
+        j.select("job_id", "building_id", F.col("large_area_id").alias("__own_la")),
+        places.select("building_id", "__found", *[F.col(c).alias(f"p_{c}") for c in cols]), "building_id",
     )
 
     def pick(c, dtype):
@@ -145,7 +146,7 @@ def household_extract(spark: SparkSession, root: str) -> DataFrame:
     """Households with the zone, city and area of their building's parcel, -1 when missing."""
     h, b, p = tables(spark, root, "households", "buildings", "parcels")
     places = building_places(b, p, ["zone_id", "city_id", "large_area_id"])
-    x = h.select("household_id", "persons", "income", "building_id").join(places, "building_id", "left")
+    x = joins.lookup(h.select("household_id", "persons", "income", "building_id"), places.drop("parcel_id"), "building_id")
     return x.select(
         "household_id", "persons", "income",
         *[F.coalesce(F.col(c), F.lit(-1)).cast("int").alias(c) for c in ("zone_id", "city_id", "large_area_id")],

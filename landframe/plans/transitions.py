@@ -9,7 +9,7 @@ from landframe.functions.keyed import keyed_uniform
 from landframe.operators import clean, controls, reports, sampling
 from landframe.operators.allocate import assign_units
 from landframe.operators.geography import building_places, is_unplaced
-from landframe.operators.joins import band_join, vacant_units
+from landframe.operators.joins import band_join, lookup, vacant_units
 from landframe.operators.sampling import exact_share_count
 from landframe.operators.windows import running_total_by_order
 from landframe.plans._io import new_output, tables
@@ -221,8 +221,7 @@ def household_relocation(spark: SparkSession, root: str, scale: float = 0.2, see
         cond = F.col("age_of_head") >= lo if hi is None else F.col("age_of_head").between(lo, hi)
         rate = F.when(cond, F.lit(r * scale)).otherwise(rate)
     special = b.where(F.col("sp_filter").isin(-1, -2)).select("building_id")
-    exempt = h.join(special, "building_id", "left_semi").select("household_id", F.lit(True).alias("__exempt"))
-    x = h.join(exempt, "household_id", "left")
+    x = lookup(h, special.withColumn("__exempt", F.lit(True)), "building_id")
     eligible = ~is_unplaced() & F.col("__exempt").isNull()
     sel = sampling.select_by_rate(x, F.when(eligible, rate).otherwise(F.lit(0.0)), seed, "household_id", f"move_households:{year}", "moved")
     return sel.select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from landframe.operators import clean, joins, windows
+from landframe.operators import clean, joins, network, windows
 
 
 def test_quantile_bins_are_right_closed(spark):
@@ -103,3 +103,27 @@ def test_snapshot_overwrite_replaces_only_its_year(spark, tmp_path):
     snapshots.write_snapshot(df.where("id = 2"), store, "t", 2021)
     got = sorted((r.year, r.id) for r in snapshots.read_snapshot(spark, store, "t").collect())
     assert got == [(2020, 1), (2020, 2), (2021, 2)]
+
+
+def test_lookup_spreads_a_frequent_key(spark):
+    """Half of the rows stand under key 7 and some under null; no task gets many of either."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 4000).cast("long")
+        child = spark.range(20000).select("id", key.alias("k"))
+        parent = spark.range(3000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"), F.lit("x").alias("w"))
+        got = joins.lookup(child, parent, "k").withColumn("task", F.spark_partition_id()).persist()
+        assert got.groupBy("task").count().agg(F.max("count")).first()[0] < 5000
+        want = child.join(parent, "k", "left").select("id", "k", "v", "w")
+        assert got.drop("task").exceptAll(want).count() == want.exceptAll(got.drop("task")).count() == 0
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_points_without_a_finite_position_have_no_node(spark):
+    nodes = spark.createDataFrame([(1, 0.0, 0.0), (2, float("nan"), 1.0)], "node_id long, x double, y double")
+    points = spark.createDataFrame([(1, 3.0, 4.0), (2, float("nan"), 0.0), (3, float("inf"), 0.0), (4, None, 0.0)], "id long, px double, py double")
+    assert [tuple(r) for r in network.nearest_node(points, nodes, "id", "px", "py", 1.0).collect()] == [(1, 1, 5.0)]

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from landframe.operators import controls
 from landframe.plans import transitions as tr
 from tests.conftest import ODD, SF, duck
 
@@ -46,28 +47,18 @@ def test_grow_households_exact_size(spark, root):
     assert out.is_clone.sum() == len(out) - n
 
 
-@pytest.mark.parametrize("root", ROOTS, ids=IDS)
-def test_group_quarters_scaling_reaches_target(spark, root):
-    rep = tr.group_quarters_scaling(spark, root).toPandas()
-    for r in rep.itertuples():
-        assert r.after == (0 if r.before == 0 else r.target)
-    table, _ = tr.scale_group_quarters(spark, root)
-    t = table.toPandas()
-    assert t.person_id.is_unique
-
-
-def test_group_quarters_spares_institutions(spark):
-    table, rep = tr.scale_group_quarters(spark, SF)
-    t = table.toPandas()
-    src = duck(SF, "SELECT * FROM group_quarters")
-    inst = src.gq_code.between(101, 199) | src.gq_code.between(501, 599) | (src.gq_code == 701)
-    for r in rep.toPandas().itertuples():
-        if r.before > r.target:
-            city = src[src.city_id == r.city_id]
-            kept_inst = t[(t.city_id == r.city_id) & t.person_id.isin(city[inst].person_id)]
-            others = (~inst[city.index]).sum()
-            if r.before - r.target <= others:
-                assert len(kept_inst) == inst[city.index].sum()
+def test_group_quarters_spare_institutions(spark):
+    """City 1 has 3 institutional and 2 other residents, city 2 only institutional ones, city 3 nobody."""
+    codes = [(1, 1, 101), (2, 1, 599), (3, 1, 701), (4, 1, 801), (5, 1, 500), *[(i, 2, 150) for i in range(6, 10)], (10, None, 801)]
+    rows = spark.createDataFrame([(i, 7, code, city) for i, city, code in codes], "person_id long, building_id long, gq_code int, city_id int")
+    for target, after, other in ((1, 3, 0), (4, 4, 1), (5, 5, 2), (9, 9, 6)):
+        targets = spark.createDataFrame([(1, target), (2, 2), (3, 5)], "city_id int, target long")
+        out, report = controls.scale_with_spared(rows, targets, "city_id", tr.institutional(), 1, "person_id")
+        assert {tuple(r) for r in report.collect()} == {(1, target, 5, after), (2, 2, 4, 2), (3, 5, 0, 0)}
+        t = out.toPandas()
+        assert t.person_id.is_unique and t.city_id.isna().sum() == 1 and (t.building_id == 7).all()
+        city = t[t.city_id == 1].gq_code
+        assert len(city) == after and city.isin([801, 500]).sum() == other
 
 
 @pytest.mark.parametrize("root", ROOTS, ids=IDS)
