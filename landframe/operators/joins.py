@@ -32,7 +32,9 @@ def lookup(child: DataFrame, parent: DataFrame, key: str, few: int = 1000) -> Da
         "__key": F.when(~F.col("__apart"), F.col(key)),
         "__part": F.when(F.col("__apart"), F.xxhash64(*child.columns)).otherwise(F.lit(0)),
     })
-    rest = parent.select(F.col(key).alias("__key"), F.lit(0).cast("long").alias("__part"), row.alias("__row"))
+    # Always 0, but computed: the optimizer would take a constant out of the shuffle's keys.
+    nil = F.pmod(F.xxhash64(key), F.lit(1)).cast("long")
+    rest = parent.select(F.col(key).alias("__key"), nil.alias("__part"), row.alias("__row"))
     found = F.coalesce("__own", "__row")
     joined = tagged.join(rest, ["__key", "__part"], "left")
     return joined.select(*child.columns, *[found.getField(c).alias(c) for c in cols])
