@@ -8,13 +8,14 @@ changed table, so shortfalls are visible instead of silent. All randomness is ke
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landframe.functions.keyed import keyed_uniform
+from landframe.functions.keyed import cut_lineage, keyed_uniform
 from landframe.operators.sampling import resample, sample_n, with_uniform
-from landframe.operators.windows import _keys, new_ids, null_safe_join, rank_by_uniform
+from landframe.operators.windows import _keys, new_ids, null_safe_join, rank_by_uniform, running_total_by_uniform
 
 
 def max_id(df: DataFrame, key: str) -> DataFrame:
@@ -195,74 +196,50 @@ def interval_draws(draws: DataFrame, intervals: DataFrame, by, x: str, lo: str,
     return j.where((F.col(x) >= F.col(lo)) & (F.col(x) < F.col(hi))).drop("__b")
 
 
-# Age bands of persons for labor participation (inclusive).
-PARTICIPATION_BANDS = ((16, 24), (25, 34), (35, 44), (45, 54), (55, 64), (65, 200))
+def draw_copies(rows: DataFrame, totals: DataFrame, by: Sequence[str], total: str, seed: int, key: str, purpose: str) -> DataFrame:
+    """``by``, ``key`` and ``copies``: how often each row stays so that its group reaches its total.
 
-
-def participation_band(age: Column) -> Column:
-    expr = None
-    for i, (lo, hi) in enumerate(PARTICIPATION_BANDS, start=1):
-        cond = age.between(lo, hi)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+    Groups above the total lose uniformly drawn rows (0 copies); in groups below it rows are
+    drawn with replacement and stay once more for each draw. ``rows`` need only the keys.
+    """
+    keys = list(by)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    groups = totals.select(*keys, F.col(total).cast("long").alias("__t")).join(counts, keys)
+    ranked = rank_by_uniform(with_uniform(rows, seed, purpose + ":remove", *keys, key), keys, "__u", key, "__rank")
+    need = groups.where(F.col("__t") > F.col("__n")).select(*keys, (F.col("__t") - F.col("__n")).alias("__add"))
+    drawn = resample(rows.select(*keys, key), need, keys, "__add", seed, key, purpose + ":clone")
+    drawn = drawn.groupBy(*keys, key).agg(F.count(F.lit(1)).alias("__more"))
+    once = F.when(F.col("__rank") <= F.col("__t"), F.lit(1)).otherwise(F.lit(0))
+    return ranked.join(groups, keys).join(drawn, [*keys, key], "left").select(
+        *keys, key, (once + F.coalesce(F.col("__more"), F.lit(0))).cast("long").alias("copies")
+    )
 
 
-def match_rates_by_swap(
-    households: DataFrame, persons: DataFrame, pairs: DataFrame, rates: DataFrame, seed: int, purpose: str = "participation"
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Swap sampled households onto donor seeds so workers per (area, band) reach target rates.
+def choose_swaps(effects: DataFrame, gaps: DataFrame, row: str, donor: str, by: Sequence[str], seed: int, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Swaps of rows for donors that bring all groups nearer to their targets, none past it.
 
-    Target workers per (large_area_id, band) = floor(persons * rate). Short bands take
-    households with a non-working member in the band whose seed has a donor with one
-    worker more; long bands take households with a worker there and a donor with one
-    fewer. Swapped households get the donor's seed and one member's worker flag
-    flipped; they keep their place. Each household is swapped at most once.
-    Returns (households, persons, report).
+    ``effects`` has a line for each group that a swap changes, by ``change``; ``gaps`` has what each
+    group still lacks (negative: has too many). In each round the swaps whose every change is
+    wanted are put in random order, and those whose running changes fit all their gaps are made.
+    The first of each order always fits, so the rounds end when no wanted swap is left. Returns
+    the (row, donor) pairs, each row at most once, and the gaps that remain.
     """
-    pe = persons.dropDuplicates(["person_id"]).join(households.select("household_id", "large_area_id"), "household_id")
-    pe = pe.withColumn("band", participation_band(F.col("age")))
-    cur = pe.where(F.col("band").isNotNull()).groupBy("large_area_id", "band").agg(
-        F.count(F.lit(1)).alias("persons"), F.sum("worker").alias("workers_before")
-    )
-    tgt = cur.join(rates, ["large_area_id", "band"]).withColumn("target", F.floor(F.col("persons") * F.col("rate")).cast("long"))
-    tgt = tgt.withColumn("gap", F.col("target") - F.col("workers_before"))
-    cand = pe.where(F.col("band").isNotNull()).groupBy("household_id", "large_area_id", "band").agg(
-        F.count_if(F.col("worker") == 0).alias("__idle"), F.count_if(F.col("worker") == 1).alias("__busy"),
-        F.min(F.when(F.col("worker") == 0, F.col("member_id"))).alias("__m_up"),
-        F.min(F.when(F.col("worker") == 1, F.col("member_id"))).alias("__m_down"),
-    )
-    seeds = households.select("household_id", "seed_id")
-    cand = cand.join(seeds, "household_id").join(tgt.select("large_area_id", "band", "gap"), ["large_area_id", "band"])
-    up = pairs.where(F.col("direction") == 1).select("seed_id", F.col("donor_seed_id").alias("__up"))
-    down = pairs.where(F.col("direction") == -1).select("seed_id", F.col("donor_seed_id").alias("__down"))
-    cand = cand.join(up, "seed_id", "left").join(down, "seed_id", "left")
-    ok = ((F.col("gap") > 0) & (F.col("__idle") > 0) & F.col("__up").isNotNull()) | (
-        (F.col("gap") < 0) & (F.col("__busy") > 0) & F.col("__down").isNotNull()
-    )
-    cand = with_uniform(cand.where(ok), seed, purpose, "household_id", "band")
-    ranked = rank_by_uniform(cand, ["large_area_id", "band"], "__u", "household_id", "__rank")
-    chosen = ranked.where(F.col("__rank") <= F.abs(F.col("gap")))
-    w = F.row_number().over(Window.partitionBy("household_id").orderBy("band"))
-    chosen = chosen.withColumn("__first", w).where(F.col("__first") == 1)
-    swap = chosen.select(
-        "household_id", "band",
-        F.when(F.col("gap") > 0, F.col("__up")).otherwise(F.col("__down")).alias("__seed"),
-        F.when(F.col("gap") > 0, F.lit(1)).otherwise(F.lit(-1)).alias("__step"),
-        F.when(F.col("gap") > 0, F.col("__m_up")).otherwise(F.col("__m_down")).alias("__member"),
-    )
-    new_h = households.join(swap.select("household_id", "__seed", "__step"), "household_id", "left").select(
-        *[F.when(F.col("__seed").isNotNull(), F.col("__seed")).otherwise(F.col("seed_id")).alias("seed_id") if c == "seed_id"
-          else (F.col("workers") + F.coalesce(F.col("__step"), F.lit(0))).cast("int").alias("workers") if c == "workers" else F.col(c)
-          for c in households.columns]
-    )
-    flip = swap.select("household_id", F.col("__member").alias("member_id"), "__step")
-    new_p = persons.dropDuplicates(["person_id"]).join(flip, ["household_id", "member_id"], "left").withColumn(
-        "worker", F.when(F.col("__step") == 1, F.lit(1)).when(F.col("__step") == -1, F.lit(0)).otherwise(F.col("worker")).cast("int")
-    ).drop("__step")
-    after = new_p.join(households.select("household_id", "large_area_id"), "household_id").withColumn("band", participation_band(F.col("age")))
-    after = after.where(F.col("band").isNotNull()).groupBy("large_area_id", "band").agg(F.sum("worker").alias("workers_after"))
-    report = tgt.join(after, ["large_area_id", "band"], "left").select(
-        "large_area_id", F.col("band").cast("int"), F.col("persons").cast("long"), F.col("workers_before").cast("long"), "target",
-        F.coalesce(F.col("workers_after"), F.lit(0)).cast("long").alias("workers_after"),
-    )
-    return new_h, new_p.select(*persons.columns), report
+    keys = list(by)
+    effects = cut_lineage(with_uniform(effects, seed, purpose, row, donor))
+    gaps, made = cut_lineage(gaps.select(*keys, "gap")), []
+    while True:
+        told = effects.join(gaps, keys)
+        wanted = (F.signum("change") == F.signum("gap")) & (F.abs("change") <= F.abs("gap"))
+        useful = told.groupBy(row, donor, "__u").agg(F.every(wanted).alias("all")).where("all")
+        one = useful.groupBy(row).agg(F.min(F.struct("__u", donor)).alias("pick")).select(row, F.col(f"pick.{donor}").alias(donor))
+        open_ = told.join(one, [row, donor]).withColumn("size", F.abs("change"))
+        run = running_total_by_uniform(open_, keys, "__u", row, "size", "run")
+        fits = run.groupBy(row, donor).agg(F.every(F.col("run") <= F.abs("gap")).alias("all")).where("all").select(row, donor)
+        fits = cut_lineage(fits)
+        if fits.isEmpty():
+            break
+        made.append(fits)
+        moved = effects.join(fits, [row, donor]).groupBy(*keys).agg(F.sum("change").alias("moved"))
+        gaps = cut_lineage(gaps.join(moved, keys, "left").select(*keys, (F.col("gap") - F.coalesce("moved", F.lit(0))).alias("gap")))
+        effects = cut_lineage(effects.join(fits.select(row), row, "left_anti"))
+    return reduce(DataFrame.unionByName, made, effects.select(row, donor).limit(0)), gaps

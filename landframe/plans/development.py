@@ -180,6 +180,11 @@ def developer_projects(spark: SparkSession, root: str, year: int = 2021, seed: i
     What a site adds is its new units less those that it replaces. Returns the new buildings;
     the changed tables are written.
     """
+    return build_housing(spark, root, new_output(spark, "developer_projects"), year, seed)
+
+
+def build_housing(spark: SparkSession, root: str, out: str, year: int = 2021, seed: int = SEED) -> DataFrame:
+    """The work of ``developer_projects``, with the changed tables in ``out``."""
     p, b, costs = tables(spark, root, "parcels", "buildings", "construction_costs")
     gap = housing_supply_gap(spark, root, year).where(F.col("gap") > 0).select("city_id", "gap")
     now = b.groupBy("parcel_id").agg(F.sum("residential_units").alias("__now"))
@@ -188,7 +193,7 @@ def developer_projects(spark: SparkSession, root: str, year: int = 2021, seed: i
     sites = sites.join(gap, "city_id").withColumn("__k", -F.log(keyed_uniform(seed, f"develop:{year}", "parcel_id")) / F.col("profit"))
     sites = running_total_by_order(sites, "city_id", "__k", "parcel_id", "net_units", "__before", exclusive=True)
     new = with_type_and_id(sites.where(F.col("__before") < F.col("gap")), b, p, year, seed)
-    built = write_built(spark, root, new_output(spark, "developer_projects"), new, year)
+    built = write_built(spark, root, out, new, year)
     return built.select("building_id", "parcel_id", "city_id", "building_type_id", F.col("units").cast("int").alias("residential_units"),
                         "net_units", "net_sqft", "profit", F.lit(int(year)).alias("year_built"))
 
@@ -222,7 +227,12 @@ def nonresidential_projects(spark: SparkSession, root: str, year: int = 2021, va
 
     Returns the sites taken; the changed tables are written.
     """
+    return build_workplaces(spark, root, new_output(spark, "nonresidential_projects"), year, vacancy, seed)
+
+
+def build_workplaces(spark: SparkSession, root: str, out: str, year: int = 2021, vacancy: float = 0.1, seed: int = SEED) -> DataFrame:
+    """The work of ``nonresidential_projects``, with the changed tables in ``out``."""
     p, b, j, costs = tables(spark, root, "parcels", "buildings", "jobs", "construction_costs")
     new = with_type_and_id(nonresidential_sites(p, b, j, costs, vacancy), b, p, year, seed)
-    built = write_built(spark, root, new_output(spark, "nonresidential_projects"), new, year)
+    built = write_built(spark, root, out, new, year)
     return built.select("parcel_id", "large_area_id", "form", "net_sqft", "net_spaces")

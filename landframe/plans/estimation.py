@@ -7,6 +7,9 @@ an information matrix per segment, and only those small matrices reach the drive
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 from landframe.functions.keyed import cut_lineage
 from landframe.operators import fitting, sampling
 from landframe.operators.windows import standardize
-from landframe.plans._io import tables
+from landframe.plans._io import output_folder, tables
 from landframe.plans.transitions import choice_sample
+from landframe.sources.published import publish, published
 
 SEED = 271828
 HOUSEHOLD_TERMS = ("ln_units", "stories", "age", "ln_land_area", "ln_price", "ln_income_x_ln_price", "persons_x_ln_units")
@@ -28,7 +32,7 @@ def _ln1p(c: str) -> F.Column:
     return F.log1p(F.greatest(fitting.clean_feature(c), F.lit(0.0)))
 
 
-def _building_features(buildings: DataFrame, year: int = 2020) -> DataFrame:
+def building_features(buildings: DataFrame, year: int = 2020) -> DataFrame:
     age = F.when(F.col("year_built").isNull() | (F.col("year_built") == 0), F.lit(0)).otherwise(F.lit(year) - F.col("year_built"))
     return buildings.select(
         "building_id",
@@ -42,6 +46,11 @@ def _building_features(buildings: DataFrame, year: int = 2020) -> DataFrame:
     )
 
 
+def _scaled(terms: Sequence[str]) -> list[F.Column]:
+    """Standardized terms under their names, and the terms as they were."""
+    return [F.col(f"z_{t}").alias(t) for t in terms] + [F.col(t).alias(f"raw_{t}") for t in terms]
+
+
 def household_design(spark: SparkSession, root: str, per_area: int = 1000, alternatives: int = 50, seed: int = SEED) -> DataFrame:
     """Sampled households with their chosen and 49 sampled buildings, features standardized per area."""
     h, b = tables(spark, root, "households", "buildings")
@@ -49,13 +58,13 @@ def household_design(spark: SparkSession, root: str, per_area: int = 1000, alter
     pairs = pairs.where(F.col("segment").isNotNull())
     hh = h.select("household_id", F.log1p(F.greatest(F.col("income"), F.lit(0)).cast("double")).alias("ln_income"),
                   F.coalesce(F.col("persons"), F.lit(0)).cast("double").alias("persons"))
-    d = pairs.join(_building_features(b), "building_id").join(hh, "household_id")
+    d = pairs.join(building_features(b), "building_id").join(hh, "household_id")
     d = d.withColumn("ln_income_x_ln_price", F.col("ln_income") * F.col("ln_price")).withColumn(
         "persons_x_ln_units", F.col("persons") * F.col("ln_units")
     )
     d = d.select(F.col("segment").cast("long").alias("segment"), F.col("household_id").alias("chooser"), "building_id", "chosen", *HOUSEHOLD_TERMS)
     z = standardize(d, list(HOUSEHOLD_TERMS), "segment", ddof=1, prefix="z_")
-    z = z.select("segment", "chooser", "building_id", "chosen", *[F.col(f"z_{t}").alias(t) for t in HOUSEHOLD_TERMS])
+    z = z.select("segment", "chooser", "building_id", "chosen", *_scaled(HOUSEHOLD_TERMS))
     # Dealt by chooser, as the fit needs each chooser's alternatives together.
     return cut_lineage(z.repartition("segment", "chooser"))
 
@@ -72,11 +81,11 @@ def job_design(spark: SparkSession, root: str, per_segment: int = 200, alternati
     ch = sampling.sample_n(jobs, "segment", per_segment, seed, "job_id", "job_choosers")
     pairs = sampling.sample_alternatives(ch, pool, "large_area_id", alternatives, seed, "job_id", "building_id", "building_id", "job_alternatives")
     pairs = pairs.join(ch.select("job_id", "segment"), "job_id")
-    d = pairs.join(_building_features(b), "building_id").select(
+    d = pairs.join(building_features(b), "building_id").select(
         "segment", F.col("job_id").alias("chooser"), "building_id", "chosen", *JOB_TERMS
     )
     z = standardize(d, list(JOB_TERMS), "segment", ddof=1, prefix="z_")
-    z = z.select("segment", "chooser", "building_id", "chosen", *[F.col(f"z_{t}").alias(t) for t in JOB_TERMS])
+    z = z.select("segment", "chooser", "building_id", "chosen", *_scaled(JOB_TERMS))
     return cut_lineage(z.repartition("segment", "chooser"))
 
 
@@ -210,14 +219,37 @@ def _coefficients(results: DataFrame) -> DataFrame:
     return results.where(F.col("kind") == "coef").select(*[f.split()[0] for f in COEF_SCHEMA.split(", ")])
 
 
+def _store(spark: SparkSession, root: str, kind: str) -> str:
+    """Where the fitted models of one kind for the tables in ``root`` are kept."""
+    return f"{output_folder(spark)}/location_models/{kind}-{crc32(root.encode()):08x}"
+
+
+def fit_and_store(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Fit the location models of ``kind`` (households or jobs), one for each segment, and make them the current ones.
+
+    ``scale`` is the deviation by which a term was divided for the fit.
+    """
+    make, terms = {"households": (household_design, HOUSEHOLD_TERMS), "jobs": (job_design, JOB_TERMS)}[kind]
+    design = make(spark, root)
+    spread = design.groupBy("segment").agg(*[F.stddev_samp(f"raw_{t}").alias(t) for t in terms])
+    scales = spread.unpivot("segment", list(terms), "term", "scale")
+    return publish(_coefficients(estimate(design, terms)).join(scales, ["segment", "term"]), _store(spark, root, kind))
+
+
+def location_models(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """The stored location models of ``kind``; they are fitted only if none are stored yet."""
+    stored = published(spark, _store(spark, root, kind))
+    return fit_and_store(spark, root, kind) if stored is None else stored
+
+
 def household_location_choice_estimation(spark: SparkSession, root: str) -> DataFrame:
-    """Fitted household location-choice terms and coefficients per large area."""
-    return _coefficients(estimate(household_design(spark, root), HOUSEHOLD_TERMS))
+    """Fit and store household location-choice models: terms and coefficients per large area."""
+    return fit_and_store(spark, root, "households")
 
 
 def job_location_choice_estimation(spark: SparkSession, root: str) -> DataFrame:
-    """Fitted job location-choice coefficients per (sector, large area); segment = sector * 100000 + area."""
-    return _coefficients(estimate(job_design(spark, root), JOB_TERMS))
+    """Fit and store job location-choice models per (sector, large area); segment = sector * 100000 + area."""
+    return fit_and_store(spark, root, "jobs")
 
 
 def screen_choice_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -235,8 +267,8 @@ def eliminate_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_term_usage(spark: SparkSession, root: str) -> DataFrame:
-    """How many fitted household and job location models use each term, most used first."""
-    h = household_location_choice_estimation(spark, root).select("term", F.lit("households").alias("model"), "segment")
-    j = job_location_choice_estimation(spark, root).select("term", F.lit("jobs").alias("model"), "segment")
+    """How many stored household and job location models use each term, most used first."""
+    h = location_models(spark, root, "households").select("term", F.lit("households").alias("model"), "segment")
+    j = location_models(spark, root, "jobs").select("term", F.lit("jobs").alias("model"), "segment")
     u = h.unionByName(j)
     return u.groupBy("term").agg(F.countDistinct("model", "segment").alias("models")).orderBy(F.desc("models"), "term")

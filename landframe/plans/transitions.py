@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import keyed_uniform
 from landframe.operators import clean, controls, reports, sampling
 from landframe.operators.allocate import assign_units
 from landframe.operators.geography import building_places, is_unplaced
-from landframe.operators.joins import band_join, lookup, vacant_units
+from landframe.operators.joins import lookup, vacant_units
 from landframe.operators.sampling import exact_share_count
 from landframe.operators.windows import running_total_by_order
 from landframe.plans._io import new_output, tables
-from landframe.plans.choice import fit_choice_model
 
 SEED = 271828
 
@@ -113,8 +112,10 @@ def top_up_units(spark: SparkSession, root: str, year: int = 2021, margin: float
 
 
 def top_up_housing_units(spark: SparkSession, root: str, year: int = 2021, margin: float = 1.1, seed: int = SEED) -> DataFrame:
-    """Per city short of units: the gap, units added and eligible existing units."""
-    return top_up_units(spark, root, year, margin, seed)[1]
+    """Write the buildings with raised units; per city short of units: the gap, units added and eligible existing units."""
+    raised, report = top_up_units(spark, root, year, margin, seed)
+    raised.write.parquet(f"{new_output(spark, 'top_up_housing_units')}/buildings.parquet")
+    return report
 
 
 def repair_unplaced_locations(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -266,77 +267,6 @@ def assign_with_capacity(spark: SparkSession, root: str, seed: int = SEED) -> Da
     return out.select("household_id", "large_area_id", F.coalesce(F.col("building_id"), F.lit(-1)).cast("long").alias("building_id_out"))
 
 
-
-CONTROL_BOUNDS = ("age_of_head", "persons", "children", "cars", "workers", "income")
-
-
-def transition_households(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Households cloned or removed to each control segment's total, persons following.
-
-    Each household belongs to the lowest control row of the year it fits (inclusive
-    bounds, -1 open). Clones are unplaced, get new ids, and copies of the source's
-    persons with new person ids; persons of removed households are dropped.
-    Returns (households, persons, report).
-    """
-    h, pe, c = tables(spark, root, "households", "persons", "household_controls")
-    ctl = c.where(F.col("year") == year)
-    ctl = ctl.withColumn("__rule", F.row_number().over(Window.orderBy(*[f.name for f in ctl.schema.fields])))
-    matched = band_join(h.select("household_id", "large_area_id", "race_id", *CONTROL_BOUNDS), ctl, ["large_area_id", "race_id"], CONTROL_BOUNDS, "__rule")
-    rule = matched.groupBy("household_id").agg(F.min("__r___rule").alias("__rule"))
-    hr = h.join(rule, "household_id", "left")
-    totals = ctl.select("__rule", F.col("total_number_of_households").alias("total"))
-    out, report = controls.match_totals(hr, totals, ["__rule"], "total", seed, "household_id", purpose=f"households:{year}", keep_source=True)
-    kept_p = pe.dropDuplicates().join(out.where(F.col("source_id").isNull()).select("household_id"), "household_id", "left_semi")
-    clones = out.where(F.col("source_id").isNotNull()).select("household_id", F.col("source_id").alias("__src"))
-    copies = pe.dropDuplicates().withColumnRenamed("household_id", "__src").join(clones, "__src").drop("__src")
-    copies = controls.clone_with_new_ids(copies.withColumnRenamed("person_id", "__old"), pe, "person_id", seed, f"persons:{year}", ["household_id", "__old"])
-    persons = kept_p.unionByName(copies.select(*pe.columns))
-    seg = ctl.select("__rule", "large_area_id", "race_id", "age_of_head_min", "age_of_head_max", "persons_min", "persons_max")
-    rep = seg.join(report, "__rule").drop("__rule")
-    return out.drop("__rule", "source_id"), persons, rep
-
-
-def household_transition(spark: SparkSession, root: str, year: int = 2021, seed: int = SEED) -> DataFrame:
-    """Per household control segment of the year: wanted, before, achieved and short."""
-    return transition_households(spark, root, year, seed)[2]
-
-
-JOB_SPACE_SQFT = 400
-
-
-def annual_location_assignment(spark: SparkSession, root: str, seed: int = SEED, year: int = 2021) -> DataFrame:
-    """Unplaced households and jobs placed by logit choice over sampled vacant units of their area.
-
-    Household utility uses coefficients fitted on the chooser-alternative pairs (stories,
-    ln units); jobs prefer larger floor space. No building receives more households than
-    its vacant units or more jobs than its free job spaces (400 sqft each).
-    """
-    h, j, b, p = tables(spark, root, "households", "jobs", "buildings", "parcels")
-    coefs = {r.term: r.coef for r in fit_choice_model(spark, root).collect()}
-    areas = building_places(b, p, ["large_area_id"])
-    h_util = b.select("building_id", (F.lit(coefs.get("stories", 0.0)) * F.coalesce(F.col("stories"), F.lit(0)).cast("double")
-                                      + F.lit(coefs.get("ln_units", 0.0)) * F.log1p(F.coalesce(F.col("residential_units"), F.lit(0)).cast("double"))).alias("utility"))
-    h_vac = vacant_units(b, h).where(F.col("vacant") > 0).join(areas, "building_id")
-    h_ch = h.where(is_unplaced() & F.col("large_area_id").isNotNull()).select(F.col("household_id").alias("agent_id"), "large_area_id")
-    hh = assign_units(h_ch, h_vac, "large_area_id", "agent_id", seed, utility=h_util).withColumn("agent", F.lit("households"))
-    jobs = j.dropDuplicates(["job_id"])
-    used = jobs.where(~is_unplaced()).groupBy("building_id").agg(F.count(F.lit(1)).alias("__used"))
-    spaces = b.where(F.col("sp_filter") != -1).select("building_id", F.floor(F.col("non_residential_sqft") / JOB_SPACE_SQFT).alias("__cap"))
-    j_vac = spaces.join(used, "building_id", "left").select(
-        "building_id", (F.col("__cap") - F.coalesce(F.col("__used"), F.lit(0))).cast("int").alias("vacant")
-    ).where(F.col("vacant") > 0).join(areas, "building_id")
-    j_util = b.select("building_id", F.log1p(F.coalesce(F.col("non_residential_sqft"), F.lit(0)).cast("double")).alias("utility"))
-    j_ch = jobs.where(is_unplaced() & F.col("large_area_id").isNotNull() & (F.col("home_based_status") == 0)).select(
-        F.col("job_id").alias("agent_id"), "large_area_id"
-    )
-    jj = assign_units(j_ch, j_vac, "large_area_id", "agent_id", seed, utility=j_util).withColumn("agent", F.lit("jobs"))
-    placed = hh.unionByName(jj)
-    todo = h_ch.withColumn("agent", F.lit("households")).unionByName(j_ch.withColumn("agent", F.lit("jobs")))
-    out = todo.join(placed, ["agent", "agent_id"], "left")
-    return out.select("agent", "agent_id", "large_area_id", F.coalesce(F.col("building_id"), F.lit(-1)).cast("long").alias("building_id_out"),
-                      F.lit(int(year)).alias("year"))
-
-
 def seed_signatures(households: DataFrame, persons: DataFrame) -> DataFrame:
     """Per survey seed: size, race, head-age bin, children, workers, income quartile and
     the sorted multiset of its members' age bins (from the seed's first household)."""

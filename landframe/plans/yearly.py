@@ -3,21 +3,22 @@ indicators by geography, base-year preparation and year snapshots."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe.functions.columns import is_non_finite
-from landframe.functions.keyed import checkpoint_dir
 from landframe.operators.allocate import allocate_quota
 from landframe.operators.checks import check_levels
 from landframe.operators.geography import building_places, is_unplaced, per_building, roll_up
 from landframe.operators.reports import household_figures, publication_views
 from landframe.operators.windows import lagged_trend
-from landframe.plans._io import new_output, tables
+from landframe.plans._io import new_output, output_folder, tables
 from landframe.sources import snapshots
 from landframe.sources.delimited import export_delimited
+from landframe.sources.published import publish, published
 from landframe.sources.tables import RECORD_TABLES, SCHEMAS, read_table
 
 
@@ -353,15 +354,20 @@ def prepare_base_year(spark: SparkSession, root: str, store: str, year: int = 20
     return report
 
 
-def snapshot_tables(spark: SparkSession, root: str, store: str, year: int = 2020) -> DataFrame:
-    """Save every record table as the snapshot of ``year`` and report the rows written."""
-    for t in RECORD_TABLES:
-        snapshots.write_snapshot(read_table(spark, root, t), store, t, year)
-    return snapshots.table_counts(spark, store, RECORD_TABLES, year)
+def save_year(spark: SparkSession, root: str | Mapping[str, DataFrame], year: int) -> DataFrame:
+    """Save every record table as the snapshot of ``year``, replacing only that year; rows of each table."""
+    counts = []
+    for name, df in zip(RECORD_TABLES, tables(spark, root, *RECORD_TABLES)):
+        saved = publish(df.withColumn("year", F.lit(int(year))), f"{output_folder(spark)}/snapshots/{name}", str(year))
+        counts.append(saved.agg(F.lit(name).alias("table_name"), F.lit(int(year)).alias("year"), F.count("*").alias("rows_written")))
+    return reduce(DataFrame.unionByName, counts)
 
 
-def snapshot_tables_by_year(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
-    """Snapshot the record tables into a fresh store under the session's checkpoint folder."""
-    store = f"{checkpoint_dir(spark).rstrip('/')}/snapshots-{uuid.uuid4().hex}"
-    return snapshot_tables(spark, root, store, year)
+def saved_year(spark: SparkSession, name: str, year: int) -> DataFrame | None:
+    """A record table as last saved for ``year``."""
+    return published(spark, f"{output_folder(spark)}/snapshots/{name}", str(year))
 
+
+def snapshot_tables_by_year(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Save the record tables as the year's snapshot in the session's output folder."""
+    return save_year(spark, root, year)

@@ -77,14 +77,4 @@ def table_counts(spark: SparkSession, store: str, tables: Sequence[str], year: i
     return out
 
 
-def save_model(coefs: DataFrame, path: str) -> None:
-    """Store a coefficient table (segment, term, coef and fit statistics) as Parquet."""
-    coefs.write.mode("overwrite").parquet(path)
-
-
-def load_model(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored coefficient table."""
-    return spark.read.parquet(path)
-
-
-__all__ = ["write_snapshot", "read_snapshot", "read_year", "latest_snapshot", "merge_snapshots", "table_counts", "save_model", "load_model"]
+__all__ = ["write_snapshot", "read_snapshot", "read_year", "latest_snapshot", "merge_snapshots", "table_counts"]

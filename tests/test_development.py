@@ -3,21 +3,10 @@
 import numpy as np
 import pytest
 
-from landframe.plans import development, transitions
+from landframe.plans import development, locations, transitions
 from tests.conftest import SF, SMALL, duck
 
 
-def test_household_transition_meets_totals_and_persons_follow(spark):
-    h, pe, rep = transitions.transition_households(spark, SF)
-    r = rep.toPandas()
-    assert ((r.before == 0) | (r.achieved == r.wanted)).all()
-    hh = h.toPandas()
-    assert hh.household_id.is_unique
-    people = pe.toPandas()
-    assert people.person_id.is_unique
-    assert set(people.household_id) <= set(hh.household_id)
-
-
 @pytest.fixture()
 def written(spark, tmp_path):
     """Reads a table as the last run of a job wrote it."""
@@ -74,14 +63,15 @@ def test_projects_stop_once_gap_is_covered(spark, written):
 
 
 def test_annual_assignment_respects_capacity(spark):
-    out = transitions.annual_location_assignment(spark, SF).toPandas()
+    out = locations.annual_location_assignment(spark, SF).toPandas()
     hh = out[(out.agent == "households") & (out.building_id_out != -1)]
     vac = duck(SF, """WITH occ AS (SELECT building_id, count(*) n FROM households GROUP BY 1)
         SELECT b.building_id, b.residential_units - coalesce(occ.n, 0) v FROM buildings b LEFT JOIN occ ON b.building_id = occ.building_id
         WHERE b.sp_filter = 0 AND b.hu_filter = 0""").set_index("building_id").v
     for b, n in hh.groupby("building_id_out").size().items():
         assert n <= vac[b]
-    jb = out[(out.agent == "jobs") & (out.building_id_out != -1)]
+    at_home = duck(SF, "SELECT DISTINCT job_id FROM jobs WHERE home_based_status = 1").job_id
+    jb = out[(out.agent == "jobs") & (out.building_id_out != -1) & ~out.agent_id.isin(at_home)]
     space = duck(SF, """WITH u AS (SELECT building_id, count(DISTINCT job_id) n FROM jobs WHERE building_id <> -1 GROUP BY 1)
         SELECT b.building_id, floor(b.non_residential_sqft / 400) - coalesce(u.n, 0) v FROM buildings b LEFT JOIN u ON b.building_id = u.building_id
         WHERE b.sp_filter <> -1""").set_index("building_id").v

@@ -5,16 +5,17 @@ import os
 
 import pytest
 
-from landframe.plans import agents, choice, targets, transitions, yearly, zones
+from landframe.plans import agents, choice, households, targets, transitions, yearly, zones
 from tests.conftest import SMALL
 
 JOBS = {
     transitions.employment_transition: [""], transitions.group_quarters_scaling: [""],
     agents.dedupe_agent_records: ["persons.parquet", "jobs.parquet"], choice.fit_price_lasso: ["coefficients.parquet", "skipped_segments.parquet"],
-    targets.publish_city_table: [""], targets.normalize_edit_transactions: ["edit_transactions.parquet", "edit_transactions_quarantine.parquet"],
+    targets.normalize_edit_transactions: ["edit_transactions.parquet", "edit_transactions_quarantine.parquet"],
     yearly.scheduled_building_additions: ["buildings.parquet"], yearly.geography_indicators: ["indicators", "level_differences"],
     yearly.scheduled_demolitions: ["buildings.parquet", "households.parquet", "jobs.parquet", "parcels.parquet", "dropped_buildings.parquet"],
-    yearly.base_year_preparation: ["load_report", "quarantine/persons"],
+    yearly.base_year_preparation: ["load_report", "quarantine/persons"], transitions.top_up_housing_units: ["buildings.parquet"],
+    households.household_transition: ["households.parquet", "persons.parquet"],
 }
 
 
