@@ -119,19 +119,18 @@ def _least_costs(links: dict, source: int, limit: float) -> dict:
 
 
 def _search_tiles(edges: DataFrame, sources: DataFrame, max_cost: float, found, schema: str) -> DataFrame:
-    """``found(source row, costs, edges of the tile)`` for every source, as one frame per tile.
+    """``found(sources, edges, links)`` for every tile: its sources, the edges in their reach, and (node, cost) by start node.
 
     Tiles keep a fixed number of partitions, because their cost is search work and not bytes.
     """
     at, near = _tiled(edges, sources, max_cost)
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = float(max_cost)
 
     def search(here: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
         links: dict = {}
         for a, b, cost in zip(roads["src"].tolist(), roads["dst"].tolist(), roads["cost"].tolist()):
             links.setdefault(a, []).append((b, cost))
-        return found(here, roads, (_least_costs(links, s, limit) for s in here["node"].tolist()))
+        return found(here, roads, links)
 
     tiles = ["cx", "cy"]
     left, right = at.repartition(parts, *tiles).groupBy(*tiles), near.repartition(parts, *tiles).groupBy(*tiles)
@@ -150,9 +149,10 @@ def reachable(edges: DataFrame, sources: DataFrame, max_cost: float) -> DataFram
     """
     starts = sources.select(F.col("node").cast("long").alias("node")).distinct()
 
-    def pairs(here: pd.DataFrame, roads: pd.DataFrame, searches) -> pd.DataFrame:
+    def pairs(here: pd.DataFrame, roads: pd.DataFrame, links: dict) -> pd.DataFrame:
         source, node, cost = [], [], []
-        for s, best in zip(here["node"].tolist(), searches):
+        for s in here["node"].tolist():
+            best = _least_costs(links, s, max_cost)
             source.append(np.full(len(best), s, dtype="int64"))
             node.append(np.fromiter(best.keys(), dtype="int64", count=len(best)))
             cost.append(np.fromiter(best.values(), dtype="float64", count=len(best)))
@@ -173,9 +173,9 @@ def sums_within(edges: DataFrame, sources: DataFrame, values: DataFrame, value_c
     starts = sources.select(F.col("node").cast("long").alias("node")).distinct().join(worth, "node", "left").fillna(0.0, subset=value_cols)
     valued = edges.join(worth.withColumnRenamed("node", "dst"), "dst", "left").fillna(0.0, subset=value_cols)
 
-    def totals(here: pd.DataFrame, roads: pd.DataFrame, searches) -> pd.DataFrame:
+    def totals(here: pd.DataFrame, roads: pd.DataFrame, links: dict) -> pd.DataFrame:
         known = {n: v for part, key in ((roads, "dst"), (here, "node")) for n, *v in part[[key, *value_cols]].itertuples(index=False)}
-        rows = [[sum(column) for column in zip(*(known[n] for n in best))] for best in searches]
+        rows = [[sum(column) for column in zip(*(known[n] for n in _least_costs(links, s, max_cost)))] for s in here["node"].tolist()]
         out = pd.DataFrame(rows, columns=value_cols, dtype="float64")
         out.insert(0, "source", here["node"].to_numpy())
         return out
@@ -199,17 +199,44 @@ def weighted_access(od: DataFrame, values: DataFrame, value: str, beta: float, c
     return s.select("from_zone_id", F.when(F.col("__s") > 0, F.log(F.col("__s"))).alias(out))
 
 
-def nearest_k(reach_to: DataFrame, pois: DataFrame, k: int, max_cost: float) -> DataFrame:
-    """Per (node, category): the k nearest points of interest by cost, then id; rank 1 nearest.
+def nearest_k(edges: DataFrame, pois: DataFrame, k: int, max_cost: float) -> DataFrame:
+    """Per (node, category): the k points of interest with the least cost to get there, then the lowest id; rank 1 nearest.
 
-    ``reach_to`` has (source = poi node, node, cost) computed on reversed edges, i.e.
-    the cost from ``node`` to the point of interest's node.
+    ``pois`` has ``poi_id``, ``category`` and ``node``. All of them spread out together over the
+    reversed edges, and a node passes on only the k nearest of each category, so no pairs beyond
+    k arise. Points on nodes without edges are near to those nodes alone.
     """
-    j = reach_to.where(F.col("cost") <= F.lit(max_cost)).join(
-        pois.select(F.col("node").alias("source"), "category", "poi_id"), "source", "inner"
+    back = reversed_edges(edges)
+    ends = back.select(F.col("dst").alias("node"), F.col("to_x").alias("x"), F.col("to_y").alias("y")).unionByName(
+        back.select(F.col("src").alias("node"), F.col("from_x").alias("x"), F.col("from_y").alias("y"))
+    ).groupBy("node").agg(F.min("x").alias("x"), F.min("y").alias("y"))
+    here = ends.join(pois, "node").select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("cost"), F.col("x").alias("from_x"), F.col("y").alias("from_y"),
+        F.col("x").alias("to_x"), F.col("y").alias("to_y"), "category", "poi_id",
     )
-    w = Window.partitionBy("node", "category").orderBy("cost", "poi_id")
-    return j.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("node", "category", "rank", "poi_id", "cost")
+    roads = back.unionByName(here, allowMissingColumns=True)
+
+    def spread(nodes: pd.DataFrame, edges_here: pd.DataFrame, links: dict) -> pd.DataFrame:
+        starts = edges_here[edges_here["category"].notna()]
+        heap = [(0.0, int(p), c, n) for p, c, n in zip(starts["poi_id"], starts["category"], starts["src"].tolist())]
+        heapq.heapify(heap)
+        near: dict = {}
+        while heap:
+            cost, poi, category, node = heapq.heappop(heap)
+            known = near.setdefault((node, category), {})
+            if len(known) < k and poi not in known:
+                known[poi] = cost
+                for other, step in links.get(node, ()):
+                    if cost + step <= max_cost:
+                        heapq.heappush(heap, (cost + step, poi, category, other))
+        wanted = set(nodes["node"].tolist())
+        rows = [(n, c, i, p, cost) for (n, c), known in near.items() if n in wanted for i, (p, cost) in enumerate(known.items(), 1)]
+        return pd.DataFrame(rows, columns=["node", "category", "rank", "poi_id", "cost"])
+
+    found = _search_tiles(roads, ends.select("node"), max_cost, spread, "node long, category string, rank int, poi_id long, cost double")
+    alone = pois.join(ends, "node", "left_anti")
+    ranked = alone.withColumn("rank", F.row_number().over(Window.partitionBy("node", "category").orderBy("poi_id"))).where(F.col("rank") <= k)
+    return found.unionByName(ranked.withColumn("cost", F.lit(0.0)).select("node", "category", "rank", "poi_id", "cost"))
 
 
 def clip_nodes(nodes: DataFrame, box: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from landframe.operators import network
 from landframe.operators.geography import building_places, roll_up_all
 from landframe.operators.reports import household_figures, job_figures
-from landframe.plans._io import tables
+from landframe.plans._io import new_output, tables
+from landframe.plans.zones import zone_composition_features
 
 WALK_HORIZON = 26_500.0
 WALK_RADIUS = 2_640.0
@@ -87,16 +88,19 @@ def drive_accessibility(spark: SparkSession, root: str, radius: float = DRIVE_RA
     return out.select("parcel_id", jobs.alias("drv_jobs_30min"), F.log(F.lit(1.0) + jobs).alias("drv_log_sum_30min_jobs"))
 
 
-def nearest_amenities(pois: DataFrame, links: DataFrame, k: int = 5, horizon: float = WALK_HORIZON) -> DataFrame:
-    """Per walk node and category: the k nearest amenities by walking cost (rank 1 nearest).
+AMENITIES = {61: "grocery", 71: "civic"}
 
-    ``pois`` has (poi_id, category, node). Costs are from a node to an amenity, so reach
-    runs outward from the amenity nodes over reversed links: only amenity nodes start.
-    """
-    reverse = network.reversed_edges(network.network_edges(links, "walk"))
-    sources = pois.select("node").distinct()
-    reach = network.reachable(reverse, sources, horizon)
-    return network.nearest_k(reach, pois, k, horizon)
+
+def nearest_amenities(spark: SparkSession, root: str, k: int = 5, horizon: float = WALK_HORIZON) -> DataFrame:
+    """Per walk node and category: the k nearest amenities by walking cost, rank 1 nearest."""
+    b, p, links = tables(spark, root, "buildings", "parcels", "road_links")
+    kind = F.create_map(*[F.lit(x) for pair in AMENITIES.items() for x in pair])
+    built = b.where(F.col("building_type_id").isin(*AMENITIES)).join(p.select("parcel_id", "nodeid_walk"), "parcel_id")
+    pois = built.where("nodeid_walk IS NOT NULL").select(
+        F.col("building_id").alias("poi_id"), kind[F.col("building_type_id")].alias("category"), F.col("nodeid_walk").alias("node")
+    )
+    near = network.nearest_k(network.network_edges(links, "walk"), pois, k, horizon)
+    return near.select(F.col("node").alias("node_id"), "category", "rank", F.col("poi_id").alias("building_id"), "cost")
 
 
 def _zone_values(spark: SparkSession, root: str) -> DataFrame:
@@ -149,3 +153,52 @@ def road_junctions(spark: SparkSession, root: str) -> DataFrame:
     (links,) = tables(spark, root, "road_links")
     nodes = network.network_nodes(links, "walk").unionByName(network.network_nodes(links, "drive"))
     return network.junctions(links, _cell_size(nodes))
+
+
+FEATURES = (
+    "mean_zonal_hhsize", "mode_income_quartile", "ln_empden", "far", "jobs_within_30_min", "transit_jobs_50min", "zones_logsum_jobs",
+    "zones_logsum_pop", "walk_jobs_2640", "walk_ave_income_2640", "drv_log_sum_30min_jobs", "walk_nearest_grocery",
+)
+
+
+def building_features(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Neighbourhood, travel and access figures of every building, from its parcel and zone.
+
+    Figures are joined parcel by parcel, so buildings on one parcel differ only in their age. What
+    has no match is null.
+    """
+    b, p = tables(spark, root, "buildings", "parcels")
+    grocery = nearest_amenities(spark, root, 1).where("category = 'grocery'").select(
+        F.col("node_id").alias("nodeid_walk"), F.col("cost").alias("walk_nearest_grocery")
+    )
+    land = p.select("parcel_id", "zone_id", "city_id", "large_area_id", "nodeid_walk")
+    for figures, key in (
+        (zone_composition_features(spark, root), "zone_id"), (jobs_within_travel_time(spark, root), "zone_id"),
+        (job_logsum_access(spark, root), "zone_id"), (walk_accessibility(spark, root), "parcel_id"),
+        (drive_accessibility(spark, root), "parcel_id"), (grocery, "nodeid_walk"),
+    ):
+        land = land.join(figures, key, "left")
+    age = F.when((F.col("year_built") > 0) & (F.col("year_built") <= year), F.lit(year) - F.col("year_built"))
+    return b.select("building_id", "parcel_id", age.cast("int").alias("building_age")).join(land, "parcel_id", "left").select(
+        "building_id", "zone_id", "city_id", "large_area_id", "building_age", *FEATURES
+    )
+
+
+def building_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the features of all buildings and a report on them; return the features as written.
+
+    The report has, for each column, its share of nulls and whether it is constant or mostly null.
+    """
+    out = new_output(spark, "building_feature_table")
+    building_features(spark, root).write.parquet(f"{out}/features.parquet")
+    features = spark.read.parquet(f"{out}/features.parquet")
+    columns = [c for c in features.columns if c != "building_id"]
+    told = features.agg(F.count("*").alias("n"), *[F.struct(F.count(c).alias("known"), (F.min(c) < F.max(c)).alias("varies")).alias(c) for c in columns])
+    report = told.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(c).alias("feature"), F.try_divide(F.col("n") - F.col(f"{c}.known"), F.col("n")).alias("null_share"),
+            (~F.coalesce(F.col(f"{c}.varies"), F.lit(False))).alias("constant"), (2 * F.col(f"{c}.known") < F.col("n")).alias("mostly_null"),
+        ) for c in columns
+    ])).alias("x")).select("x.*")
+    report.write.parquet(f"{out}/report.parquet")
+    return features

@@ -1,14 +1,10 @@
-"""Nearest amenities against a brute-force Dijkstra over reversed walk links."""
+"""Nearest amenities against a brute-force Dijkstra over reversed walk links, and the feature table built on them."""
 
 import heapq
 import math
-import os
 
-from _checks.landframe import stand_ins
-from _checks.tests.conftest import DATA_DIR
-from tests.conftest import duck
-
-SMALL = os.path.join(DATA_DIR, "sf0.001")
+from landframe.plans import access, zones
+from tests.conftest import SMALL, duck
 
 
 def test_nearest_amenities_match_dijkstra(spark):
@@ -37,9 +33,27 @@ def test_nearest_amenities_match_dijkstra(spark):
     for (v, cat), lst in best.items():
         for rank, (d, bid) in enumerate(sorted(lst)[:5], start=1):
             want[(v, cat, rank)] = (bid, d)
-    got = stand_ins.nearest_amenities(spark, SMALL).toPandas()
+    got = access.nearest_amenities(spark, SMALL).toPandas()
     assert len(got) == len(want)
     for r in got.itertuples():
         bid, d = want[(r.node_id, r.category, r.rank)]
         assert math.isclose(r.cost, d, rel_tol=1e-9)
         assert r.building_id == bid or math.isclose(r.cost, d, rel_tol=1e-12)
+
+
+def test_features_follow_parcel_and_zone(spark):
+    got = access.building_feature_table(spark, SMALL).toPandas().set_index("building_id").sort_index()
+    b = duck(SMALL, "SELECT building_id, parcel_id, year_built FROM buildings").merge(duck(SMALL, "SELECT parcel_id, zone_id, nodeid_walk FROM parcels"), how="left")
+    b = b.set_index("building_id").sort_index()
+    assert (got.index == b.index).all()
+    near = access.nearest_amenities(spark, SMALL, 1).where("category = 'grocery'").toPandas().set_index("node_id").cost
+    parts = [(zones.zone_composition_features(spark, SMALL), "zone_id"), (access.jobs_within_travel_time(spark, SMALL), "zone_id"), (access.walk_accessibility(spark, SMALL), "parcel_id")]
+    want = {"walk_nearest_grocery": b.nodeid_walk.map(near)}
+    for figures, key in parts:
+        table = figures.toPandas().set_index(key)
+        want |= {c: b[key].map(table[c]) for c in table.columns if c in got.columns}
+    assert len(want) == 9
+    for name, values in want.items():
+        assert ((got[name] - values).abs().fillna(0) < 1e-9).all() and (got[name].isna() == values.isna()).all(), name
+    known = b.year_built.between(1, 2020)
+    assert got.building_age.isna().eq(~known).all() and (got.building_age[known] == 2020 - b.year_built[known]).all()
