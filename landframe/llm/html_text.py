@@ -3,8 +3,10 @@
 A page is read as a row of words and tags. Words in surroundings that hold main text on
 labelled pages score positive, tags score negative, and so do words in surroundings that hold
 menus, notices and the like. Tags of links and list items cost the more, the denser they stand
-beside the main text of labelled pages, so lists of links lose whatever they are named. The stretch with the highest sum, found in one scan, is the
-content region; its text without what scores negative is the page's main text.
+beside the main text of labelled pages, and words as "copyright" or "newsletter", the more often
+they stand there. So menus and footers lose whatever they are named. The stretch of blocks with
+the highest sum, found in one scan, is the content region; its text without what stands in
+surroundings beside the main text is the page's main text.
 """
 
 from __future__ import annotations
@@ -29,8 +31,20 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What a word beside the main text counts; little, as it may stand between two parts of an article and is left out anyway.
 BESIDE_COST = 0.05
 
+#: Words of menus, footers and sign-ups. They count against a block, not by themselves: inside the region they stay.
+FURNITURE = {
+    "about", "©", "contact", "cookie", "cookies", "copyright", "faq", "home", "imprint", "login", "logout", "menu", "newsletter", "newsletters", "next",
+    "previous", "privacy", "register", "reserved", "rights", "search", "share", "signup", "sitemap", "subscribe", "terms", "unsubscribe",
+}
+FURNITURE_COST = 4.0
+WORD = re.compile(r"\w+|©")
+
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?][^>]*>|[^<]++|<""", re.S)
+#: The same where no tag can follow, as no ``>`` is left.
+REST = re.compile(r"()()()(?:[^<]++|<)")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Elements whose text is never read; without an end tag those of ``RAW`` go on to the page's end, the others hold nothing.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 UNREAD = {"script", "style", "title", "noscript", "template", "svg", "textarea", "iframe", "head", "select", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -79,9 +93,15 @@ def pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     opened: list[tuple[str, int]] = []
     parents, names, words, headed = [0], [()], [0], [False]
     row: list[tuple[str, str, int]] = []
-    at, size = 0, len(page)
+    at, size, last, unclosed, within = 0, len(page), page.rfind(">"), set(), Counter()
+
+    def close() -> str:
+        name = opened.pop()[0]
+        within[name] -= 1
+        return name
+
     while at < size:
-        m = TOKEN.match(page, at)
+        m = (TOKEN if at < last or page.startswith("<!--", at) else REST).match(page, at)
         at = m.end()
         name = (m[2] or "").lower()
         inner = opened[-1][1] if opened else 0
@@ -89,27 +109,30 @@ def pieces(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
             if m[0][:2] not in ("<!", "<?") or m[0] == "<":
                 n = len(m[0].split())
                 if n and opened and opened[-1][0] == "head":
-                    opened.pop()
+                    close()
                     inner = opened[-1][1] if opened else 0
                 words[inner] += n
                 row.append(("text", m[0], inner))
             continue
         if not m[1]:
             if name in UNREAD and name != "head" and not m[3].endswith("/"):
-                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-                at = end.end() if end else size
+                end = None if name in unclosed else re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                if not end:
+                    unclosed.add(name)
+                at = end.end() if end else size if name in RAW else at
                 continue
             ending = CLOSES.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set()) | ({"head"} if name not in IN_HEAD else set())
             while opened and opened[-1][0] in ending | (INLINE if any(x[0] in ending for x in opened[-4:]) else set()):
-                opened.pop()
+                close()
             if name not in VOID:
                 parents.append(opened[-1][1] if opened else 0)
                 names.append(_names(name, m[3]))
                 words.append(0)
                 headed.append(name == "h1" or name in MAIN)
                 opened.append((name, len(parents) - 1))
-        elif any(x[0] == name for x in opened):
-            while opened.pop()[0] != name:
+                within[name] += 1
+        elif within[name]:
+            while close() != name:
                 pass
         row.append(("tag" if name in INLINE else "break", name, opened[-1][1] if opened else 0))
     for i in range(len(parents) - 1, 0, -1):
@@ -135,6 +158,7 @@ def fit(pages: list[str]) -> dict[str, float]:
     inside, outside = Counter({x: 1 for x in MAIN}), Counter({x: 200 for x in BESIDE})
     # A start for the tags, as if seen in 1,000 words of prose and 100 words of menus.
     dense = {True: Counter({"": 1000, "a": 20, "li": 20}), False: Counter({"": 100, "a": 200, "li": 200})}
+    spoken = {True: Counter(), False: Counter({w: 50 for w in FURNITURE})}
     for page in pages:
         for kind, content, around in pieces(page):
             if "head" in around:
@@ -144,13 +168,15 @@ def fit(pages: list[str]) -> dict[str, float]:
             if kind == "text":
                 n = len(content.split())
                 dense[main][""] += n
+                spoken[main].update(w for w in WORD.findall(html.unescape(content).lower()) if w in FURNITURE)
                 for name in set(around) - INLINE - (PLAIN if told else set()):
                     (inside if main else outside)[name] += n
             elif content in LISTING:
                 dense[main][content] += 1
     weights = {x: math.log((inside[x] + 0.5) / (outside[x] + 0.5)) for x in inside | outside if x not in ("html", "body")}
     denser = {x: math.log(dense[False][x] / dense[False][""] * dense[True][""] / dense[True][x]) for x in LISTING}
-    return weights | {f"<{x}>": -min(1.0, max(TAG_COST, y)) for x, y in denser.items()}
+    costs = {f'"{w}"': min(FURNITURE_COST, math.log((spoken[False][w] + 0.5) / (spoken[True][w] + 0.5))) for w in FURNITURE}
+    return weights | {f"<{x}>": -min(1.0, max(TAG_COST, y)) for x, y in denser.items()} | {w: -x for w, x in costs.items() if x > 0}
 
 
 def _word_score(around: tuple[str, ...], weights: dict[str, float]) -> float:
@@ -166,6 +192,7 @@ def _word_score(around: tuple[str, ...], weights: dict[str, float]) -> float:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The page's main text: blocks joined by one space, with white space made single."""
     row, known = [], {}
+    costs = {w: weights[f'"{w}"'] - 1 for w in FURNITURE if f'"{w}"' in weights}
     for kind, content, around in pieces(page):
         if around not in known:
             known[around] = _word_score(around, weights)
@@ -174,14 +201,20 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             plain = content not in LISTING or known[around] < 0 or HEADINGS & set(around)
             row.append((-TAG_COST if plain else weights[f"<{content}>"], kind, ""))
         else:
-            row.append((known[around] * len(html.unescape(content).split()), "text" if known[around] > 0 else "beside", content))
+            read = html.unescape(content)
+            score = known[around] * len(read.split())
+            # Where names tell that it is main text, its words needn't.
+            if score > 0 and not any(x in HEADINGS or weights.get(x, 0.0) > 1 for x in around):
+                score += sum(costs[w] for w in WORD.findall(read.lower()) if w in costs)
+            row.append((score, "text" if known[around] > 0 else "beside", content))
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (score, _, _) in enumerate(row):
+    for i, (score, kind, _) in enumerate(row):
         total += score
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total > best:
-            best, region = total, (start, i + 1)
+        if kind == "break" or i + 1 == len(row):
+            if total <= 0:
+                total, start = 0.0, i + 1
+            elif total > best:
+                best, region = total, (start, i + 1)
     text = "".join(content if kind == "text" else " " if kind in ("break", "beside") else "" for _, kind, content in row[slice(*region)])
     return " ".join(html.unescape(text).split())
 

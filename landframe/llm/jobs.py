@@ -106,5 +106,6 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of at most 1,024 tokens."""
-    packed = packing.pack(table(spark, root, "documents"), ranks or byte_ranks())
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    cut = packing.pieces(table(spark, root, "documents"), ranks or byte_ranks())
+    cut = stored(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return packing.placed(cut).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

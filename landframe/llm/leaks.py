@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import xxhash
@@ -24,8 +23,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Bits in which fingerprints of similar windows may differ. At a similarity of 0.8 the mean is about 10.
 RADIUS = 15
-#: Items searched in one pass over the documents; more items take more passes.
-BLOCK = 20_000
+#: Items, and characters of them, searched in one pass over the documents; more take more passes.
+BLOCK, BLOCK_CHARS = 20_000, 8_000_000
 
 HITS = "item array<int>, similarity array<double>, first_word array<int>, n_words array<int>"
 
@@ -157,8 +156,15 @@ class Index:
 def _indexes(benchmark: DataFrame) -> Iterator[tuple[list, object]]:
     """Item ids and the index of each block of items, sent to every executor."""
     rows = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator()
-    while block := list(islice(rows, BLOCK)):
-        yield [r.item_id for r in block], benchmark.sparkSession.sparkContext.broadcast(Index([r.text for r in block]))
+    send, block, size = benchmark.sparkSession.sparkContext.broadcast, [], 0
+    for row in rows:
+        if block and (len(block) == BLOCK or size + len(row.text) > BLOCK_CHARS):
+            yield [r.item_id for r in block], send(Index([r.text for r in block]))
+            block, size = [], 0
+        block.append(row)
+        size += len(row.text)
+    if block:
+        yield [r.item_id for r in block], send(Index([r.text for r in block]))
 
 
 def _hits(sent):

@@ -9,12 +9,13 @@ that lies inside the find of an earlier rule is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from landframe.llm.texts import per_document, plain_words
+from landframe.llm.texts import Places, per_document, plain_words
 
 #: Phrase and label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -115,21 +116,29 @@ def notices(text: str) -> tuple[int, list[Notice], list[Notice]]:
     """Number of words, the set phrases and the rules' finds of a whole text, by place."""
     words = plain_words(text)
     plain = b" ".join(words).decode()
-    place = lambda m: plain.count(" ", 0, m.start())
+    blanks: list[int] = []
+
+    def place(m: re.Match) -> int:
+        """Number of the word where a match starts."""
+        if not blanks:
+            blanks.extend(b.start() for b in re.finditer(" ", plain))
+        return bisect_left(blanks, m.start())
+
     base = [
         Notice(label, place(m), phrase.count(" ") + 1, 0.6)
         for phrase, label in PHRASES.items() if phrase in plain
         for m in re.finditer(rf"(?<![^ ]){phrase}(?= |$)", plain)
     ]
-    found, taken = [], []
+    found, spans, taken = [], [], Places([])
     present = _present(words)
     if wanted := {x for x in _keywords() if x <= present}:
         for rule in rules():
             if rule.keywords in wanted:
-                for m in rule.find.finditer(plain):
-                    if not any(a <= m.start() and m.end() <= b for a, b in taken):
-                        taken.append(m.span())
-                        found.append(Notice(rule.label, place(m), m[0].count(" ") + 1, rule.trust))
+                # Finds of one rule never lie inside each other.
+                if new := [m for m in rule.find.finditer(plain) if not taken.hold(*m.span())]:
+                    spans += [m.span() for m in new]
+                    taken = Places(spans)
+                    found += [Notice(rule.label, place(m), m[0].count(" ") + 1, rule.trust) for m in new]
     return len(words), sorted(base, key=lambda n: n.first_word), sorted(found, key=lambda n: n.first_word)
 
 

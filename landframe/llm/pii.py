@@ -17,7 +17,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from landframe.llm.texts import per_document
+from landframe.llm.texts import Places, per_document
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 7
@@ -244,7 +244,8 @@ def personal_data(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
     """Fixed forms, and all spans with those that the field adds where none stands yet; by kind and start."""
     order = lambda s: (KINDS.index(s[2]), s[0])
     base = fixed_forms(text)
-    added = [s for s in likely_spans(text, weights) if all(s[1] <= a or b <= s[0] for a, b, _ in base)]
+    known = Places(s[:2] for s in base)
+    added = [s for s in likely_spans(text, weights) if not known.touch(s[0], s[1])]
     return base, sorted(base + added, key=order)
 
 

@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landframe.llm.texts import per_document, text_function
+from landframe.llm.texts import Places, per_document, text_function
 
 KINDS = ("assign", "access", "hex", "random")
 #: Strings with fewer characters per token than this count as random.
@@ -63,7 +63,8 @@ def random_strings(text: str, ranks: bytes, ratio: float = RATIO) -> list[tuple[
 def secrets(text: str, ranks: bytes, ratio: float = RATIO) -> list[tuple[int, int, str]]:
     """All secrets of a text in order; random strings only where no known form stands."""
     spans = known_forms(text)
-    free = [s for s in random_strings(text, ranks, ratio) if all(s[1] <= a or b <= s[0] for a, b, _ in spans)]
+    known = Places(s[:2] for s in spans)
+    free = [s for s in random_strings(text, ranks, ratio) if not known.touch(s[0], s[1])]
     return sorted(spans + free, key=lambda s: (s[0], KINDS.index(s[2]))) if free else spans
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,6 +42,25 @@ def held(key: object, build: Callable[[], object]) -> object:
     return _held[key]
 
 
+class Places:
+    """Stretches of a text, with quick answers on what lies over them."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        ordered = sorted(spans)
+        self.starts = [a for a, _ in ordered]
+        self.reach = list(accumulate((b for _, b in ordered), max))
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether any of them shares a character with ``[start, end)``."""
+        i = bisect_left(self.starts, end)
+        return i > 0 and self.reach[i - 1] > start
+
+    def hold(self, start: int, end: int) -> bool:
+        """Whether any of them holds all of ``[start, end)``."""
+        i = bisect_right(self.starts, start)
+        return i > 0 and self.reach[i - 1] >= end
+
+
 def text_function(function: Callable[[str], tuple], returns: str) -> Callable[..., Column]:
     """Column function that gives each text (null: the empty text) to ``function``.
 

@@ -22,7 +22,9 @@ CRLF = "\r\n"
 
 def plain_text(page: str) -> str:
     """All readable text of a page, a line for each block."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
+    seen = UNSEEN.sub(" ", page)
+    tagged = seen.rfind(">") + 1  # no tag ends beyond it
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", seen[:tagged])) + seen[tagged:])
     return "\n".join(x for line in text.split("\n") if (x := " ".join(line.split())))
 
 
@@ -52,7 +54,7 @@ def derivatives(responses: DataFrame) -> DataFrame:
     source = responses.select(
         "record_id", "target_uri", "date", labelled_digest(payload).alias("source_digest"),
         F.octet_length(payload).cast("long").alias("source_length"),
-        F.regexp_replace(F.trim(F.coalesce("http_header", F.lit(""))), r"\r?\n", CRLF).alias("header"), text.alias("text"),
+        F.regexp_replace(F.regexp_replace(F.coalesce("http_header", F.lit("")), r"^\s+|\s+$", ""), r"\r?\n", CRLF).alias("header"), text.alias("text"),
     )
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(CRLF)), F.lit(""))
     about = F.concat(

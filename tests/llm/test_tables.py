@@ -171,3 +171,10 @@ def test_pipeline_on_odd_and_empty_tables(spark, folders):
     ids = [r.doc_id for r in found if r.doc_id is not None]
     assert len(ids) == len(set(ids)) > 10 and 15 not in ids and all(r.n_tokens * 4 == len(r.ids) for r in found)
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_a_header_that_ends_with_its_blank_line_leaves_none(spark):
+    row = ("urn:1", "http://a.example/", None, "HTTP/1.1 200 OK\r\nServer: a\r\n\r\n", "<p>x</p>")
+    made = warc.derivatives(spark.createDataFrame([row], "record_id string, target_uri string, date string, http_header string, payload string"))
+    block = made.where("record_type = 'metadata'").first().record.split("\r\n\r\n", 1)[1]
+    assert block.endswith("source-header: HTTP/1.1 200 OK\r\nsource-header: Server: a\r\n\r\n\r\n") and "\r\n\r\nsource" not in block
