@@ -154,38 +154,61 @@ ADDITIVE = ("households", "household_population", "residential_units", "jobs", "
 
 def indicators(parcels: DataFrame, buildings: DataFrame, households: DataFrame, persons: DataFrame, jobs: DataFrame,
                gq: DataFrame, year: int) -> DataFrame:
-    """Indicators for every geography level in one pass: a per-parcel fact table expanded to
-    (level, geo_id) rows and aggregated once, with ratios taken after summing."""
-    p = parcels.select("parcel_id", F.coalesce("large_area_id", F.lit(0)).alias("la"), F.coalesce("city_id", F.lit(0)).alias("city"),
-                       F.coalesce("school_id", F.lit(0)).alias("school"), F.coalesce("zone_id", F.lit(0)).alias("zone"))
-    bp = buildings.select("building_id", "parcel_id", "residential_units")
-    hh = per_building(households, F.count(F.lit(1)).alias("households"), F.sum("persons").alias("household_population"))
-    jb = per_building(jobs, F.countDistinct("job_id").alias("jobs"))
-    gg = per_building(gq, F.count(F.lit(1)).alias("gq_population"))
-    per_b = bp.join(hh, "building_id", "left").join(jb, "building_id", "left").join(gg, "building_id", "left")
-    per_p = per_b.groupBy("parcel_id").agg(*[F.sum(c).alias(c) for c in ADDITIVE])
-    facts = p.join(per_p, "parcel_id", "left").fillna(0, subset=list(ADDITIVE))
+    """Indicators of one year for every geography level."""
+    given = zip(RECORD_TABLES, (parcels, buildings, households, persons, jobs, gq))
+    return indicators_by_year({name: df.withColumn("years", F.array(F.lit(int(year)))) for name, df in given})
+
+
+def indicators_by_year(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Indicators for every year and geography level in one pass over the record tables.
+
+    Column ``years`` of each table lists the years for which a row holds, so agents that stay
+    the same are counted once for all years. Figures are summed per combination of areas and
+    years before they are spread over (year, level, geo_id); ratios are taken after summing.
+    """
+    areas = ["la", "city", "school", "zone"]
+    p = t["parcels"].select("parcel_id", "years", F.coalesce("large_area_id", F.lit(0)).alias("la"), F.coalesce("city_id", F.lit(0)).alias("city"),
+                            F.coalesce("school_id", F.lit(0)).alias("school"), F.coalesce("zone_id", F.lit(0)).alias("zone"))
+
+    def within(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        """Join by key, for the years that both rows hold for."""
+        both = left.join(right.withColumnRenamed("years", "__too"), key)
+        return both.withColumn("years", F.filter("years", lambda y: F.array_contains("__too", y))).where(F.size("years") > 0).drop("__too")
 
     def expand(df: DataFrame) -> DataFrame:
-        lv = F.array(
-            F.struct(F.lit("region").alias("level"), F.lit(1).cast("long").alias("geo_id")),
-            F.struct(F.lit("large_area").alias("level"), F.col("la").cast("long").alias("geo_id")),
-            F.struct(F.lit("city").alias("level"), F.col("city").cast("long").alias("geo_id")),
-            F.struct(F.lit("school").alias("level"), F.col("school").cast("long").alias("geo_id")),
-            F.struct(F.lit("zone").alias("level"), F.col("zone").cast("long").alias("geo_id")),
-        )
-        return df.select("*", F.explode(lv).alias("__g")).select("*", "__g.level", "__g.geo_id").drop("__g")
-
-    sums = expand(facts).groupBy("level", "geo_id").agg(*[F.sum(c).cast("long").alias(c) for c in ADDITIVE])
-    # Median age: distinct persons of placed households, pre-counted per (parcel, age).
-    hp = households.where(~is_unplaced()).select("household_id", "building_id").join(bp.select("building_id", "parcel_id"), "building_id")
-    ages = persons.dropDuplicates().where(F.col("age").isNotNull()).groupBy("household_id", "age").agg(F.count(F.lit(1)).alias("__n"))
-    ages = ages.join(hp, "household_id").groupBy("parcel_id", "age").agg(F.sum("__n").alias("__n"))
-    ages = expand(ages.join(p, "parcel_id"))
-    med = ages.groupBy("level", "geo_id").agg(F.percentile(F.col("age").cast("double"), F.lit(0.5), F.col("__n")).alias("median_person_age"))
-    out = sums.join(med, ["level", "geo_id"], "left")
-    return out.select(
-        F.lit(int(year)).alias("year"), "level", "geo_id", "households", "household_population",
+        levels = F.array(F.struct(F.lit("region").alias("level"), F.lit(1).cast("long").alias("geo_id")), *[
+            F.struct(F.lit(level).alias("level"), F.col(c).cast("long").alias("geo_id")) for level, c in zip(LEVELS[1:], areas)
+        ])
+        return df.withColumn("year", F.explode("years")).select("*", F.explode(levels).alias("__g")).select("*", "__g.*").drop("__g")
+
+    stock = t["buildings"].groupBy("building_id", "parcel_id", "residential_units").agg(F.sort_array(F.flatten(F.collect_list("years"))).alias("years"))
+    places = within(stock, p, "parcel_id").drop("parcel_id")
+
+    def figures(name: str, *aggs) -> DataFrame:
+        return t[name].where(~is_unplaced()).groupBy("building_id", "years").agg(*aggs)
+
+    counted = [
+        figures("households", F.count(F.lit(1)).alias("households"), F.sum("persons").alias("household_population")),
+        figures("jobs", F.countDistinct("job_id").alias("jobs")),
+        figures("group_quarters", F.count(F.lit(1)).alias("gq_population")),
+    ]
+    agents = within(places.drop("residential_units"), reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted), "building_id")
+    units = places.groupBy(*areas, "years").agg(F.sum("residential_units").alias("residential_units"))
+    parts = [p.select(*areas, "years").distinct(), units, agents.drop("building_id")]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    facts = facts.groupBy(*areas, "years").agg(*[F.sum(c).alias(c) for c in ADDITIVE])
+    sums = expand(facts).groupBy("year", "level", "geo_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ADDITIVE])
+    # Median age: distinct persons of placed households. All rows of a household lie together, so they travel once.
+    people = t["persons"].where("household_id IS NOT NULL").repartition("household_id").dropDuplicates().where("age IS NOT NULL")
+    ages = people.groupBy("household_id", "age", "years").agg(F.count(F.lit(1)).alias("__n"))
+    homes = t["households"].where(~is_unplaced()).select("household_id", "building_id", "years")
+    ages = within(ages, homes, "household_id").groupBy("building_id", "age", "years").agg(F.sum("__n").alias("__n"))
+    ages = within(places.drop("residential_units"), ages, "building_id").groupBy(*areas, "years", "age").agg(F.sum("__n").alias("__n"))
+    med = expand(ages).groupBy("year", "level", "geo_id").agg(
+        F.percentile(F.col("age").cast("double"), F.lit(0.5), F.col("__n")).alias("median_person_age")
+    )
+    return sums.join(med, ["year", "level", "geo_id"], "left").select(
+        "year", "level", "geo_id", "households", "household_population",
         F.try_divide(F.col("household_population").cast("double"), F.nullif(F.col("households"), F.lit(0)).cast("double")).alias("household_size"),
         "residential_units",
         F.try_divide((F.col("residential_units") - F.col("households")).cast("double"), F.nullif(F.col("residential_units"), F.lit(0)).cast("double")).alias(
@@ -215,14 +238,16 @@ INDICATORS = (
 )
 
 
-def saved_tables(spark: SparkSession, store: str, year: int) -> dict[str, DataFrame]:
-    """The record tables as saved for ``year``; agents without a large area get their building's."""
-    t = {name: snapshots.read_year(spark, store, name, year) for name in RECORD_TABLES}
-    area = building_places(t["buildings"], t["parcels"], ["large_area_id"]).withColumnRenamed("large_area_id", "__area")
+def saved_tables(spark: SparkSession, store: str, years: list[int]) -> dict[str, DataFrame]:
+    """The record tables as saved for ``years``; agents without a large area get that of their building, as last saved."""
+    t = {name: snapshots.read_years(spark, store, name, years) for name in RECORD_TABLES}
+    p = t["parcels"].groupBy("parcel_id").agg(F.max_by("large_area_id", F.array_max("years")).alias("__area"))
+    last = t["buildings"].groupBy("building_id").agg(F.max_by("parcel_id", F.array_max("years")).alias("parcel_id"))
+    area = last.join(p, "parcel_id").select("building_id", "__area")
     for name in ("households", "jobs"):
         agents = t[name]
-        filled = agents.join(area, "building_id", "left").withColumn("large_area_id", F.coalesce("large_area_id", "__area"))
-        t[name] = filled.select(*agents.columns)
+        filled = agents.where("large_area_id IS NULL").join(area, "building_id", "left").withColumn("large_area_id", F.col("__area"))
+        t[name] = agents.where("large_area_id IS NOT NULL").unionByName(filled.select(*agents.columns))
     return t
 
 
@@ -231,10 +256,7 @@ def indicators_over_years(spark: SparkSession, store: str, years: list[int], out
 
     Writes the indicators by year under ``out``, and additive totals that differ between levels.
     """
-    for year in years:
-        t = saved_tables(spark, store, year)
-        found = indicators(t["parcels"], t["buildings"], t["households"], t["persons"], t["jobs"], t["group_quarters"], year)
-        found.write.partitionBy("year").mode("append").parquet(f"{out}/indicators")
+    indicators_by_year(saved_tables(spark, store, years)).write.partitionBy("year").parquet(f"{out}/indicators")
     written = spark.read.parquet(f"{out}/indicators")
     check_levels(written, list(ADDITIVE)).write.parquet(f"{out}/level_differences")
     values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in INDICATORS]

@@ -31,11 +31,14 @@ def read_snapshot(spark: SparkSession, store: str, table: str, years: Sequence[i
     return df if years is None else df.where(F.col("year").isin(*[int(y) for y in years]))
 
 
-def read_year(spark: SparkSession, store: str, table: str, year: int) -> DataFrame:
-    """A table as of ``year``: its newest saved year up to then, so unchanged tables are saved once."""
+def read_years(spark: SparkSession, store: str, table: str, years: Sequence[int]) -> DataFrame:
+    """A table as of several years, each saved row once; column ``years`` lists those for which it holds."""
     saved = read_snapshot(spark, store, table)
-    newest = saved.where(F.col("year") <= year).agg(F.max("year")).first()[0]
-    return saved.where(F.col("year") == newest).drop("year")
+    known = [r.year for r in saved.select("year").distinct().collect()]
+    newest = {int(y): max((k for k in known if k <= y), default=None) for y in years}
+    held = [F.when(F.col("year") == k, F.array(*[F.lit(y) for y in newest if newest[y] == k])) for k in known if k in newest.values()]
+    rows = saved.withColumn("years", F.coalesce(*held, F.array().cast("array<int>")))
+    return rows.where(F.col("year").isin([k for k in known if k in newest.values()])).drop("year")
 
 
 def latest_snapshot(snapshots: DataFrame, base: DataFrame) -> DataFrame:
@@ -77,4 +80,4 @@ def table_counts(spark: SparkSession, store: str, tables: Sequence[str], year: i
     return out
 
 
-__all__ = ["write_snapshot", "read_snapshot", "read_year", "latest_snapshot", "merge_snapshots", "table_counts"]
+__all__ = ["write_snapshot", "read_snapshot", "read_years", "latest_snapshot", "merge_snapshots", "table_counts"]
