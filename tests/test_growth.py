@@ -44,3 +44,11 @@ def test_unchanged_agents_are_counted_once_for_all_years(spark, tmp_path):
     assert [value[y, "zone", 2, "jobs"] for y in (2020, 2025)] == [1, 0]
     assert [value[y, "city", 1, "median_person_age"] for y in (2020, 2030)] == [40, 30]
     assert [value[y, "large_area", 3, "residential_units"] for y in (2020, 2030)] == [8, 4]
+
+
+def test_missing_areas_come_from_the_building(spark, tmp_path):
+    store = str(tmp_path / "store")
+    saved(spark, store)
+    t = yearly.saved_tables(spark, store, [2020, 2025, 2030])
+    assert sorted((r.household_id, r.large_area_id, tuple(r.years)) for r in t["households"].collect()) == [(k, 3, (2020, 2025, 2030)) for k in (7, 8)]
+    assert {r.large_area_id for r in t["jobs"].collect()} == {3}
