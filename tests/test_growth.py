@@ -1,5 +1,8 @@
 """Work that must not grow with the number of years, alternatives or shuffle partitions."""
 
+from pyspark.sql import functions as F
+
+from landframe.operators import fitting
 from landframe.plans import yearly
 from landframe.sources import snapshots
 from landframe.sources.tables import SCHEMAS
@@ -52,3 +55,10 @@ def test_missing_areas_come_from_the_building(spark, tmp_path):
     t = yearly.saved_tables(spark, store, [2020, 2025, 2030])
     assert sorted((r.household_id, r.large_area_id, tuple(r.years)) for r in t["households"].collect()) == [(k, 3, (2020, 2025, 2030)) for k in (7, 8)]
     assert {r.large_area_id for r in t["jobs"].collect()} == {3}
+
+
+def test_neighbours_bring_their_columns(spark):
+    b = spark.range(1, 7).select(F.col("id").alias("building_id"), (F.col("id") * 10).alias("stories"))
+    h = spark.createDataFrame([(1, 5, 100), (2, None, 50)], "household_id long, building_id long, income int")
+    pairs = sorted((r.slot, r.building_id, r.stories, r.chosen) for r in fitting.neighbour_pairs(h, b, 3).collect())
+    assert pairs == [(0, 5, 50, True), (1, 6, 60, False), (2, 1, 10, False)]
