@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landframe.functions.keyed import deal_by
 from landframe.operators.geography import is_unplaced
 
 
@@ -56,23 +57,33 @@ def profile_columns(df: DataFrame, table_name: str, expected: Sequence[str] = ()
 
 
 def check_keys(parcels: DataFrame, buildings: DataFrame, households: DataFrame, persons: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Duplicate keys, orphans and empty households as (check, id, n) findings."""
+    """Duplicate keys, orphans and empty households as (check, id, n) findings.
+
+    Tables are dealt by key to as many tasks as their rows ask for. Placements are checked
+    building by building, so one that holds a large share of all jobs isn't sorted in one task.
+    """
+    rows = max(df.count() for df in (parcels, buildings, households, persons, jobs))
 
     def dup(df: DataFrame, key: str, name: str) -> DataFrame:
-        return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
-            F.lit(name).alias("check"), F.col(key).cast("long").alias("id"), "n"
-        )
+        counts = deal_by(df.select(key), key, rows).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return counts.where(F.col("n") > 1).select(F.lit(name).alias("check"), F.col(key).cast("long").alias("id"), "n")
 
     def one(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("check"), F.col(key).cast("long").alias("id"), F.lit(1).cast("long").alias("n"))
 
-    pe = persons.select("person_id", "household_id").distinct()
-    orphan_person = pe.join(households.select("household_id"), "household_id", "left_anti").select("person_id").distinct()
-    empty = households.select("household_id").join(persons.select("household_id"), "household_id", "left_anti")
-    orphan_b = buildings.select("building_id", "parcel_id").join(parcels.select("parcel_id"), "parcel_id", "left_anti")
-    known = buildings.select("building_id")
-    dang_h = households.where(~is_unplaced()).select("household_id", "building_id").join(known, "building_id", "left_anti")
-    dang_j = jobs.where(~is_unplaced()).select("job_id", "building_id").join(known, "building_id", "left_anti").select("job_id").distinct()
+    def without(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        return deal_by(df, key, rows).join(deal_by(parent.select(key), key, rows), key, "left_anti")
+
+    def dangling(agents: DataFrame, key: str) -> DataFrame:
+        placed = agents.where(~is_unplaced()).select(key, "building_id")
+        return placed.join(without(placed.select("building_id").distinct(), buildings, "building_id"), "building_id", "left_semi")
+
+    orphans = without(persons.select("person_id", "household_id"), households, "household_id")
+    orphan_person = deal_by(orphans.select("person_id"), "person_id", rows).distinct()
+    empty = without(households.select("household_id"), persons, "household_id")
+    orphan_b = without(buildings.select("building_id", "parcel_id"), parcels, "parcel_id")
+    dang_h = dangling(households, "household_id")
+    dang_j = dangling(jobs, "job_id").select("job_id").distinct()
     parts = [
         dup(persons, "person_id", "duplicate_person"),
         dup(jobs, "job_id", "duplicate_job"),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from landframe.operators import fitting
+from landframe.functions.keyed import deal_by
+from landframe.operators import checks, fitting
 from landframe.plans import yearly
 from landframe.sources import snapshots
 from landframe.sources.tables import SCHEMAS
@@ -57,6 +58,27 @@ def test_missing_areas_come_from_the_building(spark, tmp_path):
     assert {r.large_area_id for r in t["jobs"].collect()} == {3}
 
 
+def test_tasks_follow_the_rows(spark):
+    df = spark.range(100)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert deal_by(df, "id", 100, 4).rdd.getNumPartitions() == 25
+    assert deal_by(df, "id", 100).rdd.getNumPartitions() == usual
+
+
+def test_key_findings(spark):
+    found = checks.check_keys(
+        table(spark, "parcels", {"parcel_id": 1}),
+        table(spark, "buildings", {"building_id": 1, "parcel_id": 1}, {"building_id": 2, "parcel_id": 9}),
+        table(spark, "households", {"household_id": 1, "building_id": 1}, {"household_id": 2, "building_id": 5}, {"household_id": 3, "building_id": -1}),
+        table(spark, "persons", *[{"person_id": i, "household_id": h} for i, h in ((1, 1), (1, 1), (2, 3), (3, 8), (3, 8))]),
+        table(spark, "jobs", *[{"job_id": i, "building_id": b} for i, b in ((1, 1), (2, 7), (2, 7), (3, None))]),
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        ("dangling_household", 2, 1), ("dangling_job", 2, 1), ("duplicate_job", 2, 2), ("duplicate_person", 1, 2), ("duplicate_person", 3, 2),
+        ("empty_household", 2, 1), ("orphan_building", 2, 1), ("orphan_person", 3, 1),
+    ]
+
+
 def test_neighbours_bring_their_columns(spark):
     b = spark.range(1, 7).select(F.col("id").alias("building_id"), (F.col("id") * 10).alias("stories"))
     h = spark.createDataFrame([(1, 5, 100), (2, None, 50)], "household_id long, building_id long, income int")
