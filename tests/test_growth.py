@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import deal_by
-from landframe.operators import checks, fitting
+from landframe.operators import checks, fitting, sampling
 from landframe.plans import yearly
 from landframe.sources import snapshots
 from landframe.sources.tables import SCHEMAS
@@ -84,3 +84,21 @@ def test_neighbours_bring_their_columns(spark):
     h = spark.createDataFrame([(1, 5, 100), (2, None, 50)], "household_id long, building_id long, income int")
     pairs = sorted((r.slot, r.building_id, r.stories, r.chosen) for r in fitting.neighbour_pairs(h, b, 3).collect())
     assert pairs == [(0, 5, 50, True), (1, 6, 60, False), (2, 1, 10, False)]
+
+
+def test_small_samples_leave_most_rows_where_they_are(spark, capsys):
+    rows = spark.range(5000).select("id", (F.col("id") % 3).alias("area"))
+    for by, sign in (("area", "WindowGroupLimit"), (None, "TakeOrderedAndProject")):
+        few = sampling.sample_n(rows, by, 40, 1, "id", "t")
+        few.explain()
+        assert sign in capsys.readouterr().out
+        assert sorted(few.collect()) == sorted(sampling.sample_n(rows, by, F.lit(40), 1, "id", "t").collect())
+
+
+def test_few_draws_are_those_of_the_full_order(spark):
+    donors = spark.range(3000).withColumn("size", F.col("id") * 2)
+    asked = spark.createDataFrame([(200,)], "n long")
+    full = sampling.resample(donors, asked, None, "n", 1, "id", "t").select("draw", "id", "size")
+    few = sampling.resample_few(donors, 200, 1, "id", "t")
+    assert sorted(few.collect()) == sorted(full.collect()) and few.count() == 200
+    assert sampling.resample_few(donors.limit(0), 5, 1, "id", "t").count() == 0
