@@ -27,17 +27,13 @@ def weights(models: DataFrame, terms: Sequence[str]) -> DataFrame:
     return models.groupBy("segment").agg(*[F.coalesce(F.sum(F.when(F.col("term") == t, weight)), F.lit(0.0)).alias(f"w_{t}") for t in terms])
 
 
-def model_utility(
-    choosers: DataFrame, key: str, features: DataFrame, models: DataFrame, terms: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
+def model_utility(models: DataFrame, terms: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Function that adds each chooser's utility of a building by the model of the chooser's segment.
 
-    ``a_x_b`` is chooser column ``a`` times building column ``b``. ``choosers`` has ``key``,
-    ``segment`` and the columns of such terms. Without a model all buildings are equal.
+    ``a_x_b`` is chooser column ``a`` times building column ``b``. Rows have ``segment`` and the
+    columns of all terms. Without a model all buildings are equal.
     """
-    own = [t.split("_x_")[0] for t in terms if "_x_" in t]
-    who = cut_lineage(choosers.select(key, "segment", *own).join(weights(models, terms), "segment", "left").drop("segment"))
-    places = cut_lineage(features)
+    told = cut_lineage(weights(models, terms))
 
     def term(name: str):
         parts = name.split("_x_")
@@ -45,8 +41,8 @@ def model_utility(
         return F.coalesce(F.col(f"w_{name}") * value, F.lit(0.0))
 
     def add(claims: DataFrame) -> DataFrame:
-        told = claims.join(who, key).join(places, "building_id")
-        return told.select(*claims.columns, sum((term(t) for t in terms), F.lit(0.0)).alias("utility"))
+        known = claims.join(F.broadcast(told), "segment", "left")
+        return known.select(*claims.columns, sum((term(t) for t in terms), F.lit(0.0)).alias("utility"))
 
     return add
 
@@ -71,7 +67,7 @@ def assign_locations(
     twice are placed once.
     """
     h, j, b, p = tables(spark, root, "households", "jobs", "buildings", "parcels")
-    areas, features = building_places(b, p, ["large_area_id"]), building_features(b)
+    areas = building_places(b, p, ["large_area_id"]).drop("parcel_id").join(building_features(b), "building_id")
     homeless = h.where(is_unplaced()).select(
         F.col("household_id").alias("agent_id"), "large_area_id", F.col("large_area_id").cast("long").alias("segment"),
         F.log1p(F.greatest(F.coalesce("income", F.lit(0)), F.lit(0)).cast("double")).alias("ln_income"),
@@ -79,7 +75,7 @@ def assign_locations(
     )
     homeless = cut_lineage(homeless)
     units = vacant_units(b, h).where("vacant > 0").join(areas, "building_id")
-    utility = model_utility(homeless, "agent_id", features, household_models, HOUSEHOLD_TERMS)
+    utility = model_utility(household_models, HOUSEHOLD_TERMS)
     homes = assign_units(homeless.where("large_area_id IS NOT NULL"), units, "large_area_id", "agent_id", seed, utility)
 
     jobs = j.dropDuplicates(["job_id"])
@@ -89,7 +85,7 @@ def assign_locations(
         (F.col("sector_id").cast("long") * 100000 + F.col("large_area_id")).alias("segment"),
     )
     idle = cut_lineage(idle)
-    utility = model_utility(idle, "agent_id", features, job_models, JOB_TERMS)
+    utility = model_utility(job_models, JOB_TERMS)
     spaces = job_spaces(b, jobs).join(areas, "building_id")
     work = assign_units(
         idle.where("large_area_id IS NOT NULL"), spaces, "large_area_id", "agent_id", seed, utility, turns=len(SECTOR_ORDER) + 1

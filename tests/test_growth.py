@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import deal_by
-from landframe.operators import checks, fitting, sampling
+from landframe.operators import allocate, checks, fitting, sampling
 from landframe.plans import yearly
 from landframe.sources import snapshots
 from landframe.sources.tables import SCHEMAS
@@ -86,6 +86,16 @@ def test_neighbours_bring_their_columns(spark):
     assert pairs == [(0, 5, 50, True), (1, 6, 60, False), (2, 1, 10, False)]
 
 
+def test_choosers_weigh_places_by_columns_of_both(spark):
+    """Half of the choosers like tall buildings, the others low ones, and there is room for all."""
+    choosers = spark.range(40).select(F.col("id").alias("agent"), F.lit(1).alias("area"), F.when(F.col("id") < 20, 1.0).otherwise(-1.0).alias("likes"))
+    places = spark.createDataFrame([(1, 1, 60, 0.0), (2, 1, 60, 9.0)], "building_id long, area int, vacant int, height double")
+    placed = allocate.assign_units(
+        choosers, places, "area", "agent", 1, lambda rows: rows.withColumn("utility", 1000 * F.col("likes") * F.col("height")), candidates=40
+    )
+    assert sorted(map(tuple, placed.select("agent", "building_id").collect())) == [(i, 2 if i < 20 else 1) for i in range(40)]
+
+
 def test_small_samples_leave_most_rows_where_they_are(spark, capsys):
     rows = spark.range(5000).select("id", (F.col("id") % 3).alias("area"))
     for by, sign in (("area", "WindowGroupLimit"), (None, "TakeOrderedAndProject")):
