@@ -201,9 +201,10 @@ def indicators_by_year(t: Mapping[str, DataFrame]) -> DataFrame:
     # Median age: distinct persons of placed households. All rows of a household lie together, so they travel once.
     people = t["persons"].where("household_id IS NOT NULL").repartition("household_id").dropDuplicates().where("age IS NOT NULL")
     ages = people.groupBy("household_id", "age", "years").agg(F.count(F.lit(1)).alias("__n"))
+    # Homes take their areas along to the persons, who then needn't travel again to the buildings.
     homes = t["households"].where(~is_unplaced()).select("household_id", "building_id", "years")
-    ages = within(ages, homes, "household_id").groupBy("building_id", "age", "years").agg(F.sum("__n").alias("__n"))
-    ages = within(places.drop("residential_units"), ages, "building_id").groupBy(*areas, "years", "age").agg(F.sum("__n").alias("__n"))
+    homes = within(places.drop("residential_units"), homes, "building_id").drop("building_id")
+    ages = within(homes, ages, "household_id").groupBy(*areas, "years", "age").agg(F.sum("__n").alias("__n"))
     med = expand(ages).groupBy("year", "level", "geo_id").agg(
         F.percentile(F.col("age").cast("double"), F.lit(0.5), F.col("__n")).alias("median_person_age")
     )

@@ -50,6 +50,12 @@ def test_unchanged_agents_are_counted_once_for_all_years(spark, tmp_path):
     assert [value[y, "large_area", 3, "residential_units"] for y in (2020, 2030)] == [8, 4]
 
 
+def test_saved_years_are_packed_tightly(spark, tmp_path):
+    saved(spark, str(tmp_path / "store"))
+    files = list((tmp_path / "store").rglob("*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
 def test_missing_areas_come_from_the_building(spark, tmp_path):
     store = str(tmp_path / "store")
     saved(spark, store)
