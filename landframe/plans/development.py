@@ -191,7 +191,7 @@ def build_housing(spark: SparkSession, root: str, out: str, year: int = 2021, se
     sites = feasibility(p, b, costs).where(F.col("form") == "residential").join(now, "parcel_id", "left")
     sites = sites.withColumn("net_units", F.col("units") - F.coalesce(F.col("__now"), F.lit(0))).where(F.col("net_units") > 0)
     sites = sites.join(gap, "city_id").withColumn("__k", -F.log(keyed_uniform(seed, f"develop:{year}", "parcel_id")) / F.col("profit"))
-    sites = running_total_by_order(sites, "city_id", "__k", "parcel_id", "net_units", "__before", exclusive=True)
+    sites = running_total_by_order(cut_lineage(sites), "city_id", "__k", "parcel_id", "net_units", "__before", exclusive=True)
     new = with_type_and_id(sites.where(F.col("__before") < F.col("gap")), b, p, year, seed)
     built = write_built(spark, root, out, new, year)
     return built.select("building_id", "parcel_id", "city_id", "building_type_id", F.col("units").cast("int").alias("residential_units"),
@@ -210,7 +210,7 @@ def nonresidential_sites(parcels: DataFrame, buildings: DataFrame, jobs: DataFra
     gap = demand.join(supply, "large_area_id", "left").select(
         "large_area_id", F.floor(F.col("demand") / F.lit(1.0 - vacancy) - F.coalesce(F.col("supply"), F.lit(0))).alias("gap")
     )
-    sites = feasibility(parcels, buildings, costs).where(F.col("form") != "residential")
+    sites = cut_lineage(feasibility(parcels, buildings, costs).where(F.col("form") != "residential"))
     best = sites.groupBy("parcel_id").agg(F.max("profit").alias("profit"))
     form = sites.join(best, ["parcel_id", "profit"]).groupBy("parcel_id").agg(F.min("form").alias("form"))
     sites = sites.join(form, ["parcel_id", "form"]).join(now, "parcel_id", "left")
@@ -218,7 +218,7 @@ def nonresidential_sites(parcels: DataFrame, buildings: DataFrame, jobs: DataFra
         "net_spaces", (F.floor(F.col("net_sqft") / F.lit(SQFT_PER_JOB_SPACE)) - F.coalesce(F.col("__now"), F.lit(0))).cast("long")
     ).where(F.col("net_spaces") > 0)
     sites = sites.join(gap.where(F.col("gap") > 0), "large_area_id").withColumn("__rate", F.round(F.col("profit") / F.col("parcel_sqft"), 2))
-    run = running_total_by_order(sites, "large_area_id", "__rate", "parcel_id", "net_spaces", "__before", ascending=False, exclusive=True)
+    run = running_total_by_order(cut_lineage(sites), "large_area_id", "__rate", "parcel_id", "net_spaces", "__before", ascending=False, exclusive=True)
     return run.where(F.col("__before") < F.col("gap")).drop("__before", "__rate", "__now", "gap")
 
 

@@ -53,7 +53,8 @@ def transition_households(
     trial_populations, population).
     """
     h, pe, c = tables(spark, root, "households", "persons", "household_controls")
-    people = pe.dropDuplicates()
+    # All rows of a household lie together, so persons travel once for all that is asked of them by household.
+    people = pe.where("household_id IS NOT NULL").repartition("household_id").dropDuplicates()
     rules = cut_lineage(control_rules(c, year))
     sizes = people.groupBy("household_id").agg(F.count("*").alias("size"))
     slim = h.select("household_id", "large_area_id").join(household_rules(h, rules), "household_id", "left").join(sizes, "household_id", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from landframe.functions.keyed import deal_by
-from landframe.operators import allocate, checks, fitting, sampling
+from landframe.operators import allocate, checks, controls, fitting, sampling
 from landframe.plans import yearly
 from landframe.sources import snapshots
 from landframe.sources.tables import SCHEMAS
@@ -118,3 +118,24 @@ def test_few_draws_are_those_of_the_full_order(spark):
     few = sampling.resample_few(donors, 200, 1, "id", "t")
     assert sorted(few.collect()) == sorted(full.collect()) and few.count() == 200
     assert sampling.resample_few(donors.limit(0), 5, 1, "id", "t").count() == 0
+
+
+def test_only_groups_that_shrink_are_put_in_order(spark, monkeypatch):
+    """Group 1 loses a row, group 2 stays and group 3 grows; group 4 and the null group have no total."""
+    ordered, rank = [], controls.rank_by_uniform
+
+    def counted(df, *args):
+        ordered.append(df.count())
+        return rank(df, *args)
+
+    monkeypatch.setattr(controls, "rank_by_uniform", counted)
+    groups = [1] * 3 + [2] * 4 + [3] + [4] * 2 + [None]
+    rows = spark.createDataFrame([(i, g, 5) for i, g in enumerate(groups)], "id long, area int, building_id long")
+    totals = spark.createDataFrame([(1, 2), (2, 4), (3, 3)], "area int, total int")
+    table, report = controls.match_totals(rows, totals, ["area"], "total", 1, "id")
+    assert {r.area: r["count"] for r in table.groupBy("area").count().collect()} == {1: 2, 2: 4, 3: 3, 4: 2, None: 1}
+    assert sorted(map(tuple, report.collect())) == [(1, 2, 3, 2, 0), (2, 4, 4, 4, 0), (3, 3, 1, 3, 0)]
+    copies = controls.draw_copies(rows, totals, ["area"], "total", 1, "id", "t")
+    told = copies.groupBy("area").agg(F.sum("copies"), F.count("*")).collect()
+    assert sorted(map(tuple, told)) == [(1, 2, 3), (2, 4, 4), (3, 3, 1)]
+    assert ordered == [3, 3]
